@@ -1,0 +1,34 @@
+"""Each job against its reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from frames import assert_same_rows, duck
+from offerlens.plans import history_reports, market_reports, snapshot_reports
+
+MODULES = [snapshot_reports, history_reports, market_reports]
+
+CASES = sorted(
+    (mod, name[:-4].lower())
+    for mod in MODULES for name in dir(mod)
+    if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, "run_" + name[:-4].lower())
+)
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
+def test_matches_reference_sql(spark, sf001, con, mod, name):
+    actual = getattr(mod, "run_" + name)(spark, sf001).toPandas()
+    expected = con.execute(getattr(mod, name.upper() + "_SQL")).df()
+    assert len(expected) > 0 or name in ("market_snapshot",)
+    assert_same_rows(actual, expected)
+
+
+def test_reports_keep_contract_columns(spark, sf001):
+    cols = snapshot_reports.run_latest_report(spark, sf001).columns
+    assert cols[:3] == ["util_rank", "gpu_name", "gpus"] and len(cols) == 19
