@@ -1,13 +1,14 @@
 """Rules for loosely typed JSON values held in VARIANT columns.
 
 Raw offers come from an API whose keys have aliases and whose values have
-mixed types (numbers as strings, flags as words).  These expressions decide
-a value's JSON kind, its truthiness and its lenient conversion to integer,
-double, flag or text, all as native Spark expressions.
+mixed types (numbers as strings, flags as words).  These builders decide a
+value's JSON kind, its truthiness and its lenient conversion to integer,
+double, flag or text.  They return Spark SQL expression text: a normalized
+offer needs a few thousand expression nodes, and handing each column to the
+JVM as one parsed expression keeps building the plan cheap.
 
 Kinds: 'missing' (SQL NULL: the key is absent), 'null', 'boolean',
-'number', 'string', 'array', 'object'.  Container tests run first so that
-``schema_of_variant`` (which walks a whole value) only sees scalars.
+'number', 'string', 'array', 'object'.
 """
 
 from __future__ import annotations
@@ -31,128 +32,129 @@ NEG_INF = ["-inf", "-infinity"]
 NAN = ["nan", "+nan", "-nan"]
 
 
-def member(obj: Column, key: str) -> Column:
-    """Member ``key`` of a variant object as a variant; SQL NULL if absent."""
-    return F.try_variant_get(obj, f"$['{key}']", "variant")
+def lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def as_array(v: Column) -> Column:
+def _in(expr: str, words: list[str]) -> str:
+    return f"{expr} IN ({', '.join(lit(w) for w in words)})"
+
+
+def member(obj: str, key: str) -> str:
+    """Member ``key`` of a variant object as a variant; NULL if absent."""
+    return f"try_variant_get({obj}, {lit('$[' + lit(key) + ']')}, 'variant')"
+
+
+def as_array(v: str) -> str:
     """The elements of a JSON array as ``array<variant>``; NULL otherwise."""
-    return F.try_variant_get(v, "$", "array<variant>")
+    return f"try_variant_get({v}, '$', 'array<variant>')"
 
 
-def as_object(v: Column) -> Column:
+def as_object(v: str) -> str:
     """A JSON object as ``map<string, variant>``; NULL otherwise."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
+    return f"try_variant_get({v}, '$', 'map<string,variant>')"
 
 
-def kind(v: Column) -> Column:
-    """JSON kind of a variant value (see module docstring).  Containers are
-    recognised by a cast first, so the type walk only sees scalars; use it
-    for values that may be large lists."""
-    scalar = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit("missing"))
-            .when(F.is_variant_null(v), F.lit("null"))
-            .when(as_array(v).isNotNull(), F.lit("array"))
-            .when(as_object(v).isNotNull(), F.lit("object"))
-            .when(scalar == "BOOLEAN", F.lit("boolean"))
-            .when(scalar == "STRING", F.lit("string"))
-            .otherwise(F.lit("number")))
+def kind(v: str) -> str:
+    """JSON kind of a possibly large value: containers are recognised by a
+    cast first, so the type walk of ``schema_of_variant`` only sees scalars."""
+    return (f"CASE WHEN {v} IS NULL THEN 'missing' WHEN is_variant_null({v}) THEN 'null' "
+            f"WHEN {as_array(v)} IS NOT NULL THEN 'array' "
+            f"WHEN {as_object(v)} IS NOT NULL THEN 'object' "
+            f"WHEN schema_of_variant({v}) = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN schema_of_variant({v}) = 'STRING' THEN 'string' ELSE 'number' END")
 
 
-def small_kind(v: Column) -> Column:
+def small_kind(v: str) -> str:
     """JSON kind of a small value (an offer field) from its type alone."""
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit("missing"))
-            .when(s == "VOID", F.lit("null"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .otherwise(F.lit("number")))
+    s = f"schema_of_variant({v})"
+    return (f"CASE WHEN {v} IS NULL THEN 'missing' WHEN {s} = 'VOID' THEN 'null' "
+            f"WHEN {s} = 'BOOLEAN' THEN 'boolean' WHEN {s} = 'STRING' THEN 'string' "
+            f"WHEN startswith({s}, 'ARRAY') THEN 'array' "
+            f"WHEN startswith({s}, 'OBJECT') THEN 'object' ELSE 'number' END")
 
 
-def _string(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+def string_value(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'string')"
 
 
-def _double(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "double")
+def double_value(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'double')"
 
 
-def _boolean(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "boolean")
+def boolean_value(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'boolean')"
 
 
-def truthy(v: Column, k: Column) -> Column:
+def truthy(v: str, k: str) -> str:
     """Truthiness: false for missing, null, false, 0, '', [] and {}; the
     string '0' is true."""
-    return (F.when(k == "boolean", _boolean(v))
-            .when(k == "number", _double(v) != F.lit(0.0))
-            .when(k == "string", _string(v) != F.lit(""))
-            .when(k == "array", F.size(as_array(v)) > 0)
-            .when(k == "object", F.size(as_object(v)) > 0)
-            .otherwise(F.lit(False)))
+    return (f"coalesce(CASE {k} WHEN 'boolean' THEN {boolean_value(v)} "
+            f"WHEN 'number' THEN {double_value(v)} != 0 "
+            f"WHEN 'string' THEN {string_value(v)} != '' "
+            f"WHEN 'array' THEN size({as_array(v)}) > 0 "
+            f"WHEN 'object' THEN size({as_object(v)}) > 0 ELSE false END, false)")
 
 
-def is_true(v: Column, k: Column) -> Column:
+def is_true(v: str, k: str) -> str:
     """The value is the JSON literal ``true``."""
-    return F.coalesce((k == "boolean") & _boolean(v), F.lit(False))
+    return f"coalesce({k} = 'boolean' AND {boolean_value(v)}, false)"
 
 
-def is_false(v: Column, k: Column) -> Column:
+def is_false(v: str, k: str) -> str:
     """The value is the JSON literal ``false``."""
-    return F.coalesce((k == "boolean") & ~_boolean(v), F.lit(False))
+    return f"coalesce({k} = 'boolean' AND NOT {boolean_value(v)}, false)"
 
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+def trimmed(text: str) -> str:
+    """White space (as Python's strip sees ASCII) removed at both ends."""
+    return f"regexp_replace({text}, '^\\\\s+|\\\\s+$', '')"
 
 
-def as_int(v: Column, k: Column) -> Column:
+def as_int(v: str, k: str) -> str:
     """Lenient integer: an integer is itself, a fraction is truncated toward
     zero, true/false give 1/0, an integer string (sign, digits, inner
     underscores, outer white space) gives its number; else NULL."""
-    s = _string(v)
-    text_value = F.regexp_replace(s, r"[\s_]", "").try_cast("bigint")
-    return (F.when(k == "boolean", _boolean(v).cast("bigint"))
-            .when(k == "number", F.try_variant_get(v, "$", "bigint"))
-            .when((k == "string") & s.rlike(INT_TEXT), text_value))
+    s = string_value(v)
+    return (f"CASE {k} WHEN 'boolean' THEN CAST({boolean_value(v)} AS BIGINT) "
+            f"WHEN 'number' THEN try_variant_get({v}, '$', 'bigint') "
+            f"WHEN 'string' THEN CASE WHEN {s} RLIKE {lit(INT_TEXT)} "
+            f"THEN try_cast(regexp_replace({s}, '[\\\\s_]', '') AS BIGINT) END END")
 
 
-def as_double(v: Column, k: Column) -> Column:
+def as_double(v: str, k: str) -> str:
     """Lenient double: a number is itself, true/false give 1.0/0.0, a numeric
     string (outer white space, inner underscores, inf and nan spellings)
     gives its value; else NULL."""
-    s = _string(v)
-    word = F.lower(_trimmed(s))
-    text_value = (F.when(word.isin(POS_INF), F.lit(float("inf")))
-                  .when(word.isin(NEG_INF), F.lit(float("-inf")))
-                  .when(word.isin(NAN), F.lit(float("nan")))
-                  .when(s.rlike(FLOAT_TEXT), F.regexp_replace(s, r"[\s_]", "").try_cast("double")))
-    return (F.when(k == "boolean", F.when(_boolean(v), F.lit(1.0)).otherwise(F.lit(0.0)))
-            .when(k == "number", _double(v))
-            .when(k == "string", text_value))
-
-
-def as_flag(v: Column, k: Column) -> Column:
+    s = string_value(v)
+    word = f"lower({trimmed(s)})"
+    text_value = (f"CASE WHEN {_in(word, POS_INF)} THEN double('infinity') "
+                  f"WHEN {_in(word, NEG_INF)} THEN double('-infinity') "
+                  f"WHEN {_in(word, NAN)} THEN double('NaN') "
+                  f"WHEN {s} RLIKE {lit(FLOAT_TEXT)} "
+                  f"THEN try_cast(regexp_replace({s}, '[\\\\s_]', '') AS DOUBLE) END")
+    return (f"CASE {k} WHEN 'boolean' THEN IF({boolean_value(v)}, 1.0D, 0.0D) "
+            f"WHEN 'number' THEN {double_value(v)} WHEN 'string' THEN {text_value} END")
+
+
+def as_flag(v: str, k: str) -> str:
     """Flag rule: true/false give 1/0; a number gives 0 if its integer part
     is 0, else 1; a trimmed, lower-cased true or false word gives 1 or 0;
     anything else NULL."""
-    word = F.lower(_trimmed(_string(v)))
-    return (F.when(k == "boolean", _boolean(v).cast("int"))
-            .when(k == "number", F.when(F.abs(_double(v)) < F.lit(1.0), F.lit(0)).otherwise(F.lit(1)))
-            .when((k == "string") & word.isin(TRUE_WORDS), F.lit(1))
-            .when((k == "string") & word.isin(FALSE_WORDS), F.lit(0)))
+    word = f"lower({trimmed(string_value(v))})"
+    return (f"CASE {k} WHEN 'boolean' THEN CAST({boolean_value(v)} AS INT) "
+            f"WHEN 'number' THEN IF(abs({double_value(v)}) < 1, 0, 1) "
+            f"WHEN 'string' THEN CASE WHEN {_in(word, TRUE_WORDS)} THEN 1 "
+            f"WHEN {_in(word, FALSE_WORDS)} THEN 0 END END")
 
 
-def as_text(v: Column, k: Column) -> Column:
+def as_text(v: str, k: str) -> str:
     """A string kept exactly; any other present value as its JSON text."""
-    return (F.when(k == "string", _string(v))
-            .when((k != "missing") & (k != "null"), F.to_json(v)))
+    return (f"CASE {k} WHEN 'string' THEN {string_value(v)} WHEN 'missing' THEN NULL "
+            f"WHEN 'null' THEN NULL ELSE to_json({v}) END")
 
 
-def json_kind_name(k: Column) -> Column:
-    """Element type name of a list element: object, array, string, number,
-    boolean or null."""
-    return F.when(k == "missing", F.lit("null")).otherwise(k)
+def col(expr: str) -> Column:
+    """A Column from expression text."""
+    return F.expr(expr)

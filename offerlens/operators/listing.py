@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.barrier import evaluate_once
-from offerlens.functions.variant import as_flag, as_object, small_kind
-from offerlens.operators.normalize import _v, normalize_offers, offer_id, with_fields
+from offerlens.functions.variant import as_object, member, small_kind
+from offerlens.operators.normalize import normalize_offers
 
 # The collector's request defaults: no external offers, on-demand only.
 DEFAULT_SPEC: dict[str, dict[str, Any]] = {"external": {"eq": False}, "type": {"eq": "on-demand"}}
@@ -24,7 +24,7 @@ def parse_listing(dump: DataFrame) -> DataFrame:
     (The object test is a cast that Spark evaluates once per row.)"""
     keep = [c for c in dump.columns if c != "offer"]
     parsed = evaluate_once(dump, keep, {"offer": F.try_parse_json(F.col("offer"))})
-    return parsed.where(as_object(F.col("offer")).isNotNull())
+    return parsed.where(F.expr(as_object("offer")).isNotNull())
 
 
 def market_state(rented: Column, rentable: Column) -> Column:
@@ -35,17 +35,16 @@ def market_state(rented: Column, rentable: Column) -> Column:
             .when((rented == 0) & (rentable == 0), F.lit("unavailable")))
 
 
-def tag_states(dump: DataFrame) -> DataFrame:
+def tag_states(dump: DataFrame, keep_offer: bool = False) -> DataFrame:
     """Listing rows that fall into one of the three requested states, with
-    ``source_state`` and the normalized ``offer_id``."""
-    fields = with_fields(parse_listing(dump), "offer",
-                         ["id", "offer_id", "rented", "rentable"])
-    tagged = fields.select(
-        *[c for c in dump.columns if c != "offer"], "offer",
-        offer_id().alias("offer_id"),
-        market_state(as_flag(_v("rented"), F.col("_k_rented")),
-                     as_flag(_v("rentable"), F.col("_k_rentable"))).alias("source_state"))
-    return tagged.where(F.col("source_state").isNotNull())
+    ``source_state`` and the normalized ``offer_id`` (and the parsed
+    ``offer`` when ``keep_offer``)."""
+    parsed = parse_listing(dump)
+    keep = [c for c in parsed.columns if c != "offer" or keep_offer]
+    flags = normalize_offers(parsed.withColumn("_raw", F.col("offer")), "_raw", None, keep=keep,
+                             columns=["offer_id", "rentable", "rented"])
+    tagged = flags.withColumn("source_state", market_state(F.col("rented"), F.col("rentable")))
+    return tagged.where(F.col("source_state").isNotNull()).drop("rentable", "rented")
 
 
 def _json_equals(v: Column, k: Column, expected: Any) -> Column:
@@ -62,8 +61,8 @@ def _json_equals(v: Column, k: Column, expected: Any) -> Column:
 
 
 def _condition(field: str, ops: Mapping[str, Any]) -> Column:
-    v = F.try_variant_get(F.col("offer"), f"$['{field}']", "variant")
-    k = small_kind(v)
+    v = F.expr(member("offer", field))
+    k = F.expr(small_kind(member("offer", field)))
     cond = F.lit(True)
     for op, value in ops.items():
         if op == "eq":
@@ -120,14 +119,14 @@ def search_offers(dump: DataFrame, spec: Mapping[str, Mapping[str, Any]],
     cond = F.lit(True)
     for field, ops in spec.items():
         cond = cond & _condition(field, ops)
-    fields = with_fields(parsed.where(cond), "offer", ["id", "offer_id"])
-    out = fields.select(*[c for c in dump.columns if c != "offer"], offer_id().alias("offer_id"))
+    keep = [c for c in dump.columns if c != "offer"]
+    out = normalize_offers(parsed.where(cond), "offer", None, keep=keep, columns=["offer_id"])
     return out if limit is None else out.limit(int(limit))
 
 
 def normalize_listing(dump: DataFrame) -> DataFrame:
     """Each dump as one snapshot at ``dump_ts``: tagged offers normalized
     with their tag as the requested state."""
-    tagged = tag_states(dump).drop("offer_id")
+    tagged = tag_states(dump, keep_offer=True).drop("offer_id")
     return normalize_offers(tagged, "offer", "source_state", ts=F.col("dump_ts"),
                             keep=["dump_id", "position"])

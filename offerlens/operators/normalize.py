@@ -1,12 +1,12 @@
 """Normalization of raw offer objects into offer snapshot columns.
 
 One job: every rule is a native expression over the parsed VARIANT offer,
-so normalization is a single projection that runs inside whole-stage
-codegen next to the scan, with no Python in the data path.
+evaluated in a few narrow projections (extract each alias once, classify
+it, pick the first truthy alias, convert), with no Python in the data path.
 
 "First truthy" follows Python's ``or``: missing, null, false, 0, '', [] and
 {} are skipped and the string "0" is kept.  The choice is made before the
-cast, so an unparsable winner does not fall through to a later alias.
+conversion, so an unparsable winner does not fall through to a later alias.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.variant import (
-    as_double, as_flag, as_int, as_text, is_false, is_true, member, small_kind, truthy,
+    as_double, as_flag, as_int, as_text, is_false, is_true, lit, member,
+    small_kind, string_value, trimmed, truthy,
 )
 from offerlens.schema import SNAPSHOT_COLUMNS
 
@@ -31,11 +32,10 @@ VRAM_KEYS = ["gpu_total_ram_gb", "gpu_total_ram", "gpu_ram", "gpu_mem"]
 PRICE_KEYS = ["dph_total", "dollars_per_hour", "usd_per_hour"]
 RELIABILITY_KEYS = ["reliability2", "reliability"]
 LOCATION_KEYS = ["geolocation", "country", "region"]
-OTHER_KEYS = ["city", "country_code", "type", "interruptible", "preemptible", "rentable",
-              "rented", "verified", "is_verified", "deverified", "verification",
-              "is_vm_deverified", "external"]
-ALL_KEYS = (OFFER_ID_KEYS + MACHINE_ID_KEYS + GPU_NAME_KEYS + NUM_GPUS_KEYS + GPU_FRAC_KEYS
-            + VRAM_KEYS + PRICE_KEYS + RELIABILITY_KEYS + LOCATION_KEYS + OTHER_KEYS)
+PLACE_KEYS = ["city", "country_code"]
+TYPE_FLAG_KEYS = ["interruptible", "preemptible"]
+FLAG_KEYS = ["type", "rentable", "rented", "verified", "is_verified", "deverified",
+             "verification", "is_vm_deverified"]
 
 # Requested states that decide rented and availability_state.
 KNOWN_STATES = ["available", "rented", "unavailable"]
@@ -45,188 +45,199 @@ KNOWN_STATES = ["available", "rented", "unavailable"]
 BYTES_ABOVE = 1_000_000
 MEGABYTES_ABOVE = 200
 
-
-def _v(key: str) -> Column:
-    return F.col(f"_v_{key}")
-
-
-def _k(key: str) -> Column:
-    return F.col(f"_k_{key}")
-
-
-def with_fields(df: DataFrame, offer_col: str = "offer", keys: Sequence[str] = ALL_KEYS) -> DataFrame:
-    """Extracts each alias once (``_v_<key>``) and its JSON kind (``_k_<key>``)."""
-    obj = F.col(offer_col)
-    df = df.select("*", *[member(obj, k).alias(f"_v_{k}") for k in keys])
-    return df.select("*", *[small_kind(_v(k)).alias(f"_k_{k}") for k in keys])
-
-
-def drop_fields(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(("_v_", "_k_"))])
-
-
-def first_truthy(keys: Sequence[str], fallback_last: bool = False) -> tuple[Column, Column]:
-    """(value, kind) of the first truthy alias.  With ``fallback_last`` the
-    last alias's value is used when none is truthy (as Python's ``or``);
-    otherwise the result is missing."""
-    value, k = None, None
-    for key in keys:
-        cond = truthy(_v(key), _k(key))
-        value = F.when(cond, _v(key)) if value is None else value.when(cond, _v(key))
-        k = F.when(cond, _k(key)) if k is None else k.when(cond, _k(key))
+# Normalized columns and the aliases each one reads.
+NEEDS: dict[str, list[str]] = {
+    "offer_id": OFFER_ID_KEYS,
+    "machine_id": MACHINE_ID_KEYS,
+    "gpu_name": GPU_NAME_KEYS,
+    "num_gpus": NUM_GPUS_KEYS,
+    "gpu_frac": GPU_FRAC_KEYS,
+    "gpu_total_ram_gb": VRAM_KEYS,
+    "dph_total_usd": PRICE_KEYS,
+    "reliability2": RELIABILITY_KEYS,
+    "geolocation": LOCATION_KEYS + PLACE_KEYS,
+    "type": ["type"] + TYPE_FLAG_KEYS,
+    "rentable": ["rentable"],
+    "rented": ["rented"],
+    "verified": ["verified", "is_verified", "verification"],
+    "deverified": ["deverified", "verification", "is_vm_deverified"],
+    "availability_state": ["rentable", "rented"],
+}
+
+# Columns whose value is the first truthy alias: (aliases, use the last
+# alias's value when none is truthy).
+CHOSEN = {
+    "offer_id": (OFFER_ID_KEYS, False), "machine_id": (MACHINE_ID_KEYS, False),
+    "gpu_name": (GPU_NAME_KEYS, False), "num_gpus": (NUM_GPUS_KEYS, False),
+    "gpu_frac": (GPU_FRAC_KEYS, False), "dph_total_usd": (PRICE_KEYS, True),
+    "reliability2": (RELIABILITY_KEYS, True), "geolocation": (LOCATION_KEYS, False),
+}
+
+
+def _v(key: str) -> str:
+    return f"`_v_{key}`"
+
+
+def _k(key: str) -> str:
+    return f"`_k_{key}`"
+
+
+def first_truthy(keys: Sequence[str], fallback_last: bool) -> tuple[str, str]:
+    """(value, kind) expressions of the first truthy alias; with
+    ``fallback_last`` the last alias when none is truthy, else missing."""
+    value = "CASE " + " ".join(f"WHEN {truthy(_v(k), _k(k))} THEN {_v(k)}" for k in keys)
+    kind = "CASE " + " ".join(f"WHEN {truthy(_v(k), _k(k))} THEN {_k(k)}" for k in keys)
     if fallback_last:
-        value, k = value.otherwise(_v(keys[-1])), k.otherwise(_k(keys[-1]))
+        value += f" ELSE {_v(keys[-1])} END"
+        kind += f" ELSE {_k(keys[-1])} END"
     else:
-        k = k.otherwise(F.lit("missing"))
-    return value, k
-
+        value += " END"
+        kind += " ELSE 'missing' END"
+    return value, kind
 
-def _id(keys: Sequence[str]) -> Column:
-    v, k = first_truthy(keys)
-    return F.coalesce(as_int(v, k), F.lit(0).cast("bigint"))
 
+def _c(name: str) -> tuple[str, str]:
+    return f"`_c_{name}`", f"`_ck_{name}`"
 
-def offer_id() -> Column:
-    return _id(OFFER_ID_KEYS)
 
+def _id_expr(name: str) -> str:
+    v, k = _c(name)
+    return f"coalesce({as_int(v, k)}, 0L)"
 
-def machine_id() -> Column:
-    return _id(MACHINE_ID_KEYS)
 
-
-def gpu_name() -> Column:
-    """First truthy name as text; if none, ``gpu`` when it is a string."""
-    v, k = first_truthy(GPU_NAME_KEYS)
+def _gpu_name_expr() -> str:
+    v, k = _c("gpu_name")
     last = GPU_NAME_KEYS[-1]
-    return F.coalesce(as_text(v, k), F.when(_k(last) == "string", as_text(_v(last), _k(last))))
+    return (f"coalesce({as_text(v, k)}, "
+            f"CASE WHEN {_k(last)} = 'string' THEN {string_value(_v(last))} END)")
 
 
-def num_gpus() -> Column:
-    """First truthy count as an integer, 1 when none, 0 when unparsable."""
-    v, k = first_truthy(NUM_GPUS_KEYS)
-    parsed = F.coalesce(as_int(v, k), F.lit(0).cast("bigint")).try_cast("int")
-    return F.when(k == "missing", F.lit(1)).otherwise(F.coalesce(parsed, F.lit(0)))
+def _num_gpus_expr() -> str:
+    v, k = _c("num_gpus")
+    return (f"CASE WHEN {k} = 'missing' THEN 1 "
+            f"ELSE coalesce(try_cast(coalesce({as_int(v, k)}, 0L) AS INT), 0) END")
 
 
-def gpu_frac() -> Column:
-    """First truthy fraction as a double, 1.0 when none, NULL if unparsable."""
-    v, k = first_truthy(GPU_FRAC_KEYS)
-    return F.when(k == "missing", F.lit(1.0)).otherwise(as_double(v, k))
+def _gpu_frac_expr() -> str:
+    v, k = _c("gpu_frac")
+    return f"CASE WHEN {k} = 'missing' THEN 1.0D ELSE {as_double(v, k)} END"
 
 
-def _double_or_last(keys: Sequence[str]) -> Column:
-    v, k = first_truthy(keys, fallback_last=True)
+def _double_expr(name: str) -> str:
+    v, k = _c(name)
     return as_double(v, k)
 
 
-def dph_total_usd() -> Column:
-    return _double_or_last(PRICE_KEYS)
-
+def _vram_expr() -> str:
+    v = "coalesce(" + ", ".join(as_double(_v(k), _k(k)) for k in VRAM_KEYS) + ")"
+    return (f"CASE WHEN {v} > {float(BYTES_ABOVE)}D THEN {v} / {float(1024 ** 3)}D "
+            f"WHEN {v} > {float(MEGABYTES_ABOVE)}D THEN {v} / 1024.0D ELSE {v} END")
 
-def reliability2() -> Column:
-    return _double_or_last(RELIABILITY_KEYS)
 
+def _type_expr() -> str:
+    t = string_value(_v("type"))
+    any_true = " OR ".join(is_true(_v(k), _k(k)) for k in TYPE_FLAG_KEYS)
+    any_false = " OR ".join(is_false(_v(k), _k(k)) for k in TYPE_FLAG_KEYS)
+    return (f"CASE WHEN {_k('type')} = 'string' AND {t} != '' THEN {t} "
+            f"WHEN {any_true} THEN 'interruptible' WHEN {any_false} THEN 'on-demand' END")
 
-def gpu_total_ram_gb() -> Column:
-    """First alias that parses as a double (0 counts), converted from bytes
-    or megabytes by size."""
-    v = F.coalesce(*[as_double(_v(key), _k(key)) for key in VRAM_KEYS])
-    return (F.when(v > F.lit(float(BYTES_ABOVE)), v / F.lit(float(1024 ** 3)))
-            .when(v > F.lit(float(MEGABYTES_ABOVE)), v / F.lit(1024.0))
-            .otherwise(v))
 
+def _geolocation_expr() -> str:
+    v, k = _c("geolocation")
+    parts = ", ".join(f"CASE WHEN {truthy(_v(p), _k(p))} THEN {as_text(_v(p), _k(p))} END"
+                      for p in PLACE_KEYS)
+    return f"coalesce({as_text(v, k)}, nullif(concat_ws(', ', {parts}), ''))"
 
-def offer_type() -> Column:
-    """A non-empty string ``type``; else 'interruptible' if interruptible or
-    preemptible is JSON true; else 'on-demand' if either is JSON false."""
-    t = F.try_variant_get(_v("type"), "$", "string")
-    flags = ["interruptible", "preemptible"]
-    any_true = F.lit(False)
-    any_false = F.lit(False)
-    for key in flags:
-        any_true = any_true | is_true(_v(key), _k(key))
-        any_false = any_false | is_false(_v(key), _k(key))
-    return (F.when((_k("type") == "string") & (t != ""), t)
-            .when(any_true, F.lit("interruptible"))
-            .when(any_false, F.lit("on-demand")))
 
-
-def geolocation() -> Column:
-    """First truthy location as text; else the truthy ones of city and
-    country code joined by ', '; else NULL."""
-    v, k = first_truthy(LOCATION_KEYS)
-    parts = [F.when(truthy(_v(key), _k(key)), as_text(_v(key), _k(key)))
-             for key in ("city", "country_code")]
-    joined = F.concat_ws(", ", *parts)
-    return F.coalesce(as_text(v, k), F.when(joined != "", joined))
+def clean_state_expr(source_state: str) -> str:
+    """Requested state, trimmed and lower-cased."""
+    return f"lower({trimmed(source_state)})"
 
 
-def clean_state(source_state: Column) -> Column:
-    """Requested state, trimmed and lower-cased."""
-    return F.lower(F.regexp_replace(source_state, r"^\s+|\s+$", ""))
+def _rented_expr(state: str) -> str:
+    return (f"CASE WHEN {state} = 'rented' THEN 1 "
+            f"WHEN {state} IN ('available', 'unavailable') THEN 0 "
+            f"ELSE {as_flag(_v('rented'), _k('rented'))} END")
 
 
-def rentable() -> Column:
-    return as_flag(_v("rentable"), _k("rentable"))
+def _verification_word() -> str:
+    return (f"CASE WHEN {_k('verification')} = 'string' "
+            f"THEN lower({trimmed(string_value(_v('verification')))}) END")
 
 
-def rented(state: Column) -> Column:
-    """1 for a 'rented' request, 0 for 'available' or 'unavailable', else
-    the payload's flag."""
-    return (F.when(state == "rented", F.lit(1))
-            .when(state.isin("available", "unavailable"), F.lit(0))
-            .otherwise(as_flag(_v("rented"), _k("rented"))))
+def _verified_expr() -> str:
+    base = (f"CASE WHEN {_k('verified')} IN ('missing', 'null') "
+            f"THEN {as_flag(_v('is_verified'), _k('is_verified'))} "
+            f"ELSE {as_flag(_v('verified'), _k('verified'))} END")
+    word = _verification_word()
+    return (f"coalesce(CASE WHEN {word} = 'verified' THEN 1 WHEN {word} = 'deverified' THEN 0 "
+            f"ELSE {base} END, 0)")
 
 
-def verification_flags() -> tuple[Column, Column]:
-    """(verified, deverified) from the several verification fields."""
-    use_is_verified = _k("verified").isin("missing", "null")
-    verified = F.when(use_is_verified, as_flag(_v("is_verified"), _k("is_verified"))) \
-        .otherwise(as_flag(_v("verified"), _k("verified")))
-    deverified = as_flag(_v("deverified"), _k("deverified"))
-    word = F.when(_k("verification") == "string",
-                  F.lower(F.regexp_replace(F.try_variant_get(_v("verification"), "$", "string"),
-                                           r"^\s+|\s+$", "")))
-    verified = (F.when(word == "verified", F.lit(1))
-                .when(word == "deverified", F.lit(0)).otherwise(verified))
-    deverified = (F.when(word == "verified", F.lit(0))
-                  .when(word == "deverified", F.lit(1)).otherwise(deverified))
-    deverified = F.when(is_true(_v("is_vm_deverified"), _k("is_vm_deverified")), F.lit(1)) \
-        .otherwise(deverified)
-    return F.coalesce(verified, F.lit(0)), F.coalesce(deverified, F.lit(0))
+def _deverified_expr() -> str:
+    word = _verification_word()
+    return (f"coalesce(CASE WHEN {is_true(_v('is_vm_deverified'), _k('is_vm_deverified'))} THEN 1 "
+            f"WHEN {word} = 'verified' THEN 0 WHEN {word} = 'deverified' THEN 1 "
+            f"ELSE {as_flag(_v('deverified'), _k('deverified'))} END, 0)")
 
 
-def availability_state(state: Column, rentable_col: Column, rented_col: Column) -> Column:
-    """A known requested state wins; else derived from the flags."""
-    return (F.when(state.isin(*KNOWN_STATES), state)
-            .when((rentable_col == 1) & (rented_col == 0), F.lit("available"))
-            .when(rented_col == 1, F.lit("rented"))
-            .when((rentable_col == 0) & (rented_col == 0), F.lit("unavailable"))
-            .otherwise(F.lit("unknown")))
+def _state_expr(state: str) -> str:
+    states = ", ".join(lit(s) for s in KNOWN_STATES)
+    return (f"CASE WHEN {state} IN ({states}) THEN {state} "
+            f"WHEN rentable = 1 AND rented = 0 THEN 'available' WHEN rented = 1 THEN 'rented' "
+            f"WHEN rentable = 0 AND rented = 0 THEN 'unavailable' ELSE 'unknown' END")
 
 
 def normalize_offers(raw: DataFrame, offer_col: str = "offer",
                      source_state_col: str | None = "source_state",
-                     ts: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Raw offers (a VARIANT column) to the snapshot columns.
+                     ts: Column | None = None, keep: Sequence[str] = (),
+                     columns: Sequence[str] = tuple(SNAPSHOT_COLUMNS)) -> DataFrame:
+    """Raw offers (a VARIANT column) to snapshot columns.
 
     ``keep`` lists input columns carried through (keys such as file_name,
-    line and position).  ``ts`` gives the poll time column.
+    line and position), ``ts`` gives the poll time, ``columns`` picks the
+    normalized columns to compute (only their aliases are extracted).
     """
-    fields = with_fields(raw, offer_col)
-    state = (clean_state(F.col(source_state_col)) if source_state_col
-             else F.lit(None).cast("string"))
-    verified, deverified = verification_flags()
-    step = fields.select(
-        *keep, (ts if ts is not None else F.lit(None).cast("timestamp")).alias("ts"),
-        offer_id().alias("offer_id"), machine_id().alias("machine_id"),
-        gpu_name().alias("gpu_name"), num_gpus().alias("num_gpus"), gpu_frac().alias("gpu_frac"),
-        gpu_total_ram_gb().alias("gpu_total_ram_gb"), dph_total_usd().alias("dph_total_usd"),
-        reliability2().alias("reliability2"), geolocation().alias("geolocation"),
-        offer_type().alias("type"), rentable().alias("rentable"),
-        rented(state).alias("rented"), verified.alias("verified"),
-        deverified.alias("deverified"), state.alias("_state"))
-    return step.select(
-        *keep, *[c for c in SNAPSHOT_COLUMNS if c != "availability_state"],
-        availability_state(F.col("_state"), F.col("rentable"), F.col("rented"))
-        .alias("availability_state"))
+    wanted = [c for c in SNAPSHOT_COLUMNS if c in columns]
+    keys = sorted({k for c in wanted if c != "ts" for k in NEEDS[c]}
+                  | ({"rentable", "rented"} if "availability_state" in wanted else set()))
+    state = (clean_state_expr(f"`{source_state_col}`") if source_state_col else "CAST(NULL AS STRING)")
+    ts_col = ts if ts is not None else F.lit(None).cast("timestamp")
+    base = raw.select(*keep, ts_col.alias("_ts"), F.expr(state).alias("_state"),
+                      F.col(offer_col).alias("_offer"))
+    fields = base.selectExpr("*", *[f"{member('_offer', k)} AS `_v_{k}`" for k in keys]).drop("_offer")
+    kinds = fields.selectExpr("*", *[f"{small_kind(_v(k))} AS `_k_{k}`" for k in keys])
+    chosen_exprs = []
+    for name, (aliases, fallback) in CHOSEN.items():
+        if name in wanted:
+            v, k = first_truthy(aliases, fallback)
+            chosen_exprs += [f"{v} AS `_c_{name}`", f"{k} AS `_ck_{name}`"]
+    chosen = kinds.selectExpr("*", *chosen_exprs)
+    builders = {
+        "offer_id": lambda: _id_expr("offer_id"),
+        "machine_id": lambda: _id_expr("machine_id"),
+        "gpu_name": _gpu_name_expr,
+        "num_gpus": _num_gpus_expr,
+        "gpu_frac": _gpu_frac_expr,
+        "gpu_total_ram_gb": _vram_expr,
+        "dph_total_usd": lambda: _double_expr("dph_total_usd"),
+        "reliability2": lambda: _double_expr("reliability2"),
+        "geolocation": _geolocation_expr,
+        "type": _type_expr,
+        "rentable": lambda: as_flag(_v("rentable"), _k("rentable")),
+        "rented": lambda: _rented_expr("_state"),
+        "verified": _verified_expr,
+        "deverified": _deverified_expr,
+    }
+    exprs = [f"`{c}`" for c in keep] + ["_ts AS ts", "_state"]
+    exprs += [f"{builders[c]()} AS `{c}`" for c in wanted if c in builders]
+    if "availability_state" in wanted:
+        # The state is derived from both flags, computed here if not wanted.
+        if "rentable" not in wanted:
+            exprs.append(f"{as_flag(_v('rentable'), _k('rentable'))} AS rentable")
+        if "rented" not in wanted:
+            exprs.append(f"{_rented_expr('_state')} AS rented")
+    step = chosen.selectExpr(*exprs)
+    if "availability_state" in wanted:
+        step = step.selectExpr("*", f"{_state_expr('_state')} AS availability_state")
+    return step.select(*keep, *wanted)

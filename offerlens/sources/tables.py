@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from offerlens.schema import LEGACY_EXPORT, LISTING_DUMP, OFFERS, POLL_RESPONSES
+from offerlens.session import apply_session_conf
 
 
 class TableNotFoundError(FileNotFoundError):
@@ -23,7 +24,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema``; fail clearly if absent."""
+    """Read Parquet at ``path`` with ``schema``; fail clearly if absent.
+
+    Reports compute UTC dates and hours, so reading pins the session's SQL
+    settings (UTC time zone, ANSI, adaptive execution) first.
+    """
+    apply_session_conf(spark)
     try:
         df = spark.read.schema(schema).parquet(path)
         _ = df.schema

@@ -10,10 +10,11 @@ from offerlens.plans import history_reports, market_reports, snapshot_reports
 MODULES = [snapshot_reports, history_reports, market_reports]
 
 CASES = sorted(
-    (mod, name[:-4].lower())
-    for mod in MODULES for name in dir(mod)
-    if name.endswith("_SQL") and not name.startswith("_") and hasattr(mod, "run_" + name[:-4].lower())
-)
+    ((mod, name[:-4].lower())
+     for mod in MODULES for name in dir(mod)
+     if name.endswith("_SQL") and not name.startswith("_")
+     and hasattr(mod, "run_" + name[:-4].lower())),
+    key=lambda case: case[1])
 
 
 @pytest.fixture(scope="module")
