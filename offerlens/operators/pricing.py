@@ -35,8 +35,15 @@ def daily_rollup(offers: DataFrame) -> DataFrame:
     One value-frequency table carries both the counts and the quantiles, so
     the job is two small shuffles after the partial aggregate and no join.
     """
-    rows = rollup_input(offers)
-    qf = QuantileFrame(rows, ROLLUP_KEYS, F.col("dph_total_usd"), slice_col=F.col("rented"))
+    return rollup_from_counts(rollup_input(offers))
+
+
+def rollup_from_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The daily rollup of rollup-keyed rows, each counting ``weight`` times
+    (once without a weight column).  Counted rows from several sources
+    merge by summing, which is how a stream keeps the rollup current."""
+    w = None if weight is None else F.col(weight)
+    qf = QuantileFrame(rows, ROLLUP_KEYS, F.col("dph_total_usd"), slice_col=F.col("rented"), weight=w)
     rented = qf.rows(1)
     return qf.frame.groupBy(*ROLLUP_KEYS).agg(
         rented.alias("rented_offers"),
