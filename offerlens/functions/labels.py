@@ -53,12 +53,18 @@ def host_tier(verified: Column | str = "verified",
 
 
 def tier_predicate(tier: str) -> Column:
-    """Row filter for a host tier; 'all' keeps every row."""
+    """Row filter for a host tier; 'all' keeps every row.  Written as plain
+    comparisons so the Parquet scan can apply it (a NULL flag fails)."""
+    v, d = F.col("verified"), F.col("deverified")
     if tier == "all":
         return F.lit(True)
-    if tier not in (VERIFIED, DEVERIFIED, UNVERIFIED):
-        raise ValueError(f"unknown host tier {tier!r}")
-    return F.coalesce(host_tier() == F.lit(tier), F.lit(False))
+    if tier == VERIFIED:
+        return (v == 1) & (d == 0)
+    if tier == DEVERIFIED:
+        return d == 1
+    if tier == UNVERIFIED:
+        return (v == 0) & (d == 0)
+    raise ValueError(f"unknown host tier {tier!r}")
 
 
 def verification_status(verified: Column | str = "verified",
