@@ -158,3 +158,65 @@ def as_text(v: str, k: str) -> str:
 def col(expr: str) -> Column:
     """A Column from expression text."""
     return F.expr(expr)
+
+
+class Scalars:
+    """Column names of one member's typed views, produced by
+    :func:`scalar_views`: kind, string, double, bigint, boolean and the raw
+    variant.  The rules below read only these small columns."""
+
+    def __init__(self, key: str):
+        self.v, self.k = f"`_v_{key}`", f"`_k_{key}`"
+        self.s, self.d = f"`_s_{key}`", f"`_d_{key}`"
+        self.i, self.b = f"`_i_{key}`", f"`_b_{key}`"
+
+
+def scalar_views(key: str) -> list[str]:
+    """Expressions for the typed views of member ``key`` (given ``_v_key``
+    and ``_k_key``): each cast runs only for the matching kind."""
+    x = Scalars(key)
+    return [f"CASE WHEN {x.k} = 'string' THEN {string_value(x.v)} END AS {x.s}",
+            f"CASE WHEN {x.k} = 'number' THEN {double_value(x.v)} END AS {x.d}",
+            f"CASE WHEN {x.k} = 'number' THEN try_variant_get({x.v}, '$', 'bigint') END AS {x.i}",
+            f"CASE WHEN {x.k} = 'boolean' THEN {boolean_value(x.v)} END AS {x.b}"]
+
+
+def truthy_of(x: Scalars) -> str:
+    """Truthiness from typed views (containers test their size)."""
+    return (f"coalesce(CASE {x.k} WHEN 'boolean' THEN {x.b} WHEN 'number' THEN {x.d} != 0 "
+            f"WHEN 'string' THEN {x.s} != '' WHEN 'array' THEN size({as_array(x.v)}) > 0 "
+            f"WHEN 'object' THEN size({as_object(x.v)}) > 0 ELSE false END, false)")
+
+
+def int_of(x: Scalars) -> str:
+    """Lenient integer from typed views (see :func:`as_int`)."""
+    return (f"CASE {x.k} WHEN 'boolean' THEN CAST({x.b} AS BIGINT) WHEN 'number' THEN {x.i} "
+            f"WHEN 'string' THEN CASE WHEN {x.s} RLIKE {lit(INT_TEXT)} "
+            f"THEN try_cast(regexp_replace({x.s}, '[\\\\s_]', '') AS BIGINT) END END")
+
+
+def double_of(x: Scalars) -> str:
+    """Lenient double from typed views (see :func:`as_double`)."""
+    word = f"lower({trimmed(x.s)})"
+    text_value = (f"CASE WHEN {_in(word, POS_INF)} THEN double('infinity') "
+                  f"WHEN {_in(word, NEG_INF)} THEN double('-infinity') "
+                  f"WHEN {_in(word, NAN)} THEN double('NaN') "
+                  f"WHEN {x.s} RLIKE {lit(FLOAT_TEXT)} "
+                  f"THEN try_cast(regexp_replace({x.s}, '[\\\\s_]', '') AS DOUBLE) END")
+    return (f"CASE {x.k} WHEN 'boolean' THEN IF({x.b}, 1.0D, 0.0D) WHEN 'number' THEN {x.d} "
+            f"WHEN 'string' THEN {text_value} END")
+
+
+def flag_of(x: Scalars) -> str:
+    """Flag rule from typed views (see :func:`as_flag`)."""
+    word = f"lower({trimmed(x.s)})"
+    return (f"CASE {x.k} WHEN 'boolean' THEN CAST({x.b} AS INT) "
+            f"WHEN 'number' THEN IF(abs({x.d}) < 1, 0, 1) "
+            f"WHEN 'string' THEN CASE WHEN {_in(word, TRUE_WORDS)} THEN 1 "
+            f"WHEN {_in(word, FALSE_WORDS)} THEN 0 END END")
+
+
+def text_of(x: Scalars) -> str:
+    """A string kept exactly; any other present value as its JSON text."""
+    return (f"CASE {x.k} WHEN 'string' THEN {x.s} WHEN 'missing' THEN NULL WHEN 'null' THEN NULL "
+            f"ELSE to_json({x.v}) END")

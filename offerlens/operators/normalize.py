@@ -1,12 +1,16 @@
 """Normalization of raw offer objects into offer snapshot columns.
 
 One job: every rule is a native expression over the parsed VARIANT offer,
-evaluated in a few narrow projections (extract each alias once, classify
-it, pick the first truthy alias, convert), with no Python in the data path.
+evaluated in narrow projections: extract each alias once, classify it,
+take its typed views (string, number, boolean), convert every alias, and
+finally pick the first truthy alias's converted value.  Converting before
+choosing gives the same result as choosing first (the conversion only looks
+at the chosen value) and keeps every expression small enough for
+whole-stage code generation.
 
 "First truthy" follows Python's ``or``: missing, null, false, 0, '', [] and
-{} are skipped and the string "0" is kept.  The choice is made before the
-conversion, so an unparsable winner does not fall through to a later alias.
+{} are skipped and the string "0" is kept.  The choice is made on the raw
+value, so an unparsable winner does not fall through to a later alias.
 """
 
 from __future__ import annotations
@@ -17,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.variant import (
-    as_double, as_flag, as_int, as_text, is_false, is_true, lit, member,
-    small_kind, string_value, trimmed, truthy,
+    Scalars, double_of, flag_of, int_of, lit, member, scalar_views, small_kind, text_of,
+    trimmed, truthy_of,
 )
 from offerlens.schema import SNAPSHOT_COLUMNS
 
@@ -34,8 +38,6 @@ RELIABILITY_KEYS = ["reliability2", "reliability"]
 LOCATION_KEYS = ["geolocation", "country", "region"]
 PLACE_KEYS = ["city", "country_code"]
 TYPE_FLAG_KEYS = ["interruptible", "preemptible"]
-FLAG_KEYS = ["type", "rentable", "rented", "verified", "is_verified", "deverified",
-             "verification", "is_vm_deverified"]
 
 # Requested states that decide rented and availability_state.
 KNOWN_STATES = ["available", "rented", "unavailable"]
@@ -64,89 +66,52 @@ NEEDS: dict[str, list[str]] = {
     "availability_state": ["rentable", "rented"],
 }
 
-# Columns whose value is the first truthy alias: (aliases, use the last
-# alias's value when none is truthy).
-CHOSEN = {
-    "offer_id": (OFFER_ID_KEYS, False), "machine_id": (MACHINE_ID_KEYS, False),
-    "gpu_name": (GPU_NAME_KEYS, False), "num_gpus": (NUM_GPUS_KEYS, False),
-    "gpu_frac": (GPU_FRAC_KEYS, False), "dph_total_usd": (PRICE_KEYS, True),
-    "reliability2": (RELIABILITY_KEYS, True), "geolocation": (LOCATION_KEYS, False),
-}
-
-
-def _v(key: str) -> str:
-    return f"`_v_{key}`"
-
 
-def _k(key: str) -> str:
-    return f"`_k_{key}`"
+def _x(key: str) -> Scalars:
+    return Scalars(key)
 
 
-def first_truthy(keys: Sequence[str], fallback_last: bool) -> tuple[str, str]:
-    """(value, kind) expressions of the first truthy alias; with
-    ``fallback_last`` the last alias when none is truthy, else missing."""
-    value = "CASE " + " ".join(f"WHEN {truthy(_v(k), _k(k))} THEN {_v(k)}" for k in keys)
-    kind = "CASE " + " ".join(f"WHEN {truthy(_v(k), _k(k))} THEN {_k(k)}" for k in keys)
-    if fallback_last:
-        value += f" ELSE {_v(keys[-1])} END"
-        kind += f" ELSE {_k(keys[-1])} END"
-    else:
-        value += " END"
-        kind += " ELSE 'missing' END"
-    return value, kind
+def _first(keys: Sequence[str], convert, none: str, fallback_last: bool = False) -> str:
+    """The converted value of the first truthy alias; when none is truthy,
+    the last alias's converted value (``fallback_last``) or ``none``."""
+    branches = " ".join(f"WHEN {truthy_of(_x(k))} THEN {convert(_x(k))}" for k in keys)
+    other = convert(_x(keys[-1])) if fallback_last else none
+    return f"CASE {branches} ELSE {other} END"
 
 
-def _c(name: str) -> tuple[str, str]:
-    return f"`_c_{name}`", f"`_ck_{name}`"
-
-
-def _id_expr(name: str) -> str:
-    v, k = _c(name)
-    return f"coalesce({as_int(v, k)}, 0L)"
+def _id_expr(keys: Sequence[str]) -> str:
+    return f"coalesce({_first(keys, int_of, 'NULL')}, 0L)"
 
 
 def _gpu_name_expr() -> str:
-    v, k = _c("gpu_name")
-    last = GPU_NAME_KEYS[-1]
-    return (f"coalesce({as_text(v, k)}, "
-            f"CASE WHEN {_k(last)} = 'string' THEN {string_value(_v(last))} END)")
+    last = _x(GPU_NAME_KEYS[-1])
+    return _first(GPU_NAME_KEYS, text_of, f"CASE WHEN {last.k} = 'string' THEN {last.s} END")
 
 
 def _num_gpus_expr() -> str:
-    v, k = _c("num_gpus")
-    return (f"CASE WHEN {k} = 'missing' THEN 1 "
-            f"ELSE coalesce(try_cast(coalesce({as_int(v, k)}, 0L) AS INT), 0) END")
-
-
-def _gpu_frac_expr() -> str:
-    v, k = _c("gpu_frac")
-    return f"CASE WHEN {k} = 'missing' THEN 1.0D ELSE {as_double(v, k)} END"
-
-
-def _double_expr(name: str) -> str:
-    v, k = _c(name)
-    return as_double(v, k)
+    def count(x: Scalars) -> str:
+        return f"coalesce(try_cast(coalesce({int_of(x)}, 0L) AS INT), 0)"
+    return _first(NUM_GPUS_KEYS, count, "1")
 
 
 def _vram_expr() -> str:
-    v = "coalesce(" + ", ".join(as_double(_v(k), _k(k)) for k in VRAM_KEYS) + ")"
+    v = "coalesce(" + ", ".join(double_of(_x(k)) for k in VRAM_KEYS) + ")"
     return (f"CASE WHEN {v} > {float(BYTES_ABOVE)}D THEN {v} / {float(1024 ** 3)}D "
             f"WHEN {v} > {float(MEGABYTES_ABOVE)}D THEN {v} / 1024.0D ELSE {v} END")
 
 
 def _type_expr() -> str:
-    t = string_value(_v("type"))
-    any_true = " OR ".join(is_true(_v(k), _k(k)) for k in TYPE_FLAG_KEYS)
-    any_false = " OR ".join(is_false(_v(k), _k(k)) for k in TYPE_FLAG_KEYS)
-    return (f"CASE WHEN {_k('type')} = 'string' AND {t} != '' THEN {t} "
+    t = _x("type")
+    flags = [_x(k) for k in TYPE_FLAG_KEYS]
+    any_true = " OR ".join(f"coalesce({f.b}, false)" for f in flags)
+    any_false = " OR ".join(f"coalesce(NOT {f.b}, false)" for f in flags)
+    return (f"CASE WHEN {t.s} != '' THEN {t.s} "
             f"WHEN {any_true} THEN 'interruptible' WHEN {any_false} THEN 'on-demand' END")
 
 
 def _geolocation_expr() -> str:
-    v, k = _c("geolocation")
-    parts = ", ".join(f"CASE WHEN {truthy(_v(p), _k(p))} THEN {as_text(_v(p), _k(p))} END"
-                      for p in PLACE_KEYS)
-    return f"coalesce({as_text(v, k)}, nullif(concat_ws(', ', {parts}), ''))"
+    parts = ", ".join(f"CASE WHEN {truthy_of(_x(p))} THEN {text_of(_x(p))} END" for p in PLACE_KEYS)
+    return _first(LOCATION_KEYS, text_of, f"nullif(concat_ws(', ', {parts}), '')")
 
 
 def clean_state_expr(source_state: str) -> str:
@@ -156,19 +121,17 @@ def clean_state_expr(source_state: str) -> str:
 
 def _rented_expr(state: str) -> str:
     return (f"CASE WHEN {state} = 'rented' THEN 1 "
-            f"WHEN {state} IN ('available', 'unavailable') THEN 0 "
-            f"ELSE {as_flag(_v('rented'), _k('rented'))} END")
+            f"WHEN {state} IN ('available', 'unavailable') THEN 0 ELSE {flag_of(_x('rented'))} END")
 
 
 def _verification_word() -> str:
-    return (f"CASE WHEN {_k('verification')} = 'string' "
-            f"THEN lower({trimmed(string_value(_v('verification')))}) END")
+    return f"lower({trimmed(_x('verification').s)})"
 
 
 def _verified_expr() -> str:
-    base = (f"CASE WHEN {_k('verified')} IN ('missing', 'null') "
-            f"THEN {as_flag(_v('is_verified'), _k('is_verified'))} "
-            f"ELSE {as_flag(_v('verified'), _k('verified'))} END")
+    ver, is_ver = _x("verified"), _x("is_verified")
+    base = (f"CASE WHEN {ver.k} IN ('missing', 'null') THEN {flag_of(is_ver)} "
+            f"ELSE {flag_of(ver)} END")
     word = _verification_word()
     return (f"coalesce(CASE WHEN {word} = 'verified' THEN 1 WHEN {word} = 'deverified' THEN 0 "
             f"ELSE {base} END, 0)")
@@ -176,9 +139,10 @@ def _verified_expr() -> str:
 
 def _deverified_expr() -> str:
     word = _verification_word()
-    return (f"coalesce(CASE WHEN {is_true(_v('is_vm_deverified'), _k('is_vm_deverified'))} THEN 1 "
+    vm = _x("is_vm_deverified")
+    return (f"coalesce(CASE WHEN coalesce({vm.b}, false) THEN 1 "
             f"WHEN {word} = 'verified' THEN 0 WHEN {word} = 'deverified' THEN 1 "
-            f"ELSE {as_flag(_v('deverified'), _k('deverified'))} END, 0)")
+            f"ELSE {flag_of(_x('deverified'))} END, 0)")
 
 
 def _state_expr(state: str) -> str:
@@ -188,6 +152,24 @@ def _state_expr(state: str) -> str:
             f"WHEN rentable = 0 AND rented = 0 THEN 'unavailable' ELSE 'unknown' END")
 
 
+BUILDERS = {
+    "offer_id": lambda: _id_expr(OFFER_ID_KEYS),
+    "machine_id": lambda: _id_expr(MACHINE_ID_KEYS),
+    "gpu_name": _gpu_name_expr,
+    "num_gpus": _num_gpus_expr,
+    "gpu_frac": lambda: _first(GPU_FRAC_KEYS, double_of, "1.0D"),
+    "gpu_total_ram_gb": _vram_expr,
+    "dph_total_usd": lambda: _first(PRICE_KEYS, double_of, "NULL", fallback_last=True),
+    "reliability2": lambda: _first(RELIABILITY_KEYS, double_of, "NULL", fallback_last=True),
+    "geolocation": _geolocation_expr,
+    "type": _type_expr,
+    "rentable": lambda: flag_of(_x("rentable")),
+    "rented": lambda: _rented_expr("_state"),
+    "verified": _verified_expr,
+    "deverified": _deverified_expr,
+}
+
+
 def normalize_offers(raw: DataFrame, offer_col: str = "offer",
                      source_state_col: str | None = "source_state",
                      ts: Column | None = None, keep: Sequence[str] = (),
@@ -199,45 +181,25 @@ def normalize_offers(raw: DataFrame, offer_col: str = "offer",
     normalized columns to compute (only their aliases are extracted).
     """
     wanted = [c for c in SNAPSHOT_COLUMNS if c in columns]
-    keys = sorted({k for c in wanted if c != "ts" for k in NEEDS[c]}
-                  | ({"rentable", "rented"} if "availability_state" in wanted else set()))
-    state = (clean_state_expr(f"`{source_state_col}`") if source_state_col else "CAST(NULL AS STRING)")
+    keys = sorted({k for c in wanted if c != "ts" for k in NEEDS[c]})
+    state = (clean_state_expr(f"`{source_state_col}`") if source_state_col
+             else "CAST(NULL AS STRING)")
     ts_col = ts if ts is not None else F.lit(None).cast("timestamp")
     base = raw.select(*keep, ts_col.alias("_ts"), F.expr(state).alias("_state"),
                       F.col(offer_col).alias("_offer"))
-    fields = base.selectExpr("*", *[f"{member('_offer', k)} AS `_v_{k}`" for k in keys]).drop("_offer")
-    kinds = fields.selectExpr("*", *[f"{small_kind(_v(k))} AS `_k_{k}`" for k in keys])
-    chosen_exprs = []
-    for name, (aliases, fallback) in CHOSEN.items():
-        if name in wanted:
-            v, k = first_truthy(aliases, fallback)
-            chosen_exprs += [f"{v} AS `_c_{name}`", f"{k} AS `_ck_{name}`"]
-    chosen = kinds.selectExpr("*", *chosen_exprs)
-    builders = {
-        "offer_id": lambda: _id_expr("offer_id"),
-        "machine_id": lambda: _id_expr("machine_id"),
-        "gpu_name": _gpu_name_expr,
-        "num_gpus": _num_gpus_expr,
-        "gpu_frac": _gpu_frac_expr,
-        "gpu_total_ram_gb": _vram_expr,
-        "dph_total_usd": lambda: _double_expr("dph_total_usd"),
-        "reliability2": lambda: _double_expr("reliability2"),
-        "geolocation": _geolocation_expr,
-        "type": _type_expr,
-        "rentable": lambda: as_flag(_v("rentable"), _k("rentable")),
-        "rented": lambda: _rented_expr("_state"),
-        "verified": _verified_expr,
-        "deverified": _deverified_expr,
-    }
-    exprs = [f"`{c}`" for c in keep] + ["_ts AS ts", "_state"]
-    exprs += [f"{builders[c]()} AS `{c}`" for c in wanted if c in builders]
+    carried = [f"`{c}`" for c in keep] + ["_ts", "_state"]
+    fields = base.selectExpr(*carried, *[f"{member('_offer', k)} AS `_v_{k}`" for k in keys])
+    kinds = fields.selectExpr("*", *[f"{small_kind(f'`_v_{k}`')} AS `_k_{k}`" for k in keys])
+    views = kinds.selectExpr("*", *[e for k in keys for e in scalar_views(k)])
+    exprs = [*carried, "_ts AS ts"]
+    exprs += [f"{BUILDERS[c]()} AS `{c}`" for c in wanted if c in BUILDERS]
     if "availability_state" in wanted:
         # The state is derived from both flags, computed here if not wanted.
         if "rentable" not in wanted:
-            exprs.append(f"{as_flag(_v('rentable'), _k('rentable'))} AS rentable")
+            exprs.append(f"{flag_of(_x('rentable'))} AS rentable")
         if "rented" not in wanted:
             exprs.append(f"{_rented_expr('_state')} AS rented")
-    step = chosen.selectExpr(*exprs)
+    step = views.selectExpr(*exprs)
     if "availability_state" in wanted:
         step = step.selectExpr("*", f"{_state_expr('_state')} AS availability_state")
     return step.select(*keep, *wanted)
