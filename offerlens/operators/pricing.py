@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions import count_when, percent, price_per_gpu, type_or_any
-from offerlens.operators.quantiles import QuantileFrame
+from offerlens.operators.quantiles import QuantileFrame, hybrid_quantiles, join_on_keys
 from offerlens.operators.snapshots import available_priced, latest_snapshot
 
 ROLLUP_KEYS = ["date", "gpu_name", "geolocation", "type"]
@@ -56,25 +56,25 @@ def rollup_from_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def approx_daily_rollup(offers: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """:func:`daily_rollup` with sketch-based quantiles (``percentile_approx``,
-    mergeable map-side, fixed memory per group)."""
+    """:func:`daily_rollup` with sketch-based price quantiles for large
+    groups (see :func:`hybrid_quantiles`); counts and utilization are exact."""
     rows = rollup_input(offers)
-    rented, price = F.col("rented"), F.col("dph_total_usd")
-    rented_price = F.when(rented == 1, price)
-    avail_price = F.when(rented == 0, price)
-    avail_q = F.percentile_approx(avail_price, [0.5, 0.1, 0.9], accuracy)
-    return (rows.groupBy(*ROLLUP_KEYS)
-            .agg(count_when(rented == 1).alias("rented_offers"),
-                 count_when(rented == 0).alias("available_offers"),
-                 F.count(F.lit(1)).alias("_rows"),
-                 F.percentile_approx(rented_price, 0.5, accuracy).alias("median_price_rented"),
-                 avail_q.alias("_aq"))
-            .select(*ROLLUP_KEYS, "rented_offers", "available_offers",
-                    percent(F.col("rented_offers"), F.col("_rows"), 2).alias("utilization_pct"),
-                    "median_price_rented",
-                    F.col("_aq")[0].alias("median_price_avail"),
-                    F.col("_aq")[1].alias("p10_price_avail"),
-                    F.col("_aq")[2].alias("p90_price_avail")))
+    rented = F.col("rented")
+    counts = (rows.groupBy(*ROLLUP_KEYS)
+              .agg(count_when(rented == 1).alias("rented_offers"),
+                   count_when(rented == 0).alias("available_offers"),
+                   F.count(F.lit(1)).alias("_rows"))
+              .withColumn("utilization_pct",
+                          percent(F.col("rented_offers"), F.col("_rows"), 2)).drop("_rows"))
+    priced = rows.where(rented.isin(0, 1))
+    q = hybrid_quantiles(priced, [*ROLLUP_KEYS, "rented"], F.col("dph_total_usd"),
+                         {"p10": 0.1, "p50": 0.5, "p90": 0.9}, accuracy)
+    side = (q.groupBy(*ROLLUP_KEYS)
+            .agg(F.max(F.when(rented == 1, F.col("p50"))).alias("median_price_rented"),
+                 F.max(F.when(rented == 0, F.col("p50"))).alias("median_price_avail"),
+                 F.max(F.when(rented == 0, F.col("p10"))).alias("p10_price_avail"),
+                 F.max(F.when(rented == 0, F.col("p90"))).alias("p90_price_avail")))
+    return join_on_keys(counts, side, ROLLUP_KEYS, "left").select(*ROLLUP_COLUMNS)
 
 
 def _side_prices(offers: DataFrame) -> DataFrame:
@@ -98,13 +98,14 @@ def price_distribution(offers: DataFrame) -> DataFrame:
 
 
 def approx_price_quantiles(offers: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Exact count and sketch-based p10/median/p90 of per-GPU prices per
-    model and side."""
-    q = F.percentile_approx(F.col("price_per_gpu"), [0.1, 0.5, 0.9], accuracy)
-    return (_side_prices(offers).groupBy("gpu_name", "side")
-            .agg(F.count(F.lit(1)).alias("prices"), q.alias("_q"))
-            .select("gpu_name", "side", "prices", F.col("_q")[0].alias("p10"),
-                    F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p90")))
+    """Exact count and p10/median/p90 of per-GPU prices per model and side,
+    sketch-based for large groups (see :func:`hybrid_quantiles`)."""
+    prices = _side_prices(offers)
+    counts = prices.groupBy("gpu_name", "side").agg(F.count(F.lit(1)).alias("prices"))
+    q = hybrid_quantiles(prices, ["gpu_name", "side"], F.col("price_per_gpu"),
+                         {"p10": 0.1, "median": 0.5, "p90": 0.9}, accuracy)
+    return join_on_keys(counts, q, ["gpu_name", "side"], "left").select(
+        "gpu_name", "side", "prices", "p10", "median", "p90")
 
 
 def ordered_prefix(rows: DataFrame, partition: list[str], order_col: str, tiebreak: str,

@@ -88,3 +88,40 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
     qf = QuantileFrame(df, keys, v)
     return qf.frame.groupBy(*keys).agg(
         qf.count().alias("n"), *[qf.quantile(q).alias(name) for name, q in probs.items()])
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL model name is a
+    group of its own).  The result keeps ``left``'s key columns."""
+    l, r = left.alias("_l"), right.alias("_r")
+    cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
+    rest = [c for c in right.columns if c not in keys]
+    return l.join(r, cond, how).select(*[F.col(f"_l.{c}") for c in left.columns],
+                                       *[F.col(f"_r.{c}") for c in rest])
+
+
+def hybrid_quantiles(df: DataFrame, keys: Sequence[str], value: Column, probs: dict[str, float],
+                     accuracy: int = 10_000, exact_below: int = 1_000) -> DataFrame:
+    """``keys`` + one column per entry of ``probs``: quantiles of the
+    non-NULL ``value`` per group, each within 1% of the group's count of the
+    exact rank.
+
+    Groups with at most ``exact_below`` values get exact continuous
+    quantiles (a sketch returns stored elements, which for a handful of
+    values can sit far from an interpolated quantile).  Larger groups use
+    ``percentile_approx``: a mergeable sketch with rank error at most
+    n / ``accuracy``, fixed memory per group.  The per-group counts are a
+    small table joined back (AQE broadcasts it once measured).
+    """
+    rows = df.select(*keys, value.alias("_qv")).where(F.col("_qv").isNotNull())
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_qn"))
+    tagged = join_on_keys(rows, counts, keys)
+    small = tagged.where(F.col("_qn") <= F.lit(int(exact_below)))
+    exact = QuantileFrame(small, keys, F.col("_qv"))
+    exact_part = exact.frame.groupBy(*keys).agg(
+        *[exact.quantile(q).alias(name) for name, q in probs.items()])
+    sketch = F.percentile_approx(F.col("_qv"), list(probs.values()), int(accuracy))
+    large = (tagged.where(F.col("_qn") > F.lit(int(exact_below)))
+             .groupBy(*keys).agg(sketch.alias("_qs"))
+             .select(*keys, *[F.col("_qs")[i].alias(name) for i, name in enumerate(probs)]))
+    return exact_part.unionByName(large)
