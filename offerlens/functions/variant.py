@@ -13,9 +13,6 @@ Kinds: 'missing' (SQL NULL: the key is absent), 'null', 'boolean',
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Words read as a true / false flag (after trimming and lower-casing).
 TRUE_WORDS = ["1", "true", "yes", "y", "on"]
 FALSE_WORDS = ["0", "false", "no", "n", "off"]
@@ -97,69 +94,11 @@ def truthy(v: str, k: str) -> str:
             f"WHEN 'object' THEN size({as_object(v)}) > 0 ELSE false END, false)")
 
 
-def is_true(v: str, k: str) -> str:
-    """The value is the JSON literal ``true``."""
-    return f"coalesce({k} = 'boolean' AND {boolean_value(v)}, false)"
-
-
-def is_false(v: str, k: str) -> str:
-    """The value is the JSON literal ``false``."""
-    return f"coalesce({k} = 'boolean' AND NOT {boolean_value(v)}, false)"
-
-
 def trimmed(text: str) -> str:
     """White space (as Python's strip sees ASCII) removed at both ends."""
     return f"regexp_replace({text}, '^\\\\s+|\\\\s+$', '')"
 
 
-def as_int(v: str, k: str) -> str:
-    """Lenient integer: an integer is itself, a fraction is truncated toward
-    zero, true/false give 1/0, an integer string (sign, digits, inner
-    underscores, outer white space) gives its number; else NULL."""
-    s = string_value(v)
-    return (f"CASE {k} WHEN 'boolean' THEN CAST({boolean_value(v)} AS BIGINT) "
-            f"WHEN 'number' THEN try_variant_get({v}, '$', 'bigint') "
-            f"WHEN 'string' THEN CASE WHEN {s} RLIKE {lit(INT_TEXT)} "
-            f"THEN try_cast(regexp_replace({s}, '[\\\\s_]', '') AS BIGINT) END END")
-
-
-def as_double(v: str, k: str) -> str:
-    """Lenient double: a number is itself, true/false give 1.0/0.0, a numeric
-    string (outer white space, inner underscores, inf and nan spellings)
-    gives its value; else NULL."""
-    s = string_value(v)
-    word = f"lower({trimmed(s)})"
-    text_value = (f"CASE WHEN {_in(word, POS_INF)} THEN double('infinity') "
-                  f"WHEN {_in(word, NEG_INF)} THEN double('-infinity') "
-                  f"WHEN {_in(word, NAN)} THEN double('NaN') "
-                  f"WHEN {s} RLIKE {lit(FLOAT_TEXT)} "
-                  f"THEN try_cast(regexp_replace({s}, '[\\\\s_]', '') AS DOUBLE) END")
-    return (f"CASE {k} WHEN 'boolean' THEN IF({boolean_value(v)}, 1.0D, 0.0D) "
-            f"WHEN 'number' THEN {double_value(v)} WHEN 'string' THEN {text_value} END")
-
-
-def as_flag(v: str, k: str) -> str:
-    """Flag rule: true/false give 1/0; a number gives 0 if its integer part
-    is 0, else 1; a trimmed, lower-cased true or false word gives 1 or 0;
-    anything else NULL."""
-    word = f"lower({trimmed(string_value(v))})"
-    return (f"CASE {k} WHEN 'boolean' THEN CAST({boolean_value(v)} AS INT) "
-            f"WHEN 'number' THEN IF(abs({double_value(v)}) < 1, 0, 1) "
-            f"WHEN 'string' THEN CASE WHEN {_in(word, TRUE_WORDS)} THEN 1 "
-            f"WHEN {_in(word, FALSE_WORDS)} THEN 0 END END")
-
-
-def as_text(v: str, k: str) -> str:
-    """A string kept exactly; any other present value as its JSON text."""
-    return (f"CASE {k} WHEN 'string' THEN {string_value(v)} WHEN 'missing' THEN NULL "
-            f"WHEN 'null' THEN NULL ELSE to_json({v}) END")
-
-
-def col(expr: str) -> Column:
-    """A Column from expression text."""
-    return F.expr(expr)
-
-
 class Scalars:
     """Column names of one member's typed views, produced by
     :func:`scalar_views`: kind, string, double, bigint, boolean and the raw
@@ -189,14 +128,18 @@ def truthy_of(x: Scalars) -> str:
 
 
 def int_of(x: Scalars) -> str:
-    """Lenient integer from typed views (see :func:`as_int`)."""
+    """Lenient integer from typed views (integers are themselves, fractions truncate toward zero,
+    true/false give 1/0, an integer string with sign, digits, inner
+    underscores and outer white space gives its number; else NULL)."""
     return (f"CASE {x.k} WHEN 'boolean' THEN CAST({x.b} AS BIGINT) WHEN 'number' THEN {x.i} "
             f"WHEN 'string' THEN CASE WHEN {x.s} RLIKE {lit(INT_TEXT)} "
             f"THEN try_cast(regexp_replace({x.s}, '[\\\\s_]', '') AS BIGINT) END END")
 
 
 def double_of(x: Scalars) -> str:
-    """Lenient double from typed views (see :func:`as_double`)."""
+    """Lenient double from typed views (numbers are themselves, true/false give
+    1.0/0.0, a numeric string including inf and nan spellings gives its
+    value; else NULL)."""
     word = f"lower({trimmed(x.s)})"
     text_value = (f"CASE WHEN {_in(word, POS_INF)} THEN double('infinity') "
                   f"WHEN {_in(word, NEG_INF)} THEN double('-infinity') "
@@ -208,7 +151,8 @@ def double_of(x: Scalars) -> str:
 
 
 def flag_of(x: Scalars) -> str:
-    """Flag rule from typed views (see :func:`as_flag`)."""
+    """Flag rule from typed views (true/false give 1/0, a number 0 if its
+    integer part is 0 else 1, a true or false word 1 or 0; else NULL)."""
     word = f"lower({trimmed(x.s)})"
     return (f"CASE {x.k} WHEN 'boolean' THEN CAST({x.b} AS INT) "
             f"WHEN 'number' THEN IF(abs({x.d}) < 1, 0, 1) "
