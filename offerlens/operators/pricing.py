@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions import count_when, percent, price_per_gpu, type_or_any
+from offerlens.functions import count_when, gpu_bucket, percent, price_per_gpu, type_or_any
 from offerlens.operators.quantiles import QuantileFrame, hybrid_quantiles, join_on_keys
 from offerlens.operators.snapshots import available_priced, latest_snapshot
 
@@ -161,3 +161,23 @@ def cheapest_available(offers: DataFrame, n: int = 5) -> DataFrame:
             .where(F.col("rank") <= F.lit(int(n)))
             .select("gpu_name", "rank", "row_id", "offer_id", "machine_id", "num_gpus",
                     "price_per_gpu", "geolocation"))
+
+
+def price_index_daily(offers: DataFrame) -> DataFrame:
+    """A daily price index: per UTC date, model and machine-size bucket, the
+    number of priced samples and the exact median per-GPU price over all
+    flagged rows, over available rows (``rented = 0``) and over rented rows
+    (``rented = 1``).  Rows need a price and a positive GPU count."""
+    rented = F.col("rented")
+    rows = (offers.where(F.col("dph_total_usd").isNotNull() & (F.col("num_gpus") > 0)
+                         & rented.isin(0, 1))
+            .select(F.to_date("ts").alias("date"), "gpu_name", gpu_bucket().alias("gpus"),
+                    "rented", price_per_gpu().alias("price_per_gpu")))
+    keys = ["date", "gpu_name", "gpus"]
+    qf = QuantileFrame(rows, keys, F.col("price_per_gpu"), slice_col=rented)
+    return qf.frame.groupBy(*keys).agg(
+        qf.count().alias("samples"),
+        qf.count(0).alias("available_samples"),
+        qf.count(1).alias("rented_samples"),
+        qf.quantile(0.5, 0).alias("median_available_price_per_gpu"),
+        qf.quantile(0.5, 1).alias("median_rented_price_per_gpu"))

@@ -84,6 +84,17 @@ def price_band_utilization(offers: DataFrame, edges: Sequence[float] = PRICE_EDG
     return flag_utilization(banded, ["gpu_name", "band"])
 
 
+RELIABILITY_EDGES = (0, 0.8, 0.9, 0.95, 0.99)
+
+
+def reliability_band_utilization(offers: DataFrame,
+                                 edges: Sequence[float] = RELIABILITY_EDGES) -> DataFrame:
+    """Flag utilization per model and band of the host reliability score
+    (``reliability2``): do renters favour reliable hosts?"""
+    banded = offers.withColumn("band", band_label(F.col("reliability2"), list(edges)))
+    return flag_utilization(banded, ["gpu_name", "band"])
+
+
 def tier_utilization(offers: DataFrame) -> DataFrame:
     """State occupancy per host tier and model; rows without a tier are
     left out."""

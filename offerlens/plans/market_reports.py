@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import clearing, pricing, utilization
 from offerlens.operators.intervals import default_window
-from offerlens.plans.sql_helpers import TIER_SQL, pct_sql
+from offerlens.plans.sql_helpers import GPUS_SQL, TIER_SQL, pct_sql
 from offerlens.session import new_run_dir
 from offerlens.schema import ROLLUP
 from offerlens.sources import offers_in, overwrite_partitions, read_parquet
@@ -63,6 +63,22 @@ PRICE_BAND_UTILIZATION_SQL = _flag_sql("gpu_name, band", """(SELECT *, CASE
   WHEN p < 2 THEN '[1,2)' ELSE '[2,inf)' END AS band
   FROM (SELECT *, CASE WHEN num_gpus > 0 THEN dph_total_usd / num_gpus END AS p FROM offer_snapshots))""")
 
+RELIABILITY_BAND_UTILIZATION_SQL = _flag_sql("gpu_name, band", """(SELECT *, CASE
+  WHEN reliability2 IS NULL OR reliability2 < 0 THEN 'unknown'
+  WHEN reliability2 < 0.8 THEN '[0,0.8)' WHEN reliability2 < 0.9 THEN '[0.8,0.9)'
+  WHEN reliability2 < 0.95 THEN '[0.9,0.95)' WHEN reliability2 < 0.99 THEN '[0.95,0.99)'
+  ELSE '[0.99,inf)' END AS band FROM offer_snapshots)""")
+
+PRICE_INDEX_DAILY_SQL = f"""
+SELECT CAST(ts AS DATE) AS date, gpu_name, {GPUS_SQL} AS gpus, count(*) AS samples,
+  count(*) FILTER (WHERE rented = 0) AS available_samples,
+  count(*) FILTER (WHERE rented = 1) AS rented_samples,
+  quantile_cont(dph_total_usd / num_gpus, 0.5) FILTER (WHERE rented = 0) AS median_available_price_per_gpu,
+  quantile_cont(dph_total_usd / num_gpus, 0.5) FILTER (WHERE rented = 1) AS median_rented_price_per_gpu
+FROM offer_snapshots WHERE dph_total_usd IS NOT NULL AND num_gpus > 0 AND rented IN (0, 1)
+GROUP BY ALL
+"""
+
 TIER_UTILIZATION_SQL = f"""
 SELECT tier, gpu_name, rented_count, available_count, {_occ_sql()} AS occupancy
 FROM (SELECT {TIER_SQL} AS tier, gpu_name, {_STATE_COUNTS} FROM offer_snapshots GROUP BY ALL)
@@ -213,6 +229,16 @@ def run_price_band_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return utilization.price_band_utilization(_offers(spark, folder), (0, 0.25, 0.5, 1, 2))
 
 
+def run_reliability_band_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Utilization per model and host reliability band (0, .8, .9, .95, .99)."""
+    return utilization.reliability_band_utilization(_offers(spark, folder))
+
+
+def run_price_index_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily median per-GPU prices per model and machine size."""
+    return pricing.price_index_daily(_offers(spark, folder))
+
+
 def run_tier_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """State occupancy per host tier and model."""
     return utilization.tier_utilization(_offers(spark, folder))
