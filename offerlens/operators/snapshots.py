@@ -17,9 +17,17 @@ def newest_ts(offers: DataFrame) -> Column:
     return offers.select(F.max("ts")).scalar()
 
 
+PARTITION_DATE = "ts_date"
+
+
 def latest_snapshot(offers: DataFrame) -> DataFrame:
-    """All rows whose ``ts`` equals the newest ``ts`` of the whole table."""
-    return offers.where(F.col("ts") == newest_ts(offers))
+    """All rows whose ``ts`` equals the newest ``ts`` of the whole table.
+    On a date-partitioned table the date predicate prunes partitions."""
+    newest = newest_ts(offers)
+    rows = offers.where(F.col("ts") == newest)
+    if PARTITION_DATE in offers.columns:
+        rows = rows.where(F.col(PARTITION_DATE) == F.to_date(newest))
+    return rows
 
 
 def time_bounds(offers: DataFrame) -> DataFrame:
@@ -29,12 +37,19 @@ def time_bounds(offers: DataFrame) -> DataFrame:
 
 def time_window(offers: DataFrame, since: Column | str | None = None,
                 until: Column | str | None = None) -> DataFrame:
-    """Rows with ``since <= ts <= until``; a missing bound is open."""
+    """Rows with ``since <= ts <= until``; a missing bound is open.  On a
+    table partitioned by ``ts_date`` the matching date bounds are added so
+    whole partitions are skipped."""
     cond = F.lit(True)
+    dated = PARTITION_DATE in offers.columns
     if since is not None:
         cond = cond & (F.col("ts") >= _ts(since))
+        if dated:
+            cond = cond & (F.col(PARTITION_DATE) >= F.to_date(_ts(since)))
     if until is not None:
         cond = cond & (F.col("ts") <= _ts(until))
+        if dated:
+            cond = cond & (F.col(PARTITION_DATE) <= F.to_date(_ts(until)))
     return offers.where(cond)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offerlens.operators import envelope
 from offerlens.plans.ingest_jobs import REJECTED_POLLS, SEGMENT_SORT, landed_offers
 from offerlens.schema import INGESTED_OFFERS, POLL_RESPONSES
+from offerlens.sources.sinks import cluster
 from offerlens.sources.tables import TableNotFoundError, read_parquet
 from offerlens.streaming.offer_streams import start
 
@@ -62,8 +63,7 @@ def ingest_handler(table: str, quarantine: str, manifest: str):
             rejected = envelope.rejected_polls(lines).persist()
             _overwrite_batch(rejected, quarantine, batch_id, [])
             rows = landed_offers(lines, rejected).withColumn("ts_date", F.to_date("ts"))
-            _overwrite_batch(rows.repartition("ts_date").sortWithinPartitions("ts_date", *SEGMENT_SORT),
-                             table, batch_id, ["ts_date"])
+            _overwrite_batch(cluster(rows, ["ts_date"], SEGMENT_SORT), table, batch_id, ["ts_date"])
             polls = lines.select("file_name").distinct().join(
                 rejected.select("file_name", F.lit("rejected").alias("status")), "file_name", "left")
             _overwrite_batch(polls.select("file_name", F.coalesce("status", F.lit("accepted")).alias("status")),
