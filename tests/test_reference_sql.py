@@ -33,3 +33,18 @@ def test_matches_reference_sql(spark, sf001, con, mod, name):
 def test_reports_keep_contract_columns(spark, sf001):
     cols = snapshot_reports.run_latest_report(spark, sf001).columns
     assert cols[:3] == ["util_rank", "gpu_name", "gpus"] and len(cols) == 19
+
+
+@pytest.fixture(scope="module")
+def odd_con(data_root):
+    import os
+    return duck(os.path.join(data_root, "odd"))
+
+
+@pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, data_root, odd_con, mod, name):
+    import os
+    folder = os.path.join(data_root, "odd")
+    actual = getattr(mod, "run_" + name)(spark, folder).toPandas()
+    expected = odd_con.execute(getattr(mod, name.upper() + "_SQL")).df()
+    assert_same_rows(actual, expected)
