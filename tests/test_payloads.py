@@ -140,9 +140,12 @@ def _plain_ingest(folder):
     return pd.DataFrame(out), bad
 
 
-def test_ingest_matches_plain_rules(spark, sf001):
-    expected, bad = _plain_ingest(sf001)
-    actual = ingest_jobs.run_ingest_landed_polls(spark, sf001).toPandas()
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_ingest_matches_plain_rules(spark, data_root, sub):
+    import os
+    folder = os.path.join(data_root, sub)
+    expected, bad = _plain_ingest(folder)
+    actual = ingest_jobs.run_ingest_landed_polls(spark, folder).toPandas()
     assert len(actual) == len(expected)
     key = ["file_name", "line", "position"]
     merged = actual.merge(expected, on=key, suffixes=("", "_exp"))
@@ -151,5 +154,5 @@ def test_ingest_matches_plain_rules(spark, sf001):
         for a, b in zip(merged[col], merged[col + "_exp"]):
             b = None if (b is None or (isinstance(b, float) and math.isnan(b))) else b
             assert _same(a if not (isinstance(a, float) and math.isnan(a)) else None, b), col
-    rejected = ingest_jobs.run_rejected_polls(spark, sf001).toPandas()
+    rejected = ingest_jobs.run_rejected_polls(spark, folder).toPandas()
     assert set(rejected["file_name"]) == bad
