@@ -4,12 +4,13 @@ from offerlens.sources.sinks import (
     append_partitioned, export_tsv, overwrite_partitions, plain_text, read_tsv_as_text,
 )
 from offerlens.sources.tables import (
-    TableNotFoundError, offers_in, read_legacy_export, read_listing_dump, read_offers,
+    TableNotFoundError, offers_in, read_landed_jsonl, read_legacy_export, read_listing_dump,
+    read_offers,
     read_parquet, read_poll_responses, table_path,
 )
 
 __all__ = [
     "append_partitioned", "export_tsv", "overwrite_partitions", "plain_text", "read_tsv_as_text",
-    "TableNotFoundError", "offers_in", "read_legacy_export", "read_listing_dump",
+    "TableNotFoundError", "offers_in", "read_landed_jsonl", "read_legacy_export", "read_listing_dump",
     "read_offers", "read_parquet", "read_poll_responses", "table_path",
 ]

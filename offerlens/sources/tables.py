@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlens.schema import LEGACY_EXPORT, LISTING_DUMP, OFFERS, POLL_RESPONSES
@@ -50,6 +51,23 @@ def read_poll_responses(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, POLL_RESPONSES)
 
 
+# Request order of the three state lines within one landed poll.
+STATE_LINES = {"available": 1, "rented": 2, "unavailable": 3}
+
+
+def read_landed_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """Landed poll files in JSON-lines form (one line per state request with
+    ``ts``, ``source_state`` and ``body``) as poll responses: ``file_name``
+    is the file's path and ``line`` the request order of its state."""
+    apply_session_conf(spark)
+    schema = T.StructType([f for f in POLL_RESPONSES.fields if f.name not in ("file_name", "line")])
+    raw = spark.read.schema(schema).json(path)
+    state = F.lower(F.trim(F.col("source_state")))
+    line = F.coalesce(*[F.when(state == k, F.lit(v)) for k, v in STATE_LINES.items()], F.lit(0))
+    return raw.select(F.col("_metadata.file_path").alias("file_name"), line.alias("line"),
+                      "ts", "source_state", "body")
+
+
 def read_listing_dump(spark: SparkSession, path: str) -> DataFrame:
     """Unfiltered market listing dumps at ``path``."""
     return read_parquet(spark, path, LISTING_DUMP)

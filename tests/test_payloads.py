@@ -156,3 +156,18 @@ def test_ingest_matches_plain_rules(spark, data_root, sub):
             assert _same(a if not (isinstance(a, float) and math.isnan(a)) else None, b), col
     rejected = ingest_jobs.run_rejected_polls(spark, folder).toPandas()
     assert set(rejected["file_name"]) == bad
+
+
+def test_landed_jsonl_reader_and_state_union(spark, tmp_path):
+    from offerlens.operators.envelope import combine_states
+    from offerlens.sources import read_landed_jsonl
+    # Made-up landed poll: three request lines in JSON-lines form.
+    path = tmp_path / "poll-1.jsonl"
+    lines = [{"ts": "2026-03-01T00:00:00Z", "source_state": s, "body": json.dumps({"offers": [{"id": i}]})}
+             for i, s in enumerate(["available", " Rented", "unavailable"], start=1)]
+    path.write_text("\n".join(json.dumps(x) for x in lines) + "\n")
+    got = sorted((r["line"], r["source_state"]) for r in read_landed_jsonl(spark, str(tmp_path)).collect())
+    assert got == [(1, "available"), (2, " Rented"), (3, "unavailable")]
+    a = spark.createDataFrame([(1,)], "id int")
+    combined = combine_states(a, a, spark.createDataFrame([], "id int"), "2026-03-01T00:00:00Z")
+    assert sorted((r["source_state"], r["id"]) for r in combined.collect()) == [("available", 1), ("rented", 1)]
