@@ -107,6 +107,8 @@ def offer_occupancy(offers: DataFrame, since=None, until=None, poll_sec: int = D
     """
     if limit is not None and limit < 0:
         raise ValueError("limit must not be negative")
+    if isinstance(since, str) and isinstance(until, str) and until <= since:
+        raise ValueError("until must be later than since")
     poll = max(int(poll_sec), MIN_POLL_SEC)
     since_c, until_c = _window_bounds(offers, poll, since, until)
     iv = state_intervals(offers, poll, since_c, until_c)

@@ -43,7 +43,13 @@ def duplicate_samples(offers: DataFrame) -> DataFrame:
     states and exact copies (rows minus distinct contents, ignoring
     row_id, NULL equal to NULL)."""
     content = [c for c in OFFER_COLUMNS if c != "row_id"]
-    distinct_rows = offers.groupBy(*content).agg(F.count(F.lit(1)).alias("_copies"))
+    # Only rows of repeated (offer, poll) keys need the wide all-column
+    # grouping; the keys come from a narrow partial aggregate and are few,
+    # so the semi-join does not move the other rows.
+    repeated = (offers.groupBy("offer_id", "ts").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("offer_id", "ts"))
+    candidates = offers.join(repeated, ["offer_id", "ts"], "left_semi")
+    distinct_rows = candidates.groupBy(*content).agg(F.count(F.lit(1)).alias("_copies"))
     return (distinct_rows.groupBy("offer_id", "ts")
             .agg(F.sum("_copies").cast("long").alias("rows"),
                  F.count_distinct("availability_state").alias("states"),
