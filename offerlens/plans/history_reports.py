@@ -8,7 +8,7 @@ plain SQL over views named after the tables (used by the test suite).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import intervals, latest, lifecycle, quality
@@ -296,25 +296,18 @@ def run_rental_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_occupancy_then_latest_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The combined mode: occupancy report rows, then latest report rows,
-    in one frame with ``section`` and ``line`` (order within the section)."""
+    """The combined mode: the occupancy report, then the latest report, in
+    one frame with a ``section`` column, each section in its own order.
+    The order is a distributed sort on the reports' keys (the occupancy
+    section has one row per offer, so it is never numbered in one task)."""
     offers = _offers(spark, folder)
-    occ = intervals.offer_occupancy(offers)
-    occ_order = [F.col("assumed_rented_pct").desc(), F.col("assumed_rented_hours").desc(),
-                 F.col("offer_id").asc()]
-    occ = occ.select(F.lit("occupancy").alias("section"),
-                     F.row_number().over(_global(occ_order)).alias("line"), *occ.columns)
-    rep = latest.latest_report(offers)
-    rep = rep.select(F.lit("latest").alias("section"),
-                     F.row_number().over(_global(latest.default_order())).alias("line"),
-                     *rep.columns)
+    occ = intervals.offer_occupancy(offers).select(F.lit("occupancy").alias("section"), "*")
+    rep = latest.latest_report(offers).select(F.lit("latest").alias("section"), "*")
     both = occ.unionByName(rep, allowMissingColumns=True)
-    return both.orderBy(F.when(F.col("section") == "occupancy", 0).otherwise(1), "line")
-
-
-def _global(order) -> Window:
-    # One ordered partition over a report that is already aggregated.
-    return Window.orderBy(*order)
+    return both.orderBy(F.when(F.col("section") == "occupancy", 0).otherwise(1),
+                        F.col("assumed_rented_pct").desc_nulls_last(),
+                        F.col("assumed_rented_hours").desc_nulls_last(),
+                        F.col("offer_id").asc(), *latest.default_order())
 
 
 def run_poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
