@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.barrier import evaluate_once
 from offerlens.functions.timestamps import parse_iso_ts
 from offerlens.schema import SNAPSHOT_FIELDS
 
 
 def type_history(export: DataFrame) -> DataFrame:
-    """Adds ``parsed_ts`` (UTC) to an export whose ``ts`` is ISO text."""
-    return export.withColumn("parsed_ts", parse_iso_ts(F.col("ts")))
+    """Adds ``parsed_ts`` (UTC) to an export whose ``ts`` is ISO text,
+    parsed once per row (filters on it do not repeat the parse)."""
+    return evaluate_once(export, export.columns, {"parsed_ts": parse_iso_ts(F.col("ts"))})
 
 
 def conform(df: DataFrame) -> DataFrame:

@@ -126,7 +126,18 @@ def search_offers(dump: DataFrame, spec: Mapping[str, Mapping[str, Any]],
 
 def normalize_listing(dump: DataFrame) -> DataFrame:
     """Each dump as one snapshot at ``dump_ts``: tagged offers normalized
-    with their tag as the requested state."""
-    tagged = tag_states(dump, keep_offer=True).drop("offer_id")
-    return normalize_offers(tagged, "offer", "source_state", ts=F.col("dump_ts"),
-                            keep=["dump_id", "position"])
+    with their tag as the requested state.
+
+    One normalization pass: the payload flags give the tag, and the tag then
+    fixes ``rented`` and ``availability_state`` exactly as a requested state
+    would (rented 1 for 'rented', else 0; the state is the tag)."""
+    parsed = parse_listing(dump)
+    rows = normalize_offers(parsed, "offer", None, ts=F.col("dump_ts"), keep=["dump_id", "position"])
+    tag = market_state(F.col("rented"), F.col("rentable"))
+    # The tag is produced behind a generator so the filter on it is not
+    # pushed below (and does not repeat) the normalization.
+    tagged = evaluate_once(rows, rows.columns, {"_tag": tag}).where(F.col("_tag").isNotNull())
+    return (tagged
+            .withColumn("rented", F.when(F.col("_tag") == "rented", F.lit(1)).otherwise(F.lit(0)))
+            .withColumn("availability_state", F.col("_tag"))
+            .drop("_tag"))
