@@ -67,13 +67,14 @@ def ingest_landed_polls(responses: DataFrame, paths: IngestPaths) -> None:
     A poll is all lines of one file; a repeated (file, line) counts once.
     Polls with a bad line go whole to the quarantine (with the first failing
     line and reason); every other poll is appended whole.  Verdicts are
-    computed where the bodies are read and only the small reject list is
-    joined back, so bodies are shuffled once (for the de-duplication).
+    computed where the bodies are read (a repeated line cannot change the
+    first failing line, so no de-duplication is needed for them) and only
+    the small reject list is shuffled and joined back; bodies are shuffled
+    once, for the de-duplication of the accepted lines.
     """
-    lines = envelope.dedupe_lines(responses)
-    envelope.rejected_polls(lines).write.mode("append").parquet(paths.quarantine)
-    rejected = read_parquet(lines.sparkSession, paths.quarantine, REJECTED_POLLS)
-    append_offers(landed_offers(lines, rejected), paths.table)
+    envelope.rejected_polls(responses).write.mode("append").parquet(paths.quarantine)
+    rejected = read_parquet(responses.sparkSession, paths.quarantine, REJECTED_POLLS)
+    append_offers(landed_offers(envelope.dedupe_lines(responses), rejected), paths.table)
 
 
 def read_ingested(spark: SparkSession, table: str, schema: T.StructType = INGESTED_OFFERS) -> DataFrame:
