@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.intervals import DEFAULT_POLL_SEC, add_seconds
-from offerlens.operators.quantiles import QuantileFrame
+from offerlens.operators.quantiles import QuantileFrame, join_on_keys
 
 # Rows per row_id chunk for row-level ordering inside one poll.
 DEFAULT_CHUNK_ROWS = 1 << 20
@@ -192,3 +192,48 @@ def active_machines_daily(offers: DataFrame, approximate: bool = False,
     return (offers.groupBy(F.to_date("ts").alias("date"), "gpu_name")
             .agg(machines.alias("machines"), offers_.alias("offers"),
                  F.count(F.lit(1)).alias("samples")))
+
+
+def state_spells(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:
+    """Maximal runs of an offer's consecutive poll times in one
+    availability state (its last row per ts; NULL is a state of its own).
+    A spell ends at the offer's next poll time after it (``ended``: the
+    state changed) or one poll after its last sample (still running when
+    observation stops).  ``gpu_name`` is the model at the spell's start."""
+    states = poll_states(offers, "availability_state", "gpu_name")
+    w = Window.partitionBy("offer_id").orderBy("ts")
+    state = F.col("availability_state")
+    marked = (states
+              .withColumn("_prev", F.lag(state).over(w))
+              .withColumn("_has_prev", F.lag(F.lit(True)).over(w).isNotNull())
+              .withColumn("_next_ts", F.lead("ts").over(w))
+              .withColumn("_start", (~F.col("_has_prev") | ~F.col("_prev").eqNullSafe(state)).cast("int"))
+              .withColumn("_spell", F.sum("_start").over(
+                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    spells = (marked.groupBy("offer_id", "_spell")
+              .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("_last_ts"),
+                   F.count(F.lit(1)).alias("samples"),
+                   F.min_by(F.struct("availability_state", "gpu_name"), F.col("ts")).alias("_first"),
+                   F.max_by("_next_ts", "ts").alias("_next_ts")))
+    end_ts = F.coalesce(F.col("_next_ts"), add_seconds(F.col("_last_ts"), poll_sec))
+    return spells.select(
+        "offer_id", F.col("_first.availability_state").alias("availability_state"),
+        F.col("_first.gpu_name").alias("gpu_name"), "start_ts", end_ts.alias("end_ts"), "samples",
+        _hours_between(F.col("start_ts"), end_ts).alias("hours"),
+        F.col("_next_ts").isNotNull().alias("ended"))
+
+
+def state_durations(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:
+    """Per model and availability state: number of spells, how many ended
+    in a change, and the mean, median and 90th percentile of spell hours
+    (exact, continuous, unrounded)."""
+    spells = state_spells(offers, poll_sec)
+    keys = ["gpu_name", "availability_state"]
+    counts = spells.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("spells"),
+        F.count_if(F.col("ended")).alias("ended_spells"),
+        F.avg("hours").alias("mean_hours"))
+    qf = QuantileFrame(spells, keys, F.col("hours"))
+    quantiles = qf.frame.groupBy(*keys).agg(qf.quantile(0.5).alias("median_hours"),
+                                           qf.quantile(0.9).alias("p90_hours"))
+    return join_on_keys(counts, quantiles, keys, "left")

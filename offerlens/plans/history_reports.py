@@ -222,6 +222,26 @@ SELECT g AS gpu_name, prev_st AS from_state, st AS to_state, count(*) AS transit
 FROM p WHERE rn > 1 AND prev_st IS DISTINCT FROM st GROUP BY ALL
 """
 
+STATE_DURATIONS_SQL = """
+WITH s AS (
+  SELECT offer_id, ts, arg_max_null(availability_state, row_id) AS st,
+    arg_max_null(gpu_name, row_id) AS g FROM offer_snapshots GROUP BY offer_id, ts),
+m AS (
+  SELECT *, lead(ts) OVER w AS nts,
+    CASE WHEN row_number() OVER w = 1 OR lag(st) OVER w IS DISTINCT FROM st THEN 1 ELSE 0 END AS start
+  FROM s WINDOW w AS (PARTITION BY offer_id ORDER BY ts)),
+r AS (SELECT *, sum(start) OVER (PARTITION BY offer_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS spell FROM m),
+sp AS (
+  SELECT offer_id, spell, arg_min_null(st, ts) AS st, arg_min_null(g, ts) AS g, min(ts) AS start_ts,
+    arg_max_null(nts, ts) AS nts, max(ts) AS last_ts FROM r GROUP BY offer_id, spell),
+h AS (
+  SELECT g AS gpu_name, st AS availability_state, nts IS NOT NULL AS ended,
+    (epoch(coalesce(nts, last_ts + INTERVAL 360 SECOND)) - epoch(start_ts)) / 3600.0 AS hours FROM sp)
+SELECT gpu_name, availability_state, count(*) AS spells, count(*) FILTER (WHERE ended) AS ended_spells,
+  avg(hours) AS mean_hours, quantile_cont(hours, 0.5) AS median_hours, quantile_cont(hours, 0.9) AS p90_hours
+FROM h GROUP BY ALL
+"""
+
 TIME_TO_RENT_SQL = """
 SELECT offer_id, ts_avail, ts_rented, (epoch(ts_rented) - epoch(ts_avail)) / 3600.0 AS hours_to_rent
 FROM (SELECT offer_id, min(ts) FILTER (WHERE rented = 0) AS ts_avail,
@@ -360,6 +380,11 @@ def run_state_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.state_transitions(_offers(spark, folder))
 
 
+def run_state_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """How long offers stay in each availability state, per model."""
+    return lifecycle.state_durations(_offers(spark, folder))
+
+
 def run_time_to_rent(spark: SparkSession, folder: str) -> DataFrame:
     """Hours from first not-rented to first rented sample, within 48 h."""
     return lifecycle.time_to_rent(_offers(spark, folder)).drop("gpu_name")

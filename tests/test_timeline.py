@@ -141,3 +141,13 @@ def test_market_depth_across_chunks(offers):
     for chunk in (1, 3, 1 << 20):
         got = rows(pricing.market_depth(offers, chunk_rows=chunk), "row_id", "depth_rank", "cumulative_gpus")
         assert sorted(got) == [(10, 1, 1.0)]
+
+
+def test_state_durations(offers):
+    got = {(r["gpu_name"], r["availability_state"]): r for r in lifecycle.state_durations(offers).collect()}
+    avail = got[("RTX 4090", "available")]
+    # Offer 1 available 00:00-00:12, offer 2 00:00-00:18, offer 5 00:18-00:24 (still running).
+    assert (avail["spells"], avail["ended_spells"]) == (3, 2)
+    assert avail["median_hours"] == pytest.approx(0.2)
+    rented = got[("RTX 4090", "rented")]
+    assert (rented["spells"], rented["ended_spells"]) == (2, 0)
