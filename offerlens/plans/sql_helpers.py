@@ -1,4 +1,4 @@
-"""Small SQL text builders shared by the reference queries of the jobs."""
+"""Small SQL text builders shared by the SQL statements of the jobs' results."""
 
 from __future__ import annotations
 

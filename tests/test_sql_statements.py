@@ -1,4 +1,5 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against the plain SQL that states its result, run by DuckDB over
+the same tables."""
 
 from __future__ import annotations
 
@@ -23,7 +24,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, sf001, con, mod, name):
+def test_matches_sql_statement(spark, sf001, con, mod, name):
     actual = getattr(mod, "run_" + name)(spark, sf001).toPandas()
     expected = con.execute(getattr(mod, name.upper() + "_SQL")).df()
     assert len(expected) > 0 or name in ("market_snapshot",)
@@ -42,7 +43,7 @@ def odd_con(data_root):
 
 
 @pytest.mark.parametrize("mod,name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, odd_con, mod, name):
+def test_matches_sql_statement_on_odd_rows(spark, data_root, odd_con, mod, name):
     import os
     folder = os.path.join(data_root, "odd")
     actual = getattr(mod, "run_" + name)(spark, folder).toPandas()
