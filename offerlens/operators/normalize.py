@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.variant import (
-    Scalars, double_of, flag_of, int_of, lit, member, scalar_views, small_kind, text_of,
+    Scalars, double_of, flag_of, int_of, lit, scalar_views, small_kind, text_of,
     trimmed, truthy_of,
 )
 from offerlens.schema import SNAPSHOT_COLUMNS
@@ -188,7 +188,11 @@ def normalize_offers(raw: DataFrame, offer_col: str = "offer",
     base = raw.select(*keep, ts_col.alias("_ts"), F.expr(state).alias("_state"),
                       F.col(offer_col).alias("_offer"))
     carried = [f"`{c}`" for c in keep] + ["_ts", "_state"]
-    fields = base.selectExpr(*carried, *[f"{member('_offer', k)} AS `_v_{k}`" for k in keys])
+    # One cast of the object to a struct of variants reads every alias in a
+    # single pass (a missing key is NULL, a JSON null a variant null).
+    struct_type = "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + ">"
+    members = base.selectExpr(*carried, f"try_variant_get(_offer, '$', {lit(struct_type)}) AS _f")
+    fields = members.selectExpr(*carried, *[f"_f.`{k}` AS `_v_{k}`" for k in keys])
     kinds = fields.selectExpr("*", *[f"{small_kind(f'`_v_{k}`')} AS `_k_{k}`" for k in keys])
     views = kinds.selectExpr("*", *[e for k in keys for e in scalar_views(k)])
     exprs = [*carried, "_ts AS ts"]

@@ -1,7 +1,7 @@
 """Sources and sinks: explicit-schema readers and idempotent writers."""
 
 from offerlens.sources.sinks import (
-    append_partitioned, export_tsv, overwrite_partitions, plain_text, read_tsv_as_text,
+    append_partitioned, export_tsv, overwrite_partitions, plain_text, read_tsv_as_text, spread,
 )
 from offerlens.sources.tables import (
     TableNotFoundError, offers_in, read_landed_jsonl, read_legacy_export, read_listing_dump,
@@ -11,6 +11,7 @@ from offerlens.sources.tables import (
 
 __all__ = [
     "append_partitioned", "export_tsv", "overwrite_partitions", "plain_text", "read_tsv_as_text",
+    "spread",
     "TableNotFoundError", "offers_in", "read_landed_jsonl", "read_legacy_export", "read_listing_dump",
     "read_offers", "read_parquet", "read_poll_responses", "table_path",
 ]
