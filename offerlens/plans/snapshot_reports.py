@@ -169,6 +169,6 @@ def run_export_latest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the latest report as a TSV file with a header into a new run
     folder and returns the file read back as text."""
     report = latest.latest_report(offers_in(spark, folder))
-    out = new_run_dir(spark, "latest-report-tsv")
+    out = f"{new_run_dir(spark, 'latest-report')}/tsv"
     export_tsv(report, out)
     return read_tsv_as_text(spark, out, latest.REPORT_COLUMNS)

@@ -24,13 +24,18 @@ RECOMMENDED_CONF = {
 }
 
 
+# Fixed when the session starts: no web UI (the jobs report through their
+# results and Spark's event log, not a served page).
+STARTUP_CONF = {"spark.ui.enabled": "false"}
+
+
 def build_session(master: str | None = None, app_name: str = "offerlens",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the reports rely on."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    for key, value in {**STARTUP_CONF, **RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_session_conf(spark)

@@ -15,6 +15,7 @@ from offerlens.operators.envelope import locate_offer_list
 from offerlens.operators.normalize import normalize_offers
 from offerlens.plans import ingest_jobs
 
+# Made-up raw offers, one rule case each.
 PAYLOADS = [
     ({}, None, {"offer_id": 0, "machine_id": 0, "num_gpus": 1, "gpu_frac": 1.0, "verified": 0,
                 "deverified": 0, "availability_state": "unknown", "gpu_name": None,
@@ -95,6 +96,7 @@ def test_payload_case_matches_plain_rules(normalized, idx):
         assert _same(row[col], value), f"{payload} {col}: {row[col]!r} != {value!r}"
 
 
+# Made-up response bodies, one envelope case each.
 ENVELOPES = [
     ('{"offers": [{"id": 1}]}', "offers", None, 1),
     ('{"offers": [], "matches": [{"id": 2}]}', "matches", None, 1),

@@ -15,7 +15,8 @@ from offerlens.schema import OFFERS
 
 P = [dt.datetime(2025, 1, 1, 0, m) for m in (0, 6, 12, 18)]
 
-# row_id, poll, offer, machine, name, gpus, price, rentable, rented, verified, deverified, state
+# Made-up offers: row_id, poll, offer, machine, name, gpus, price, rentable,
+# rented, verified, deverified, state
 ROWS = [
     (1, 0, 1, 10, "RTX 4090", 1, 0.40, 1, 0, 1, 0, "available"),
     (2, 1, 1, 10, "RTX 4090", 1, 0.50, 1, 0, 1, 0, "available"),
