@@ -66,24 +66,32 @@ def gpu_weighted_utilization(offers: DataFrame, by: Sequence[str] = ("gpu_name",
                         percent(F.col("rented_gpus"), F.col("offered_gpus"), 2)))
 
 
+# Default band edges: GPU memory in GB, per-GPU hourly price in dollars.
 VRAM_EDGES = (0, 24, 48, 96, 192)
 PRICE_EDGES = (0, 0.25, 0.5, 1, 2)
 
 
+def band_utilization(offers: DataFrame, value: Column, edges: Sequence[float],
+                     by: Sequence[str] = ()) -> DataFrame:
+    """Flag utilization per ``by`` and band of ``value`` for the caller's
+    ascending ``edges`` ('[lo,hi)' labels, '[last,inf)' on top, 'unknown'
+    for NULL or below the first edge)."""
+    banded = offers.withColumn("band", band_label(value, list(edges)))
+    return flag_utilization(banded, [*by, "band"])
+
+
 def vram_band_utilization(offers: DataFrame, edges: Sequence[float] = VRAM_EDGES) -> DataFrame:
     """Flag utilization per band of ``gpu_total_ram_gb`` (caller's edges)."""
-    banded = offers.withColumn("band", band_label(F.col("gpu_total_ram_gb"), list(edges)))
-    return flag_utilization(banded, ["band"])
+    return band_utilization(offers, F.col("gpu_total_ram_gb"), edges)
 
 
 def price_band_utilization(offers: DataFrame, edges: Sequence[float] = PRICE_EDGES) -> DataFrame:
     """Flag utilization per model and band of per-GPU price; a missing price
     or a GPU count of 0 or below gives 'unknown'."""
-    price = F.when(F.col("num_gpus") > 0, price_per_gpu())
-    banded = offers.withColumn("band", band_label(price, list(edges)))
-    return flag_utilization(banded, ["gpu_name", "band"])
+    return band_utilization(offers, F.when(F.col("num_gpus") > 0, price_per_gpu()), edges, ["gpu_name"])
 
 
+# Default band edges of the host reliability score.
 RELIABILITY_EDGES = (0, 0.8, 0.9, 0.95, 0.99)
 
 
@@ -91,8 +99,7 @@ def reliability_band_utilization(offers: DataFrame,
                                  edges: Sequence[float] = RELIABILITY_EDGES) -> DataFrame:
     """Flag utilization per model and band of the host reliability score
     (``reliability2``): do renters favour reliable hosts?"""
-    banded = offers.withColumn("band", band_label(F.col("reliability2"), list(edges)))
-    return flag_utilization(banded, ["gpu_name", "band"])
+    return band_utilization(offers, F.col("reliability2"), edges, ["gpu_name"])
 
 
 def tier_utilization(offers: DataFrame) -> DataFrame:
