@@ -152,3 +152,21 @@ def test_state_durations(offers):
     assert avail["median_hours"] == pytest.approx(0.2)
     rented = got[("RTX 4090", "rented")]
     assert (rented["spells"], rented["ended_spells"]) == (2, 0)
+
+
+def test_export_round_trip(spark, offers, tmp_path):
+    from offerlens.sources import export_tsv, read_tsv_as_text
+    out = str(tmp_path / "report")
+    export_tsv(latest.latest_report(offers), out)
+    got = sorted(tuple(r) for r in read_tsv_as_text(spark, out, latest.REPORT_COLUMNS).collect())
+    assert got == sorted([
+        ("1", "RTX 4090", "1x", "3", "1", "2", "2", "0", "0", "66.7", "66.7", "0.2", "0.5", "0.3335",
+         "1", "1", "42.86", "42.86", "7"),
+        ("2", "H100", "8x", "1", "0", "1", "0", "1", "0", "100.0", "0.0", "", "16.0", "2.0",
+         "1", "1", "100.0", "50.0", "2"),
+        ("3", "", "10x+", "1", "0", "0", "0", "0", "1", "0.0", "0.0", "", "", "", "0", "0", "0.0", "0.0", "0"),
+    ])
+    with open(next(p for p in (tmp_path / "report").iterdir() if p.name.endswith(".csv"))) as f:
+        assert f.readline().rstrip("\n").split("\t") == latest.REPORT_COLUMNS
+    with pytest.raises(Exception):
+        export_tsv(latest.latest_report(offers), out)
