@@ -237,3 +237,33 @@ def state_durations(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> Data
     quantiles = qf.frame.groupBy(*keys).agg(qf.quantile(0.5).alias("median_hours"),
                                            qf.quantile(0.9).alias("p90_hours"))
     return join_on_keys(counts, quantiles, keys, "left")
+
+
+def price_cuts(offers: DataFrame, within_hours: float = 24.0) -> DataFrame:
+    """Price cuts of offers that stay available, per model.
+
+    Each offer is reduced to its last row per poll time.  A cut is a poll
+    where the offer is 'available' at this and its previous poll and its
+    whole-offer price is lower than before.  Per model (of the cut's row):
+    ``cuts``, ``offers`` cutting, ``mean_cut_pct`` (100 x drop / old price,
+    unrounded) and ``rented_within`` (cuts followed by a 'rented' poll of the
+    same offer within ``within_hours``).  Windows run over one row per
+    (offer, poll)."""
+    states = poll_states(offers, "availability_state", "dph_total_usd", "gpu_name")
+    w = Window.partitionBy("offer_id").orderBy("ts")
+    later = w.rowsBetween(1, Window.unboundedFollowing)
+    state = F.col("availability_state")
+    marked = (states
+              .withColumn("_prev_state", F.lag(state).over(w))
+              .withColumn("_prev_price", F.lag("dph_total_usd").over(w))
+              .withColumn("_next_rented", F.min(F.when(state == "rented", F.col("ts"))).over(later)))
+    cut = ((state == "available") & (F.col("_prev_state") == "available")
+           & (F.col("dph_total_usd") < F.col("_prev_price")))
+    cuts = marked.where(F.coalesce(cut, F.lit(False)))
+    soon = F.col("_next_rented") <= F.timestamp_add("SECOND", F.lit(int(within_hours * 3600)), F.col("ts"))
+    return (cuts.groupBy("gpu_name")
+            .agg(F.count(F.lit(1)).alias("cuts"),
+                 F.count_distinct("offer_id").alias("offers"),
+                 F.avg(F.try_divide((F.col("_prev_price") - F.col("dph_total_usd")) * F.lit(100.0),
+                                    F.col("_prev_price"))).alias("mean_cut_pct"),
+                 F.count_if(F.coalesce(soon, F.lit(False))).alias("rented_within")))

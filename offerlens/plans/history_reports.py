@@ -242,6 +242,22 @@ SELECT gpu_name, availability_state, count(*) AS spells, count(*) FILTER (WHERE
 FROM h GROUP BY ALL
 """
 
+PRICE_CUTS_SQL = """
+WITH s AS (
+  SELECT offer_id, ts, arg_max_null(availability_state, row_id) AS st,
+    arg_max_null(dph_total_usd, row_id) AS p, arg_max_null(gpu_name, row_id) AS g
+  FROM offer_snapshots GROUP BY offer_id, ts),
+m AS (
+  SELECT *, lag(st) OVER w AS pst, lag(p) OVER w AS pp,
+    min(CASE WHEN st = 'rented' THEN ts END) OVER (PARTITION BY offer_id ORDER BY ts
+      ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nr
+  FROM s WINDOW w AS (PARTITION BY offer_id ORDER BY ts))
+SELECT g AS gpu_name, count(*) AS cuts, count(DISTINCT offer_id) AS offers,
+  avg(100.0 * (pp - p) / nullif(pp, 0)) AS mean_cut_pct,
+  count(*) FILTER (WHERE nr <= ts + INTERVAL 24 HOUR) AS rented_within
+FROM m WHERE st = 'available' AND pst = 'available' AND p < pp GROUP BY g
+"""
+
 TIME_TO_RENT_SQL = """
 SELECT offer_id, ts_avail, ts_rented, (epoch(ts_rented) - epoch(ts_avail)) / 3600.0 AS hours_to_rent
 FROM (SELECT offer_id, min(ts) FILTER (WHERE rented = 0) AS ts_avail,
@@ -385,6 +401,11 @@ def run_state_durations(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.state_durations(_offers(spark, folder))
 
 
+def run_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """Price cuts of available offers per model and how often they rent soon after."""
+    return lifecycle.price_cuts(_offers(spark, folder))
+
+
 def run_time_to_rent(spark: SparkSession, folder: str) -> DataFrame:
     """Hours from first not-rented to first rented sample, within 48 h."""
     return lifecycle.time_to_rent(_offers(spark, folder)).drop("gpu_name")
