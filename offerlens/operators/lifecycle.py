@@ -251,7 +251,10 @@ def price_cuts(offers: DataFrame, within_hours: float = 24.0) -> DataFrame:
     (offer, poll)."""
     states = poll_states(offers, "availability_state", "dph_total_usd", "gpu_name")
     w = Window.partitionBy("offer_id").orderBy("ts")
-    later = w.rowsBetween(1, Window.unboundedFollowing)
+    # All later polls, as a growing frame over descending time (evaluated
+    # incrementally; an unbounded-following frame would be recomputed per row).
+    later = (Window.partitionBy("offer_id").orderBy(F.col("ts").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     state = F.col("availability_state")
     marked = (states
               .withColumn("_prev_state", F.lag(state).over(w))
