@@ -10,6 +10,7 @@ stands.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ MARKER = "▁"
 _MARKED_WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
 _CROSSES = re.compile(f"[^{MARKER}]{MARKER}")
 TABLE_WORDS = 400_000
+TEXTS_AT_ONCE = 200
 
 
 class _WordTable(dict):
@@ -30,13 +32,13 @@ class _WordTable(dict):
     def __init__(self, processor: sentencepiece.SentencePieceProcessor):
         super().__init__()
         self.processor = processor
-        self.ids: list[int] = []
-        self.ends = [0]
+        self.ids = array("i")
+        self.ends = array("q", [0])
 
     def __missing__(self, word: str) -> int:
         # The library adds the first marker itself.
         plain = word[1:]
-        self.ids += self.processor.encode(plain) if plain else [self.processor.piece_to_id(MARKER)]
+        self.ids.extend(self.processor.encode(plain) if plain else [self.processor.piece_to_id(MARKER)])
         self.ends.append(len(self.ids))
         self[word] = row = len(self)
         return row
@@ -78,7 +80,7 @@ def encoded_and_decoded(text: str, model: bytes) -> Column:
     @F.pandas_udf("ids array<int>, decoded string")
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(model)
-        for texts in batches:
+        for texts in (b[i:i + TEXTS_AT_ONCE] for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             ids = encoder.encode_batch([t or "" for t in texts])
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.processor.decode(i.tolist()) for i in ids]})
     return code(F.col(text))
