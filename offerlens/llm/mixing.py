@@ -6,9 +6,9 @@ ones likelier: every document gets an exponential random key divided by its
 quality, and the smallest keys are taken until their sizes fill the budget
 (Efraimidis and Spirakis).
 
-A source is never sorted as a whole.  Sizes are summed per slice of the key range,
-running sums over the slices find the one in which the budget ends, and only the
-documents of that slice are put in order.
+A source is never sorted as a whole: its key range is cut into slices, running sums
+over the sizes of the slices give what is left of the budget in each, and documents
+are only put in order inside their slice.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.llm.storage import stored
+
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 SLICES = 1 << 16
@@ -75,30 +77,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     keyed = docs.withColumn("key", -F.log(uniform) / F.col("quality")).withColumn(
         "slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES).cast("int"))
+    keyed = stored(keyed, "draw-keys")
     slices = keyed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     sizes = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
     budget = (source_targets(sizes, weights, max_epochs)
               .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-              .withColumn("left", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")))
-    running = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    ends = (slices.withColumn("before", F.coalesce(F.sum("slice_size").over(running), F.lit(0)))
-            .withColumnRenamed("source", "of_source")
-            .join(budget, F.col("of_source").eqNullSafe(F.col("source")))
-            .where("before < left and before + slice_size >= left")
-            .select("source", F.col("slice").alias("last_slice"), "before"))
-    limits = (budget.withColumnRenamed("source", "of_source")
-              .join(ends, F.col("of_source").eqNullSafe(F.col("source")), "left")
-              .select("of_source", "source_size", "target", "epochs", "left", "last_slice", "before"))
-    drawn = keyed.join(limits, F.col("source").eqNullSafe(F.col("of_source")))
-    in_last = F.col("slice") == F.col("last_slice")
-    whole = F.when(F.col("slice") < F.col("last_slice"), F.col("size")).otherwise(F.lit(0))
-    columns = ["doc_id", "size", "source_size", "target", F.col("epochs").cast("long").alias("copies")]
-    outside = drawn.where(~F.coalesce(in_last, F.lit(False))).select(*columns, whole.alias("part"))
-    order = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    taken_before = F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0))
-    part = F.greatest(F.lit(0), F.least("size", F.col("left") - taken_before))
-    inside = drawn.where(in_last).select(*columns, part.alias("part"))
-    return outside.union(inside).select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("copies") + (F.col("part") == F.col("size")).cast("long") * (F.col("size") > 0).cast("long")).alias("copies"),
-        F.when(F.col("part") < F.col("size"), F.col("part")).otherwise(F.lit(0)).cast("long").alias("part"))
+              .withColumn("left", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
+              .withColumnRenamed("source", "of_source"))
+    earlier = Window.unboundedPreceding, -1
+    over_slices = Window.partitionBy("source").orderBy("slice").rowsBetween(*earlier)
+    limits = (slices.withColumn("before", F.coalesce(F.sum("slice_size").over(over_slices), F.lit(0)))
+              .join(budget, F.col("source").eqNullSafe(F.col("of_source")))
+              .select("of_source", F.col("slice").alias("of_slice"), "source_size", "target", "epochs",
+                      (F.col("left") - F.col("before")).alias("left")))
+    drawn = keyed.join(limits, F.col("source").eqNullSafe(F.col("of_source")) & F.col("slice").eqNullSafe(F.col("of_slice")))
+    in_slice = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(*earlier)
+    open_words = F.col("left") - F.coalesce(F.sum("size").over(in_slice), F.lit(0))
+    part = F.greatest(F.lit(0), F.least("size", open_words))
+    whole = (F.col("size") > 0) & (F.col("part") == F.col("size"))
+    return drawn.withColumn("part", part).select(
+        "doc_id", "size", "source_size", "target", (F.col("epochs") + whole.cast("long")).cast("long").alias("copies"),
+        F.when(whole, 0).otherwise(F.col("part")).cast("long").alias("part"))
