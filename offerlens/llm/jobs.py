@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import mixing, piece_codec, simhash, toxicity
+from offerlens.llm import mixing, page_archives, piece_codec, simhash, toxicity
 from offerlens.llm.storage import table_in
+from offerlens.session import new_run_dir
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -76,5 +77,10 @@ def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame: ...
 def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame: ...
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame: ...
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame: ...
-def run_page_archives(spark: SparkSession, folder: str) -> DataFrame: ...
+def run_page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives and return what reading them back gives."""
+    path = f"{new_run_dir(spark, 'page-archives')}/warc"
+    page_archives.write_archives(page_archives.with_revisits(table_in(spark, folder, "pages")), path)
+    return page_archives.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 def run_vector_groups(spark: SparkSession, folder: str) -> DataFrame: ...
