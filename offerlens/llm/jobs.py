@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import mixing, page_archives, piece_codec, simhash, toxicity
+from offerlens.llm import mixing, page_archives, piece_codec, simhash, top_k, toxicity, vector_groups
 from offerlens.llm.storage import table_in
 from offerlens.session import new_run_dir
 
@@ -74,7 +74,9 @@ def run_piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame: ...
-def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame: ...
+def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Five best matches, among all vectors, of every vector whose id is divisible by 50."""
+    return top_k.exact_top_k(table_in(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame: ...
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame: ...
 def run_page_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,4 +85,6 @@ def run_page_archives(spark: SparkSession, folder: str) -> DataFrame:
     page_archives.write_archives(page_archives.with_revisits(table_in(spark, folder, "pages")), path)
     return page_archives.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-def run_vector_groups(spark: SparkSession, folder: str) -> DataFrame: ...
+def run_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group and number of links of every vector."""
+    return vector_groups.near_duplicate_vectors(table_in(spark, folder, "embeddings"))
