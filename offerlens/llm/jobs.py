@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import mixing, page_archives, piece_codec, simhash, top_k, toxicity, vector_groups
+from offerlens.llm import mixing, page_archives, piece_codec, secret_scan, simhash, top_k, toxicity, vector_groups
 from offerlens.llm.storage import table_in
 from offerlens.session import new_run_dir
 
@@ -77,7 +77,22 @@ def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame: ...
 def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Five best matches, among all vectors, of every vector whose id is divisible by 50."""
     return top_k.exact_top_k(table_in(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
-def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame: ...
+def secret_report(docs: DataFrame) -> DataFrame:
+    """Number of secrets of each known kind, their digest, and all spans."""
+    found = secret_scan.find_secrets(docs)
+
+    def number(kind: str) -> Column:
+        rank = secret_scan.KINDS.index(kind)
+        return F.size(F.filter("base", lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+
+    counts = map(number, ("assign", "access", "hex"))
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"),
+                        secret_scan.listed("spans").alias("spans"))
+
+
+def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_report(table_in(spark, folder, "documents"))
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame: ...
 def run_page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives and return what reading them back gives."""
