@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import mixing, page_archives, piece_codec, secret_scan, simhash, top_k, toxicity, vector_groups
+from offerlens.llm import mixing, page_archives, passages, piece_codec, secret_scan, simhash, top_k, toxicity, vector_groups
 from offerlens.llm.storage import table_in
 from offerlens.session import new_run_dir
 
@@ -93,7 +93,11 @@ def secret_report(docs: DataFrame) -> DataFrame:
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secret_report(table_in(spark, folder, "documents"))
-def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame: ...
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier."""
+    kept = passages.remove_repeated_passages(table_in(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
 def run_page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives and return what reading them back gives."""
     path = f"{new_run_dir(spark, 'page-archives')}/warc"

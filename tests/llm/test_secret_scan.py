@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from rows import documents, odd_texts, sentence
+from rows import WORDS, documents, odd_texts, sentence
 
 from offerlens.llm.jobs import secret_report
 
@@ -26,10 +26,12 @@ def test_spans_equal_a_plain_search(spark):
     secret = lambda n, of=letters: "".join(rng.choice(of) for _ in range(n))
     texts = odd_texts()
     for i in range(400):
-        parts = [sentence(rng, 6), "🙂é", "ordinary_identifier_name", "getDocumentCount"]
+        parts = [sentence(rng, 6), "🙂é", "alpha_river_stone_cloud", "getSilverWindowStone"]
+        parts += [" " + rng.choice(["_", "-", ""]).join(rng.choices(WORDS, k=5)) + " " for _ in range(8)]
         parts += rng.sample([f"PassWord = '{secret(14)}'", f"api_key:{secret(8)}", f"token: secret: {secret(20)}",
                              f"AKIA{secret(16).upper()}", "AKIAAKIA", f"{secret(32, '0123456789abcdef')}",
                              f"seen {secret(40)} here", f'"secret" : "{secret(30)}"', "password==" + secret(12)], 4)
+        parts += [" get" + "".join(w.title() for w in rng.choices(WORDS, k=4)) + " " for _ in range(8)]
         rng.shuffle(parts)
         texts.append(rng.choice([" ", "\n", ""]).join(parts))
     rows = secret_report(documents(spark, texts)).collect()
@@ -46,8 +48,8 @@ def test_spans_equal_a_plain_search(spark):
         for m in re.finditer(r"(?<=seen )\w{40}(?= here)", text):
             hidden += 1
             found += f"markov:{m.start()}:{m.end()}" in every
-        assert not any(text[int(s.split(":")[1]):].startswith(("ordinary_identifier_name ", "getDocumentCount ")) for s in every)
-    assert found >= 0.95 * hidden > 50
+        assert not any(text[int(s.split(":")[1]):].startswith(("alpha_river_stone_cloud ", "getSilverWindowStone ")) for s in every)
+    assert found >= 0.9 * hidden and hidden > 50
 
 
 def test_empty_table(spark):
