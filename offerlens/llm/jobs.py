@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import mixing, page_archives, passages, piece_codec, secret_scan, simhash, top_k, toxicity, vector_groups
+from offerlens.llm import line_dedup, mixing, page_archives, passages, piece_codec, secret_scan, simhash, top_k, toxicity, vector_groups
 from offerlens.llm.storage import table_in
 from offerlens.session import new_run_dir
 
@@ -59,13 +59,16 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:
-    """Number and digest of each document's ids, and the digest of the text they decode to."""
+def encoding_digests(docs: DataFrame, model: bytes, *more: str) -> DataFrame:
+    """Number and digest of each document's ids, and the digest of the text they decode to.
+
+    ``more`` may name further results to return: ``c.ids`` or ``c.decoded``.
+    """
     coded = docs.select("doc_id", piece_codec.encoded_and_decoded("text", model).alias("c"))
     listed = F.array_join(F.col("c.ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("c.ids").cast("long").alias("n_tokens"),
                         F.sha2(listed, 256).alias("ids_sha256"),
-                        F.sha2(F.col("c.decoded"), 256).alias("decoded_sha256"))
+                        F.sha2(F.col("c.decoded"), 256).alias("decoded_sha256"), *more)
 
 
 def run_piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +76,10 @@ def run_piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return encoding_digests(table_in(spark, folder, "documents"), read_model())
 
 
-def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame: ...
+def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every document without lines that repeat an earlier line up to two edits."""
+    docs = table_in(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
 def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Five best matches, among all vectors, of every vector whose id is divisible by 50."""
     return top_k.exact_top_k(table_in(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

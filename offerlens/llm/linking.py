@@ -9,6 +9,7 @@ other by separate tasks, so no task holds more than two blocks of a key.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,14 @@ _FOUND = "a long, b long, key long, block int, ids binary, items binary"
 Close = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def _to_bytes(items: np.ndarray) -> bytes:
+    return json.dumps(items.tolist()).encode() if items.dtype == object else items.tobytes()
+
+
+def _from_bytes(data: bytes, dtype: str) -> np.ndarray:
+    return np.array(json.loads(data), dtype=object) if dtype == "O" else np.frombuffer(data, dtype=dtype)
+
+
 class _Groups:
     """Disjoint groups of row numbers."""
 
@@ -96,9 +105,7 @@ def _scan(batches: Iterator[pa.RecordBatch], dtype: str, close: Close) -> Iterat
     block_no: dict[int, int] = {}
 
     def columns(batch):
-        item = batch.column(2)
-        value = (np.frombuffer(b"".join(item.to_pylist()), dtype=dtype)
-                 if pa.types.is_binary(item.type) else item.to_numpy(zero_copy_only=False).astype(dtype))
+        value = batch.column(2).to_numpy(zero_copy_only=False).astype(dtype)
         return batch.column(0).to_numpy(), batch.column(1).to_numpy(), value
 
     def linked(k, i, v):
@@ -114,7 +121,7 @@ def _scan(batches: Iterator[pa.RecordBatch], dtype: str, close: Close) -> Iterat
         if len(k) and int(k[0]) in block_no:
             end = int(np.searchsorted(k != k[0], True))
             yield linked(k[:end], i[:end], v[:end])
-            yield _batch(blocks=[(int(k[0]), block_no.pop(int(k[0])), i[:end].tobytes(), v[:end].tobytes())])
+            yield _batch(blocks=[(int(k[0]), block_no.pop(int(k[0])), i[:end].tobytes(), _to_bytes(v[:end]))])
             k, i, v = k[end:], i[end:], v[end:]
         if len(k):
             yield linked(k, i, v)
@@ -131,7 +138,7 @@ def _scan(batches: Iterator[pa.RecordBatch], dtype: str, close: Close) -> Iterat
         while len(k) > BLOCK_ROWS:
             n, key = BLOCK_ROWS, int(k[0])
             yield linked(k[:n], i[:n], v[:n])
-            yield _batch(blocks=[(key, block_no.get(key, 0), i[:n].tobytes(), v[:n].tobytes())])
+            yield _batch(blocks=[(key, block_no.get(key, 0), i[:n].tobytes(), _to_bytes(v[:n]))])
             block_no[key] = block_no.get(key, 0) + 1
             k, i, v = k[n:], i[n:], v[n:]
         keys, ids, items = k, i, v
@@ -143,8 +150,8 @@ def _compare(batches: Iterator[pa.RecordBatch], dtype: str, close: Close) -> Ite
     for batch in batches:
         for row in batch.to_pylist():
             i, j = (np.frombuffer(row[c], dtype=np.int64) for c in ("ids", "other_ids"))
-            pairs = np.array(_links_between(np.frombuffer(row["items"], dtype=dtype),
-                                            np.frombuffer(row["other_items"], dtype=dtype), close),
+            pairs = np.array(_links_between(_from_bytes(row["items"], dtype),
+                                            _from_bytes(row["other_items"], dtype), close),
                              dtype=np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(i[pairs[:, 0]]), pa.array(j[pairs[:, 1]])],
                                              names=["a", "b"])
@@ -153,8 +160,8 @@ def _compare(batches: Iterator[pa.RecordBatch], dtype: str, close: Close) -> Ite
 def links_by_key(rows: DataFrame, dtype: str, close: Close) -> DataFrame:
     """Links ``(a, b)`` that connect all rows which share a key and are close.
 
-    ``rows`` has the columns ``key`` (long), ``id`` (long) and ``item`` (a number, or
-    bytes of the fixed-size numpy type ``dtype``), none of them null.  ``close``
+    ``rows`` has the columns ``key`` (long), ``id`` (long) and ``item`` (numbers of the
+    numpy type ``dtype``, or texts with "O"), none of them null.  ``close``
     takes two equally long numpy arrays of items and tells which pairs are close.
     Rows that are close end in one group when the links are followed; links
     between rows that are connected already are left out.

@@ -98,3 +98,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs:
     return drawn.withColumn("part", part).select(
         "doc_id", "size", "source_size", "target", (F.col("epochs") + whole.cast("long")).cast("long").alias("copies"),
         F.when(whole, 0).otherwise(F.col("part")).cast("long").alias("part"))
+
+
+def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` (see ``mix_sources``) takes them.
+
+    A document taken in part comes once with its first words only.  Columns stay as they
+    are; rows that repeat an id are each taken as often as the first of them.
+    """
+    taken = mix.dropDuplicates(["doc_id"]).select(
+        F.col("doc_id").alias("_of_doc"), F.col("copies").alias("_copies"), F.col("part").alias("_part"))
+    # Cut after each word, so that the white space between words is kept.
+    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    start = F.array_join(F.slice(words, 1, F.greatest(F.col("_part"), F.lit(1)).cast("int")), "")
+    times = (F.col("_copies") + (F.col("_part") > 0).cast("long")).cast("int")
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_of_doc"))).where(times > 0)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
+            .withColumn("text", F.when(F.col("_copy") <= F.col("_copies"), F.col("text")).otherwise(start))
+            .drop("_of_doc", "_copies", "_part", "_copy"))

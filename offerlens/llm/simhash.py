@@ -145,3 +145,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX
     smallest = classed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = classed.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id names their group in ``groups`` (see ``near_duplicates``).
+
+    Of rows that repeat an id one stays.  Rows with a null id cannot be told apart and stay.
+    """
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return (docs.join(others, "doc_id", "left_anti").withColumn("_unnamed", unnamed)
+            .dropDuplicates(["doc_id", "_unnamed"]).select(*docs.columns))
