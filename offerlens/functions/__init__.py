@@ -5,11 +5,11 @@ from offerlens.functions.labels import (
     type_or_any, verification_status,
 )
 from offerlens.functions.numeric import (
-    count_when, exact_mean, occupancy, percent, ratio, round_half_up, seconds_between,
+    count_when, exact_mean, occupancy, percent, ratio, round_half_up,
 )
 
 __all__ = [
     "band_label", "count_when", "exact_mean", "gpu_bucket", "gpu_count", "host_tier",
     "occupancy", "percent", "price_per_gpu", "ratio", "round_half_up",
-    "seconds_between", "tier_predicate", "type_or_any", "verification_status",
+    "tier_predicate", "type_or_any", "verification_status",
 ]

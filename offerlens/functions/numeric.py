@@ -37,17 +37,12 @@ def occupancy(rented: Column, available: Column) -> Column:
 
 def exact_mean(col: Column | str) -> Column:
     """Mean of a price column, summed as a decimal so the order of
-    summation cannot move a rounding tie."""
+    summation cannot move a rounding tie.  NaN counts as missing."""
     c = F.col(col) if isinstance(col, str) else col
-    return (F.sum(c.cast("decimal(30,10)")).cast("double")
-            / F.count(c).cast("double"))
+    known = F.nanvl(c.cast("double"), F.lit(None)).cast("decimal(30,10)")
+    return F.sum(known).cast("double") / F.count(known).cast("double")
 
 
 def count_when(cond: Column) -> Column:
     """Number of rows for which ``cond`` is true (NULL counts as false)."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return F.unix_seconds(end) - F.unix_seconds(start)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A date, optionally followed by 'T' or one space and HH:MM:SS, an optional
 # fraction of a second and an optional 'Z' or +-HH:MM offset.
 ISO_TS = (r"^(\d{4})-(\d{2})-(\d{2})"
-          r"(?:[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$")
+          r"(?:[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z")
 
 
 def parse_iso_ts(text: Column | str) -> Column:
@@ -30,4 +30,4 @@ def parse_iso_ts(text: Column | str) -> Column:
 
     made = F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
                                 num(4), num(5), num(6), tz)
-    return F.when(ok, made)
+    return F.when(ok & (num(6) < 60), made)

@@ -170,7 +170,7 @@ def device_occupancy(offers: DataFrame, since=None, until=None,
                     percent(F.col("_rented"), F.col("_total"), 2).alias("rented_pct"),
                     _hours(F.col("_rented")).alias("rented_hours"),
                     _hours(F.col("_total")).alias("total_hours"))
-            .orderBy(F.col("rented_pct").desc(), F.col("rented_hours").desc()))
+            .orderBy(F.col("rented_pct").desc(), F.col("rented_hours").desc(), *keys))
 
 
 def _grouped_occupancy(offers: DataFrame, keys: Sequence[str], extra_keys: dict[str, Column],

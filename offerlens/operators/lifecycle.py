@@ -199,8 +199,9 @@ def state_spells(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFra
     availability state (its last row per ts; NULL is a state of its own).
     A spell ends at the offer's next poll time after it (``ended``: the
     state changed) or one poll after its last sample (still running when
-    observation stops).  ``gpu_name`` is the model at the spell's start."""
-    states = poll_states(offers, "availability_state", "gpu_name")
+    observation stops).  ``gpu_name`` is the model at the spell's start.
+    Id 0 stands for ids that did not parse and is left out."""
+    states = poll_states(offers.where("offer_id != 0"), "availability_state", "gpu_name")
     w = Window.partitionBy("offer_id").orderBy("ts")
     state = F.col("availability_state")
     marked = (states
@@ -248,8 +249,8 @@ def price_cuts(offers: DataFrame, within_hours: float = 24.0) -> DataFrame:
     ``cuts``, ``offers`` cutting, ``mean_cut_pct`` (100 x drop / old price,
     unrounded) and ``rented_within`` (cuts followed by a 'rented' poll of the
     same offer within ``within_hours``).  Windows run over one row per
-    (offer, poll)."""
-    states = poll_states(offers, "availability_state", "dph_total_usd", "gpu_name")
+    (offer, poll).  Id 0 stands for ids that did not parse and is left out."""
+    states = poll_states(offers.where("offer_id != 0"), "availability_state", "dph_total_usd", "gpu_name")
     w = Window.partitionBy("offer_id").orderBy("ts")
     # All later polls, as a growing frame over descending time (evaluated
     # incrementally; an unbounded-following frame would be recomputed per row).

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions import count_when, gpu_bucket, percent, price_per_gpu, type_or_any
-from offerlens.operators.quantiles import QuantileFrame, hybrid_quantiles, join_on_keys
+from offerlens.operators.quantiles import QuantileFrame
 from offerlens.operators.snapshots import available_priced, latest_snapshot
 
 ROLLUP_KEYS = ["date", "gpu_name", "geolocation", "type"]
@@ -15,9 +15,6 @@ ROLLUP_COLUMNS = ROLLUP_KEYS + [
     "rented_offers", "available_offers", "utilization_pct", "median_price_rented",
     "median_price_avail", "p10_price_avail", "p90_price_avail"]
 
-# Accuracy of the approximate quantile sketches: rank error at most 1/accuracy.
-APPROX_ACCURACY = 10_000
-
 
 def rollup_input(offers: DataFrame) -> DataFrame:
     """Rows keyed for the daily rollup: UTC date, model, location, type
@@ -55,28 +52,6 @@ def rollup_from_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
         qf.quantile(0.9, 0).alias("p90_price_avail"))
 
 
-def approx_daily_rollup(offers: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """:func:`daily_rollup` with sketch-based price quantiles for large
-    groups (see :func:`hybrid_quantiles`); counts and utilization are exact."""
-    rows = rollup_input(offers)
-    rented = F.col("rented")
-    counts = (rows.groupBy(*ROLLUP_KEYS)
-              .agg(count_when(rented == 1).alias("rented_offers"),
-                   count_when(rented == 0).alias("available_offers"),
-                   F.count(F.lit(1)).alias("_rows"))
-              .withColumn("utilization_pct",
-                          percent(F.col("rented_offers"), F.col("_rows"), 2)).drop("_rows"))
-    priced = rows.where(rented.isin(0, 1))
-    q = hybrid_quantiles(priced, [*ROLLUP_KEYS, "rented"], F.col("dph_total_usd"),
-                         {"p10": 0.1, "p50": 0.5, "p90": 0.9}, accuracy)
-    side = (q.groupBy(*ROLLUP_KEYS)
-            .agg(F.max(F.when(rented == 1, F.col("p50"))).alias("median_price_rented"),
-                 F.max(F.when(rented == 0, F.col("p50"))).alias("median_price_avail"),
-                 F.max(F.when(rented == 0, F.col("p10"))).alias("p10_price_avail"),
-                 F.max(F.when(rented == 0, F.col("p90"))).alias("p90_price_avail")))
-    return join_on_keys(counts, side, ROLLUP_KEYS, "left").select(*ROLLUP_COLUMNS)
-
-
 def _side_prices(offers: DataFrame) -> DataFrame:
     rented = F.col("rented")
     return (offers.where(F.col("dph_total_usd").isNotNull() & (F.col("num_gpus") > 0)
@@ -97,15 +72,12 @@ def price_distribution(offers: DataFrame) -> DataFrame:
         qf.quantile(0.9).alias("p90"))
 
 
-def approx_price_quantiles(offers: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Exact count and p10/median/p90 of per-GPU prices per model and side,
-    sketch-based for large groups (see :func:`hybrid_quantiles`)."""
-    prices = _side_prices(offers)
-    counts = prices.groupBy("gpu_name", "side").agg(F.count(F.lit(1)).alias("prices"))
-    q = hybrid_quantiles(prices, ["gpu_name", "side"], F.col("price_per_gpu"),
-                         {"p10": 0.1, "median": 0.5, "p90": 0.9}, accuracy)
-    return join_on_keys(counts, q, ["gpu_name", "side"], "left").select(
-        "gpu_name", "side", "prices", "p10", "median", "p90")
+def price_quantiles(offers: DataFrame) -> DataFrame:
+    """Count and exact p10/median/p90 of per-GPU prices per model and side."""
+    qf = QuantileFrame(_side_prices(offers), ["gpu_name", "side"], F.col("price_per_gpu"))
+    return qf.frame.groupBy("gpu_name", "side").agg(
+        qf.count().alias("prices"), qf.quantile(0.1).alias("p10"), qf.quantile(0.5).alias("median"),
+        qf.quantile(0.9).alias("p90"))
 
 
 def ordered_prefix(rows: DataFrame, partition: list[str], order_col: str, tiebreak: str,

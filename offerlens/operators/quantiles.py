@@ -4,10 +4,11 @@ A quantile over n sorted values is the value at position q x (n - 1),
 interpolated linearly between its neighbours.  Instead of gathering each
 group's values into one buffer, the values are first counted per
 ``(group, slice, value)`` (a partial/final hash aggregate, so a hot group is
-reduced map-side), then a window over the *distinct* values of each group
-accumulates the counts.  The rank-r value is the smallest value whose
-cumulative count exceeds r.  Memory per group is bounded by its number of
-distinct values, not its number of rows.
+reduced map-side).  The counts are summed per range of values 1% wide and
+accumulated over the ranges of a group; inside each range a window over its
+distinct values completes the running count.  The rank-r value is the smallest
+value whose cumulative count exceeds r.  No task holds more than the ranges of a
+group or the distinct values of one range.
 """
 
 from __future__ import annotations
@@ -18,6 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _N, _TOTAL, _CUM, _SLICE, _VALUE = "_q_n", "_q_total", "_q_cum", "_q_slice", "_q_value"
+_RANGE = "_q_range"
+
+
+def value_range(value: Column) -> Column:
+    """Number of the range, 1% wide, that holds a value; rises with the value."""
+    size = F.floor(F.log(F.abs(value)) * 100) + 100_000
+    return F.when(value == 0, F.lit(0)).when(F.isnan(value), F.lit(1 << 40)).otherwise(F.signum(value) * size).cast("long")
 
 
 class QuantileFrame:
@@ -37,13 +45,19 @@ class QuantileFrame:
                              value.alias(_VALUE), w.alias("_q_w"))
                    .groupBy(*self.keys, _SLICE, _VALUE)
                    .agg(F.sum("_q_w").alias(_N)))
+        valued = F.when(F.col(_VALUE).isNotNull(), F.col(_N)).otherwise(F.lit(0))
+        ranged = counted.withColumn(_RANGE, value_range(F.col(_VALUE)))
         part = Window.partitionBy(*self.keys, _SLICE)
-        running = part.orderBy(F.col(_VALUE).asc_nulls_last()).rowsBetween(
+        lower = part.orderBy(F.col(_RANGE).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+        in_range = [*self.keys, _SLICE, _RANGE]
+        ranges = (ranged.groupBy(*in_range).agg(F.sum(valued).alias("_q_in_range"))
+                  .select(*in_range, F.sum("_q_in_range").over(part).alias(_TOTAL),
+                          F.coalesce(F.sum("_q_in_range").over(lower), F.lit(0)).alias("_q_lower")))
+        running = Window.partitionBy(*in_range).orderBy(F.col(_VALUE).asc_nulls_last()).rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
-        valued = F.when(F.col(_VALUE).isNotNull(), F.col(_N)).otherwise(F.lit(0))
-        self.frame = (counted
-                      .withColumn(_TOTAL, F.sum(valued).over(part))
-                      .withColumn(_CUM, F.sum(valued).over(running)))
+        self.frame = (join_on_keys(ranged, ranges, in_range)
+                      .withColumn(_CUM, F.col("_q_lower") + F.sum(valued).over(running))
+                      .drop(_RANGE, "_q_lower"))
 
     def _in_slice(self, slice_value) -> Column:
         return F.lit(True) if slice_value is None else (F.col(_SLICE) == F.lit(slice_value))
@@ -98,30 +112,3 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     rest = [c for c in right.columns if c not in keys]
     return l.join(r, cond, how).select(*[F.col(f"_l.{c}") for c in left.columns],
                                        *[F.col(f"_r.{c}") for c in rest])
-
-
-def hybrid_quantiles(df: DataFrame, keys: Sequence[str], value: Column, probs: dict[str, float],
-                     accuracy: int = 10_000, exact_below: int = 1_000) -> DataFrame:
-    """``keys`` + one column per entry of ``probs``: quantiles of the
-    non-NULL ``value`` per group, each within 1% of the group's count of the
-    exact rank.
-
-    Groups with at most ``exact_below`` values get exact continuous
-    quantiles (a sketch returns stored elements, which for a handful of
-    values can sit far from an interpolated quantile).  Larger groups use
-    ``percentile_approx``: a mergeable sketch with rank error at most
-    n / ``accuracy``, fixed memory per group.  The per-group counts are a
-    small table joined back (AQE broadcasts it once measured).
-    """
-    rows = df.select(*keys, value.alias("_qv")).where(F.col("_qv").isNotNull())
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_qn"))
-    tagged = join_on_keys(rows, counts, keys)
-    small = tagged.where(F.col("_qn") <= F.lit(int(exact_below)))
-    exact = QuantileFrame(small, keys, F.col("_qv"))
-    exact_part = exact.frame.groupBy(*keys).agg(
-        *[exact.quantile(q).alias(name) for name, q in probs.items()])
-    sketch = F.percentile_approx(F.col("_qv"), list(probs.values()), int(accuracy))
-    large = (tagged.where(F.col("_qn") > F.lit(int(exact_below)))
-             .groupBy(*keys).agg(sketch.alias("_qs"))
-             .select(*keys, *[F.col("_qs")[i].alias(name) for i, name in enumerate(probs)]))
-    return exact_part.unionByName(large)

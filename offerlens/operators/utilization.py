@@ -139,12 +139,12 @@ def rolling_utilization(offers: DataFrame, seconds: int = 3600) -> DataFrame:
     one row per poll time of each model, so a dominant model does not put
     its raw rows into one partition."""
     state = F.col("availability_state")
+    price = F.nanvl("dph_total_usd", F.lit(None)).cast("decimal(30,10)")
     per_poll = (offers.where(F.col("gpu_name").isNotNull())
                 .groupBy("gpu_name", "ts")
                 .agg(count_when(state == "rented").alias("_r"),
                      count_when(state == "available").alias("_a"),
-                     F.sum(F.col("dph_total_usd").cast("decimal(30,10)")).alias("_ps"),
-                     F.count("dph_total_usd").alias("_pn")))
+                     F.sum(price).alias("_ps"), F.count(price).alias("_pn")))
     w = (Window.partitionBy("gpu_name").orderBy(F.unix_seconds(F.col("ts")))
          .rangeBetween(-int(seconds), 0))
     rolled = per_poll.select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import intervals, latest, lifecycle, quality
-from offerlens.plans.sql_helpers import GPUS_SQL, half_up_sql, pct_sql
+from offerlens.plans.sql_helpers import half_up_sql, pct_sql
 from offerlens.sources import offers_in
 
 
@@ -84,13 +84,6 @@ DEVICE_OCCUPANCY_WINDOW_SQL = _device_sql(
     "b", "b AS (SELECT TIMESTAMPTZ '2026-03-05 00:00:00+00' AS s, "
          "TIMESTAMPTZ '2026-03-06 00:00:00+00' AS u)")
 
-SAMPLE_OCCUPANCY_SQL = f"""
-SELECT gpu_name, {GPUS_SQL} AS gpus, count(*) AS samples,
-  {pct_sql("count(*) FILTER (WHERE rentable = 0)", "count(*)", 2)} AS time_pct_assumed,
-  {pct_sql("count(*) FILTER (WHERE rented = 1)", "count(*)", 2)} AS time_pct_api
-FROM offer_snapshots GROUP BY ALL
-"""
-
 MACHINE_OCCUPANCY_SQL = f"""
 WITH {DEFAULT_BOUNDS_CTE}, iv AS ({_intervals_sql("b")}),
 a AS (SELECT machine_id, count(DISTINCT offer_id) AS offers, sum(sec) AS t,
@@ -103,21 +96,6 @@ SELECT machine_id, offers, {_hours_sql("t")} AS total_hours,
 FROM a WHERE t > 0
 """
 
-SEGMENT_OCCUPANCY_SQL = f"""
-WITH {DEFAULT_BOUNDS_CTE}, iv AS ({_intervals_sql("b")}),
-a AS (SELECT gpu_name, {GPUS_SQL} AS gpus, count(DISTINCT offer_id) AS offers, sum(sec) AS t,
-        sum(CASE WHEN rentable <> 0 THEN sec ELSE 0 END) AS av,
-        sum(CASE WHEN rentable = 0 THEN sec ELSE 0 END) AS asr,
-        sum(CASE WHEN rentable IS NULL THEN sec ELSE 0 END) AS unk,
-        sum(CASE WHEN rented = 1 THEN sec ELSE 0 END) AS api
-      FROM iv GROUP BY ALL)
-SELECT gpu_name, gpus, offers, {_hours_sql("t")} AS total_hours,
-  {_hours_sql("av")} AS available_hours, {_hours_sql("asr")} AS assumed_rented_hours,
-  {_hours_sql("unk")} AS unknown_hours, {_hours_sql("api")} AS api_rented_hours,
-  {pct_sql("asr", "t", 2)} AS assumed_rented_pct, {pct_sql("api", "t", 2)} AS api_rented_pct
-FROM a WHERE t > 0
-"""
-
 OFFER_LIFETIMES_SQL = """
 SELECT offer_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS samples,
   count(DISTINCT ts) AS polls, count(DISTINCT machine_id) AS machines,
@@ -225,7 +203,7 @@ FROM p WHERE rn > 1 AND prev_st IS DISTINCT FROM st GROUP BY ALL
 STATE_DURATIONS_SQL = """
 WITH s AS (
   SELECT offer_id, ts, arg_max_null(availability_state, row_id) AS st,
-    arg_max_null(gpu_name, row_id) AS g FROM offer_snapshots GROUP BY offer_id, ts),
+    arg_max_null(gpu_name, row_id) AS g FROM offer_snapshots WHERE offer_id <> 0 GROUP BY offer_id, ts),
 m AS (
   SELECT *, lead(ts) OVER w AS nts,
     CASE WHEN row_number() OVER w = 1 OR lag(st) OVER w IS DISTINCT FROM st THEN 1 ELSE 0 END AS start
@@ -246,7 +224,7 @@ PRICE_CUTS_SQL = """
 WITH s AS (
   SELECT offer_id, ts, arg_max_null(availability_state, row_id) AS st,
     arg_max_null(dph_total_usd, row_id) AS p, arg_max_null(gpu_name, row_id) AS g
-  FROM offer_snapshots GROUP BY offer_id, ts),
+  FROM offer_snapshots WHERE offer_id <> 0 GROUP BY offer_id, ts),
 m AS (
   SELECT *, lag(st) OVER w AS pst, lag(p) OVER w AS pp,
     min(CASE WHEN st = 'rented' THEN ts END) OVER (PARTITION BY offer_id ORDER BY ts

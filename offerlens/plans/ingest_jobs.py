@@ -24,7 +24,7 @@ from offerlens.schema import (
 from offerlens.session import new_run_dir
 from offerlens.sources import (
     append_partitioned, read_legacy_export, read_listing_dump, read_parquet,
-    read_poll_responses, spread, table_path,
+    read_poll_responses, table_path,
 )
 
 SEGMENT_SORT = ["gpu_name", "num_gpus", "ts"]
@@ -72,7 +72,7 @@ def ingest_landed_polls(responses: DataFrame, paths: IngestPaths) -> None:
     the small reject list is shuffled and joined back; bodies are shuffled
     once, for the de-duplication of the accepted lines.
     """
-    envelope.rejected_polls(spread(responses)).write.mode("append").parquet(paths.quarantine)
+    envelope.rejected_polls(responses).write.mode("append").parquet(paths.quarantine)
     rejected = read_parquet(responses.sparkSession, paths.quarantine, REJECTED_POLLS)
     append_offers(landed_offers(envelope.dedupe_lines(responses), rejected), paths.table)
 
@@ -103,7 +103,7 @@ def run_ingest_landed_polls(spark: SparkSession, folder: str) -> DataFrame:
 def run_rejected_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Landed polls that must be discarded, with the first failing line
     (repeated lines cannot change it, so bodies are not shuffled)."""
-    return envelope.rejected_polls(spread(_landing(spark, folder)))
+    return envelope.rejected_polls(_landing(spark, folder))
 
 
 def run_unwrap_offers(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import clearing, pricing, utilization
 from offerlens.operators.intervals import default_window
-from offerlens.plans.sql_helpers import GPUS_SQL, TIER_SQL, pct_sql
+from offerlens.plans.sql_helpers import TIER_SQL, pct_sql
 from offerlens.session import new_run_dir
 from offerlens.schema import ROLLUP
 from offerlens.sources import offers_in, overwrite_partitions, read_parquet
@@ -69,16 +69,6 @@ RELIABILITY_BAND_UTILIZATION_SQL = _flag_sql("gpu_name, band", """(SELECT *, CAS
   WHEN reliability2 < 0.95 THEN '[0.9,0.95)' WHEN reliability2 < 0.99 THEN '[0.95,0.99)'
   ELSE '[0.99,inf)' END AS band FROM offer_snapshots)""")
 
-PRICE_INDEX_DAILY_SQL = f"""
-SELECT CAST(ts AS DATE) AS date, gpu_name, {GPUS_SQL} AS gpus, count(*) AS samples,
-  count(*) FILTER (WHERE rented = 0) AS available_samples,
-  count(*) FILTER (WHERE rented = 1) AS rented_samples,
-  quantile_cont(dph_total_usd / num_gpus, 0.5) FILTER (WHERE rented = 0) AS median_available_price_per_gpu,
-  quantile_cont(dph_total_usd / num_gpus, 0.5) FILTER (WHERE rented = 1) AS median_rented_price_per_gpu
-FROM offer_snapshots WHERE dph_total_usd IS NOT NULL AND num_gpus > 0 AND rented IN (0, 1)
-GROUP BY ALL
-"""
-
 TIER_UTILIZATION_SQL = f"""
 SELECT tier, gpu_name, rented_count, available_count, {_occ_sql()} AS occupancy
 FROM (SELECT {TIER_SQL} AS tier, gpu_name, {_STATE_COUNTS} FROM offer_snapshots GROUP BY ALL)
@@ -273,8 +263,8 @@ def run_price_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketch-based per-GPU price quantiles per model and side."""
-    return pricing.approx_price_quantiles(_offers(spark, folder))
+    """Per-GPU price quantiles per model and side; exact, so within any error bound."""
+    return pricing.price_quantiles(_offers(spark, folder))
 
 
 def run_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,8 +273,8 @@ def run_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_approx_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily rollup with sketch-based price quantiles."""
-    return pricing.approx_daily_rollup(_offers(spark, folder))
+    """The daily rollup; its quantiles are exact, so within any error bound."""
+    return pricing.daily_rollup(_offers(spark, folder))
 
 
 def write_daily_rollup(offers: DataFrame, path: str) -> None:

@@ -11,66 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import latest, snapshots
-from offerlens.plans.sql_helpers import GPUS_SQL, half_up_sql, mean_sql
+from offerlens.plans.sql_helpers import half_up_sql, mean_sql
 from offerlens.session import new_run_dir
 from offerlens.sources import export_tsv, offers_in, read_tsv_as_text
 
 
-def _report_sql(split_expr: str | None, where: str = "TRUE") -> str:
-    split_col = f"{split_expr} AS verification, " if split_expr else ""
-    split_key = "verification, " if split_expr else ""
-    part = "PARTITION BY verification " if split_expr else ""
-    return f"""
-WITH cur AS (
-  SELECT {split_col}*, {GPUS_SQL} AS gpus FROM offer_snapshots
-  WHERE ts = (SELECT max(ts) FROM offer_snapshots) AND ({where})),
-stats AS (
-  SELECT {split_key}gpu_name, gpus, count(*) AS offers_total,
-    count(*) FILTER (WHERE rentable = 1) AS offers_avail,
-    count(*) FILTER (WHERE rentable = 0) AS offers_util_assumed,
-    count(*) FILTER (WHERE rented = 1) AS offers_util_api,
-    count(*) FILTER (WHERE rentable = 0 AND coalesce(rented, 0) = 0) AS offers_unflagged,
-    count(*) FILTER (WHERE rentable IS NULL) AS offers_rentable_unknown,
-    {mean_sql("CASE WHEN rentable = 1 THEN dph_total_usd END")} AS pa,
-    {mean_sql("CASE WHEN rentable = 0 THEN dph_total_usd END")} AS pu,
-    avg(num_gpus) AS mg,
-    count(*) FILTER (WHERE verified = 1) AS verified_offers,
-    count(*) FILTER (WHERE deverified = 1) AS deverified_offers
-  FROM cur GROUP BY ALL),
-hist AS (
-  SELECT gpu_name, {GPUS_SQL} AS gpus, count(*) AS n,
-    count(*) FILTER (WHERE rentable = 0) AS a, count(*) FILTER (WHERE rented = 1) AS r
-  FROM offer_snapshots WHERE gpu_name IS NOT NULL GROUP BY ALL),
-rounded AS (
-  SELECT s.*,
-    {half_up_sql("100.0 * offers_util_assumed / offers_total", 1)} AS util_pct_assumed,
-    {half_up_sql("100.0 * offers_util_api / offers_total", 1)} AS util_pct_api,
-    {half_up_sql("pa", 3)} AS price_avail_avg,
-    {half_up_sql("pu", 3)} AS price_util_avg,
-    coalesce({half_up_sql("100.0 * h.a / h.n", 2)}, 0.0) AS time_pct_assumed,
-    coalesce({half_up_sql("100.0 * h.r / h.n", 2)}, 0.0) AS time_pct_api,
-    coalesce(h.n, 0) AS occupancy_samples
-  FROM stats s LEFT JOIN hist h ON s.gpu_name = h.gpu_name AND s.gpus = h.gpus)
-SELECT {split_key}
-  CAST(dense_rank() OVER ({part}ORDER BY offers_util_assumed DESC, util_pct_assumed DESC,
-                          offers_avail DESC) AS INTEGER) AS util_rank,
-  gpu_name, gpus, offers_total, offers_avail, offers_util_assumed, offers_util_api,
-  offers_unflagged, offers_rentable_unknown, util_pct_assumed, util_pct_api,
-  price_avail_avg, price_util_avg,
-  {half_up_sql("price_util_avg * util_pct_assumed / 100.0 / nullif(mg, 0)", 4)} AS ex_price_per_gpu,
-  verified_offers, deverified_offers, time_pct_assumed, time_pct_api, occupancy_samples
-FROM rounded
-"""
-
-
-LATEST_REPORT_SQL = _report_sql(None)
-
-LATEST_REPORT_BY_VERIFICATION_SQL = _report_sql(
-    "CASE WHEN verified = 1 THEN 'verified' ELSE 'other' END")
-
-LATEST_REPORT_FILTERED_SQL = _report_sql(
-    None, "(lower(gpu_name) LIKE '%4090%' OR lower(gpu_name) LIKE '%5090%') AND num_gpus IN (1, 2, 4)")
-
 LATEST_UTILIZATION_SQL = f"""
 SELECT gpu_name, coalesce(type, 'any') AS type,
   CASE WHEN verified = 1 THEN 'verified' WHEN deverified = 1 THEN 'deverified'

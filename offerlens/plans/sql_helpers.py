@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-# Machine-size bucket of num_gpus.
-GPUS_SQL = ("CASE WHEN num_gpus BETWEEN 1 AND 10 THEN CAST(num_gpus AS VARCHAR) || 'x' "
-            "WHEN num_gpus > 10 THEN '10x+' ELSE 'unknown' END")
-
 # Host tier as consumers use it: deverified wins; NULL flags give no tier.
 TIER_SQL = ("CASE WHEN deverified = 1 THEN 'deverified' "
             "WHEN verified = 1 AND deverified = 0 THEN 'verified' "

@@ -63,7 +63,9 @@ def read_landed_jsonl(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([f for f in POLL_RESPONSES.fields if f.name not in ("file_name", "line")])
     raw = spark.read.schema(schema).json(path)
     state = F.lower(F.trim(F.col("source_state")))
-    line = F.coalesce(*[F.when(state == k, F.lit(v)) for k, v in STATE_LINES.items()], F.lit(0))
+    # Lines of unknown states must not share a number, or all but one would count as repeats.
+    other = (F.pmod(F.xxhash64("source_state", "body"), F.lit(1 << 30)) + 10).cast("int")
+    line = F.coalesce(*[F.when(state == k, F.lit(v)) for k, v in STATE_LINES.items()], other)
     return raw.select(F.col("_metadata.file_path").alias("file_name"), line.alias("line"),
                       "ts", "source_state", "body")
 

@@ -59,14 +59,12 @@ def test_approx_active_machines_within_five_percent(spark, sf001):
         assert approx[k]["samples"] == e["samples"]
 
 
-@pytest.mark.parametrize("exact_below", [0, 5, 1000])
-def test_hybrid_switch_keeps_band(spark, exact_below):
+def test_quantiles_over_value_ranges(spark):
+    import numpy as np
     from pyspark.sql import functions as F
-    from offerlens.operators.quantiles import hybrid_quantiles
-    df = spark.range(0, 2000).select((F.col("id") % 3).alias("g"), (F.col("id") * 1.0).alias("v"))
-    out = {r["g"]: r["m"] for r in hybrid_quantiles(df, ["g"], F.col("v"), {"m": 0.5},
-                                                     exact_below=exact_below).collect()}
-    for g, m in out.items():
-        n = len(range(g, 2000, 3))
-        lo, hi = (g + 3 * 0.49 * (n - 1)), (g + 3 * 0.51 * (n - 1))
-        assert lo <= m <= hi
+    from offerlens.operators.quantiles import QuantileFrame
+    values = [-3.5, -3.49, 0.0, 0.0, 1e-9, 1.0, 1.001, 1.002, 1.002, 7.0, 1e9, None]
+    qf = QuantileFrame(spark.createDataFrame([("g", v) for v in values], "g string, v double"), ["g"], F.col("v"))
+    probs = [0.0, 0.1, 0.33, 0.5, 0.77, 1.0]
+    row = qf.frame.groupBy("g").agg(*[qf.quantile(q).alias(f"q{i}") for i, q in enumerate(probs)]).first()
+    assert list(row)[1:] == pytest.approx(list(np.quantile(values[:-1], probs)))
