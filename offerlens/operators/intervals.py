@@ -6,12 +6,10 @@ cut at ``until``.  Gaps are not capped; a row followed by another at the
 same ts gets zero seconds.
 
 Skew: ``offer_id = 0`` collects every unparsable id and can hold a large
-share of all rows, so no window ever runs over an offer's raw rows.  Rows are
-first reduced to one row per ``(offer_id, ts)`` (partial/final aggregate:
-the hot offer spreads over its poll times), the "next ts" window runs over
-those distinct poll times (bounded by the number of polls, not by data
-volume), and the result is joined back on ``(offer_id, ts)``; AQE's
-skew-join handling splits a hot ``(offer_id, ts)`` partition if one appears.
+share of all rows, so no window ever runs over an offer's raw rows.  Only the
+last row of an offer in a poll has a positive interval, so the reports first
+reduce the table to one row per offer and poll, then look up the offer's next
+poll.  Intervals of single rows are found the same way over blocks of row ids.
 """
 
 from __future__ import annotations
@@ -22,10 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions import gpu_bucket, percent, round_half_up
-from offerlens.operators.snapshots import time_window
+from offerlens.operators.snapshots import PARTITION_DATE, time_window
 
 DEFAULT_POLL_SEC = 360
 MIN_POLL_SEC = 360
+# Row ids per block when an offer's rows of one poll are gathered.
+DEFAULT_BLOCK_ROWS = 1 << 16
 
 
 def add_seconds(ts: Column, seconds: int) -> Column:
@@ -47,34 +47,55 @@ def _bound(value) -> Column | None:
     return F.lit(value).cast("timestamp")
 
 
-def state_intervals(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC,
-                    since=None, until=None) -> DataFrame:
-    """Every row of ``offers`` (within ``since <= ts <= until`` when given)
-    with ``start_ts``, ``end_ts`` and ``seconds`` of its interval.  Rows
-    before ``since`` are dropped first, so no state carries in."""
+def poll_intervals(offers: DataFrame, columns: Sequence[str], poll_sec: int = DEFAULT_POLL_SEC,
+                   since=None, until=None) -> DataFrame:
+    """One row per offer and poll time within ``since <= ts <= until``.
+
+    ``seconds`` is the length of the interval that begins there and ``columns``
+    are those of the row it belongs to, the offer's last at that time.
+    ``samples`` counts the offer's rows and ``first`` holds the machine and model
+    of the first one.  Rows before ``since`` are dropped first, so no state
+    carries in."""
     since_c, until_c = _bound(since), _bound(until)
-    rows = time_window(offers, since_c, until_c)
-    per_poll = (rows.groupBy("offer_id", "ts")
-                .agg(F.max("row_id").alias("_last_row_id"))
-                .withColumn("_next_ts", F.lead("ts").over(
-                    Window.partitionBy("offer_id").orderBy("ts"))))
-    joined = rows.join(per_poll, on=["offer_id", "ts"], how="inner")
-    end_ts = F.when(F.col("row_id") == F.col("_last_row_id"),
-                    F.coalesce(F.col("_next_ts"), add_seconds(F.col("ts"), poll_sec))
-                    ).otherwise(F.col("ts"))
-    if until_c is not None:
-        end_ts = F.least(end_ts, until_c)
-    return (joined
-            .withColumn("start_ts", F.col("ts"))
-            .withColumn("end_ts", end_ts)
-            .withColumn("seconds", F.unix_seconds(F.col("end_ts")) - F.unix_seconds(F.col("ts")))
-            .drop("_last_row_id", "_next_ts"))
-
-
-def interval_table(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:
-    """``row_id, offer_id, start_ts, end_ts, seconds`` over the whole table."""
-    return state_intervals(offers, poll_sec).select(
-        "row_id", "offer_id", "start_ts", "end_ts", "seconds")
+    polls = (time_window(offers, since_c, until_c).groupBy("offer_id", "ts")
+             .agg(F.max_by(F.struct(*columns), "row_id").alias("_last"),
+                  F.min_by(F.struct("machine_id", "gpu_name"), "row_id").alias("first"),
+                  F.count(F.lit(1)).alias("samples")))
+    end_ts = _interval_end(Window.partitionBy("offer_id").orderBy("ts"), poll_sec, until_c)
+    return polls.select("offer_id", "ts", "first", "samples", "_last.*",
+                        (F.unix_seconds(end_ts) - F.unix_seconds("ts")).alias("seconds"))
+
+
+def _interval_end(order, poll_sec: int, until: Column | None) -> Column:
+    end_ts = F.coalesce(F.lead("ts").over(order), add_seconds(F.col("ts"), poll_sec))
+    return end_ts if until is None else F.least(end_ts, until)
+
+
+def state_intervals(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC, since=None, until=None,
+                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``row_id, offer_id, start_ts, end_ts, seconds`` of every row within the bounds.
+
+    An offer's rows in one poll are gathered in blocks of ``block_rows`` row ids; the
+    last row of a block lasts until the offer's next block, all others end at once."""
+    until_c = _bound(until)
+    blocks = (time_window(offers, _bound(since), until_c)
+              .groupBy("offer_id", "ts", F.floor(F.col("row_id") / F.lit(int(block_rows))).alias("_block"))
+              .agg(F.collect_list("row_id").alias("_rows"), F.max("row_id").alias("_last")))
+    order = Window.partitionBy("offer_id").orderBy("ts", "_block")
+    rows = (blocks.withColumn("_end", _interval_end(order, poll_sec, until_c))
+            .select("offer_id", F.col("ts").alias("start_ts"), "_last", "_end",
+                    F.explode("_rows").alias("row_id")))
+    end_ts = F.when(F.col("row_id") == F.col("_last"), F.col("_end")).otherwise(F.col("start_ts"))
+    return rows.select("row_id", "offer_id", "start_ts", end_ts.alias("end_ts"),
+                       (F.unix_seconds(end_ts) - F.unix_seconds("start_ts")).alias("seconds"))
+
+
+def _check_order(offers: DataFrame, since, until) -> None:
+    """Reject reversed bounds given as values (columns are only known to the query)."""
+    if since is None or until is None or isinstance(since, Column) or isinstance(until, Column):
+        return
+    if offers.sparkSession.range(1).select(_bound(until) <= _bound(since)).first()[0]:
+        raise ValueError("until must be later than since")
 
 
 def _hours(seconds: Column) -> Column:
@@ -107,15 +128,14 @@ def offer_occupancy(offers: DataFrame, since=None, until=None, poll_sec: int = D
     """
     if limit is not None and limit < 0:
         raise ValueError("limit must not be negative")
-    if isinstance(since, str) and isinstance(until, str) and until <= since:
-        raise ValueError("until must be later than since")
+    _check_order(offers, since, until)
     poll = max(int(poll_sec), MIN_POLL_SEC)
     since_c, until_c = _window_bounds(offers, poll, since, until)
-    iv = state_intervals(offers, poll, since_c, until_c)
+    polls = poll_intervals(offers, ["rentable", "rented"], poll, since_c, until_c)
     rentable = F.col("rentable")
-    agg = iv.groupBy("offer_id").agg(
-        F.min_by(F.struct("machine_id", "gpu_name"), F.struct("ts", "row_id")).alias("_first"),
-        F.count(F.lit(1)).alias("samples"),
+    agg = polls.groupBy("offer_id").agg(
+        F.min_by("first", "ts").alias("_first"),
+        F.sum("samples").alias("samples"),
         F.sum("seconds").cast("long").alias("_total"),
         _sec_when(rentable.isNotNull() & (rentable != 0)).alias("_avail"),
         _sec_when(rentable == 0).alias("_assumed"),
@@ -161,9 +181,10 @@ def device_occupancy(offers: DataFrame, since=None, until=None,
     model of each interval's own row.  No bounds means the whole history;
     there is no poll floor or sample minimum.  Groups without time are
     dropped."""
-    iv = state_intervals(offers, poll_sec, _bound(since), _bound(until))
+    _check_order(offers, since, until)
+    polls = poll_intervals(offers, ["machine_id", "gpu_name", "rented"], poll_sec, since, until)
     keys = ["offer_id", "machine_id", "gpu_name"]
-    agg = iv.groupBy(*keys).agg(F.sum("seconds").cast("long").alias("_total"),
+    agg = polls.groupBy(*keys).agg(F.sum("seconds").cast("long").alias("_total"),
                                 _sec_when(F.col("rented") == 1).alias("_rented"))
     return (agg.where(F.col("_total") > 0)
             .select(*keys,
@@ -173,20 +194,29 @@ def device_occupancy(offers: DataFrame, since=None, until=None,
             .orderBy(F.col("rented_pct").desc(), F.col("rented_hours").desc(), *keys))
 
 
-def _grouped_occupancy(offers: DataFrame, keys: Sequence[str], extra_keys: dict[str, Column],
-                       with_available: bool, poll_sec: int, since, until) -> DataFrame:
+def _grouped_occupancy(offers: DataFrame, keys: dict[str, Column], with_available: bool,
+                       poll_sec: int, since, until) -> DataFrame:
+    """Occupancy per ``keys`` of each interval's own row.  Offers count for every
+    group in which they have a row, also one without time."""
+    _check_order(offers, since, until)
     since_c, until_c = _window_bounds(offers, poll_sec, since, until)
-    iv = state_intervals(offers, poll_sec, since_c, until_c)
-    for name, expr in extra_keys.items():
-        iv = iv.withColumn(name, expr)
+    keyed = offers.select("row_id", "ts", "offer_id", "machine_id", "gpu_name", "rentable", "rented",
+                          *([PARTITION_DATE] if PARTITION_DATE in offers.columns else []),
+                          *[expr.alias(f"_{name}") for name, expr in keys.items()])
+    polls = poll_intervals(keyed, [*[f"_{name}" for name in keys], "rentable", "rented"], poll_sec, since_c, until_c)
     rentable = F.col("rentable")
-    aggs = [F.count_distinct("offer_id").alias("offers"),
-            F.sum("seconds").cast("long").alias("_total"),
-            _sec_when(rentable.isNotNull() & (rentable != 0)).alias("_avail"),
-            _sec_when(rentable == 0).alias("_assumed"),
-            _sec_when(rentable.isNull()).alias("_unknown"),
-            _sec_when(F.col("rented") == 1).alias("_api")]
-    agg = iv.groupBy(*keys).agg(*aggs).where(F.col("_total") > 0)
+    named = [F.col(f"_{name}").alias(name) for name in keys]
+    timed = polls.groupBy(*named, "offer_id").agg(
+        F.sum("seconds").alias("_total"),
+        _sec_when(rentable.isNotNull() & (rentable != 0)).alias("_avail"),
+        _sec_when(rentable == 0).alias("_assumed"), _sec_when(rentable.isNull()).alias("_unknown"),
+        _sec_when(F.col("rented") == 1).alias("_api"))
+    sums = [c for c in timed.columns if c not in keys and c != "offer_id"]
+    seen = time_window(keyed, since_c, until_c).select(*named, "offer_id").distinct()
+    per_offer = (timed.unionByName(seen, allowMissingColumns=True).groupBy(*keys, "offer_id")
+                 .agg(*[F.sum(c).alias(c) for c in sums]))
+    agg = (per_offer.groupBy(*keys).agg(F.count(F.lit(1)).alias("offers"), *[F.sum(c).alias(c) for c in sums])
+           .where(F.col("_total") > 0))
     cols = [*keys, "offers", _hours(F.col("_total")).alias("total_hours")]
     if with_available:
         cols.append(_hours(F.col("_avail")).alias("available_hours"))
@@ -203,11 +233,11 @@ def machine_occupancy(offers: DataFrame, since=None, until=None,
                       poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:
     """Occupancy per physical machine, adding the intervals of all offers
     listed on it (each interval counts for its own row's machine)."""
-    return _grouped_occupancy(offers, ["machine_id"], {}, False, poll_sec, since, until)
+    return _grouped_occupancy(offers, {"machine_id": F.col("machine_id")}, False, poll_sec, since, until)
 
 
 def segment_occupancy(offers: DataFrame, since=None, until=None,
                       poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:
     """Occupancy hours per model and machine-size bucket of each interval's row."""
-    return _grouped_occupancy(offers, ["gpu_name", "gpus"], {"gpus": gpu_bucket()}, True,
+    return _grouped_occupancy(offers, {"gpu_name": F.col("gpu_name"), "gpus": gpu_bucket()}, True,
                               poll_sec, since, until)

@@ -3,7 +3,7 @@ changes and time to rent.
 
 Hot keys: ``offer_id = 0`` mixes all unparsable ids.  Per-offer windows only
 run over one row per ``(offer_id, ts)`` (bounded by the number of polls), and
-row-level order within a poll is resolved in chunks of ``row_id``, so no
+row-level order within a poll is resolved in blocks of ``row_id``, so no
 single window partition grows with data volume.
 """
 
@@ -12,11 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.operators.intervals import DEFAULT_POLL_SEC, add_seconds
-from offerlens.operators.quantiles import QuantileFrame, join_on_keys
-
-# Rows per row_id chunk for row-level ordering inside one poll.
-DEFAULT_CHUNK_ROWS = 1 << 20
+from offerlens.operators.intervals import DEFAULT_BLOCK_ROWS, DEFAULT_POLL_SEC, add_seconds
+from offerlens.operators.quantiles import QuantileFrame
 
 
 def _hours_between(start: Column, end: Column) -> Column:
@@ -84,45 +81,25 @@ def state_transitions(offers: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transitions")))
 
 
-def previous_row_values(rows: DataFrame, value: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Adds ``_prev_value`` and ``_has_prev``: ``value`` of the offer's
-    previous row in (ts, row_id) order.
-
-    Rows are split into chunks ``(offer_id, ts, row_id div chunk_rows)``.
-    Inside a chunk a window orders by row_id (bounded by ``chunk_rows``);
-    the first row of a chunk takes the last value of the preceding chunk,
-    found by a window over the chunks of the offer (bounded by polls x
-    chunks per poll).
-    """
-    chunked = rows.withColumn("_chunk", F.floor(F.col("row_id") / F.lit(int(chunk_rows))))
-    in_chunk = Window.partitionBy("offer_id", "ts", "_chunk").orderBy("row_id")
-    local = (chunked
-             .withColumn("_prev_local", F.lag(value).over(in_chunk))
-             .withColumn("_first_in_chunk", F.row_number().over(in_chunk) == 1))
-    chunks = (local.groupBy("offer_id", "ts", "_chunk")
-              .agg(F.max_by(F.col(value), F.col("row_id")).alias("_chunk_last")))
-    by_offer = Window.partitionBy("offer_id").orderBy("ts", "_chunk")
-    chunks = chunks.select("offer_id", "ts", "_chunk",
-                           F.lag("_chunk_last").over(by_offer).alias("_prev_chunk_last"),
-                           F.lag(F.lit(True)).over(by_offer).isNotNull().alias("_chunk_has_prev"))
-    joined = local.join(chunks, on=["offer_id", "ts", "_chunk"], how="inner")
-    return (joined
-            .withColumn("_prev_value", F.when(F.col("_first_in_chunk"), F.col("_prev_chunk_last"))
-                        .otherwise(F.col("_prev_local")))
-            .withColumn("_has_prev", ~F.col("_first_in_chunk") | F.col("_chunk_has_prev"))
-            .drop("_chunk", "_prev_local", "_first_in_chunk", "_prev_chunk_last", "_chunk_has_prev"))
-
-
-def price_changes(offers: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def price_changes(offers: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every row whose ``dph_total_usd`` differs from the offer's previous
     row (ts, then row_id).  A value against NULL is a change; NULL against
-    NULL is not; an offer's first row never is."""
-    rows = offers.select("row_id", "offer_id", "ts", "dph_total_usd")
-    prev = previous_row_values(rows, "dph_total_usd", chunk_rows)
-    changed = prev.where(F.col("_has_prev")
-                         & ~F.col("_prev_value").eqNullSafe(F.col("dph_total_usd")))
-    return changed.select("row_id", "offer_id", "ts", F.col("_prev_value").alias("old_price"),
-                          F.col("dph_total_usd").alias("new_price"))
+    NULL is not; an offer's first row never is.
+
+    An offer's rows in one poll are gathered in blocks of ``block_rows`` row ids and
+    compared inside the block; its first row follows the last one of the offer's
+    previous block."""
+    block = F.floor(F.col("row_id") / F.lit(int(block_rows))).alias("_block")
+    blocks = offers.groupBy("offer_id", "ts", block).agg(
+        F.array_sort(F.collect_list(F.struct("row_id", F.col("dph_total_usd").alias("price")))).alias("_rows"))
+    before = F.lag(F.element_at("_rows", -1)).over(Window.partitionBy("offer_id").orderBy("ts", "_block"))
+    follow = F.concat(F.array("_before"), F.slice("_rows", 1, F.size("_rows") - 1))
+    pairs = F.zip_with("_rows", follow, lambda new, old: F.struct(
+        new["row_id"].alias("row_id"), old.isNotNull().alias("_follows"),
+        old["price"].alias("old_price"), new["price"].alias("new_price")))
+    changed = F.filter(pairs, lambda p: p["_follows"] & ~p["old_price"].eqNullSafe(p["new_price"]))
+    return (blocks.withColumn("_before", before).select("offer_id", "ts", F.inline(changed))
+            .select("row_id", "offer_id", "ts", "old_price", "new_price"))
 
 
 def first_rent(offers: DataFrame) -> DataFrame:
@@ -230,14 +207,10 @@ def state_durations(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> Data
     (exact, continuous, unrounded)."""
     spells = state_spells(offers, poll_sec)
     keys = ["gpu_name", "availability_state"]
-    counts = spells.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("spells"),
-        F.count_if(F.col("ended")).alias("ended_spells"),
-        F.avg("hours").alias("mean_hours"))
-    qf = QuantileFrame(spells, keys, F.col("hours"))
-    quantiles = qf.frame.groupBy(*keys).agg(qf.quantile(0.5).alias("median_hours"),
-                                           qf.quantile(0.9).alias("p90_hours"))
-    return join_on_keys(counts, quantiles, keys, "left")
+    qf = QuantileFrame(spells, keys, F.col("hours"), flag=F.col("ended"))
+    return qf.frame.groupBy(*keys).agg(
+        qf.rows().alias("spells"), qf.flagged().alias("ended_spells"), qf.mean().alias("mean_hours"),
+        qf.quantile(0.5).alias("median_hours"), qf.quantile(0.9).alias("p90_hours"))
 
 
 def price_cuts(offers: DataFrame, within_hours: float = 24.0) -> DataFrame:

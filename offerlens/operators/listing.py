@@ -3,6 +3,7 @@ state requests would have given them, and filtering by a search spec."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from typing import Any
 
@@ -63,6 +64,10 @@ def _json_equals(v: Column, k: Column, expected: Any) -> Column:
 def _condition(field: str, ops: Mapping[str, Any]) -> Column:
     v = F.expr(member("offer", field))
     k = F.expr(small_kind(member("offer", field)))
+    if field in MISSING_DEFAULTS:
+        default = F.parse_json(F.lit(json.dumps(MISSING_DEFAULTS[field])))
+        v = F.when(k == "missing", default).otherwise(v)
+        k = F.when(k == "missing", F.lit("boolean" if isinstance(MISSING_DEFAULTS[field], bool) else "string")).otherwise(k)
     cond = F.lit(True)
     for op, value in ops.items():
         if op == "eq":
@@ -82,22 +87,9 @@ def _condition(field: str, ops: Mapping[str, Any]) -> Column:
         else:
             raise ValueError(f"unknown search operator {op!r}")
         cond = cond & test
-    if field in MISSING_DEFAULTS:
-        default_holds = all(_python_holds(MISSING_DEFAULTS[field], op, val) for op, val in ops.items())
-        cond = F.when(k == "missing", F.lit(default_holds)).otherwise(cond)
     return F.coalesce(cond, F.lit(False))
 
 
-def _python_holds(actual: Any, op: str, value: Any) -> bool:
-    if op == "eq":
-        return type(actual) is type(value) and actual == value
-    if op == "neq":
-        return not (type(actual) is type(value) and actual == value)
-    if op == "in":
-        return any(type(actual) is type(v) and actual == v for v in value)
-    return False
-
-
 def search_spec(extra: Mapping[str, Mapping[str, Any]] | None = None,
                 include_unverified: bool = True) -> dict[str, dict[str, Any]]:
     """The collector's default spec with the caller's conditions; caller

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions import count_when
-from offerlens.operators.lifecycle import DEFAULT_CHUNK_ROWS
 from offerlens.schema import OFFER_COLUMNS
 
+# Rows per chunk of row ids that one window orders.
+DEFAULT_CHUNK_ROWS = 1 << 20
 STATES = ("available", "rented", "unavailable")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _N, _TOTAL, _CUM, _SLICE, _VALUE = "_q_n", "_q_total", "_q_cum", "_q_slice", "_q_value"
-_RANGE = "_q_range"
+_RANGE, _FLAGGED = "_q_range", "_q_flagged"
 
 
 def value_range(value: Column) -> Column:
@@ -37,14 +37,16 @@ class QuantileFrame:
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], value: Column,
-                 slice_col: Column | None = None, weight: Column | None = None):
+                 slice_col: Column | None = None, weight: Column | None = None,
+                 flag: Column | None = None):
         self.keys = list(keys)
         w = F.lit(1).cast("long") if weight is None else weight.cast("long")
         counted = (df.select(*self.keys,
                              (F.lit(0) if slice_col is None else slice_col).alias(_SLICE),
-                             value.alias(_VALUE), w.alias("_q_w"))
+                             value.alias(_VALUE), w.alias("_q_w"),
+                             F.when(F.lit(False) if flag is None else flag, w).otherwise(F.lit(0)).alias(_FLAGGED))
                    .groupBy(*self.keys, _SLICE, _VALUE)
-                   .agg(F.sum("_q_w").alias(_N)))
+                   .agg(F.sum("_q_w").alias(_N), F.sum(_FLAGGED).alias(_FLAGGED)))
         valued = F.when(F.col(_VALUE).isNotNull(), F.col(_N)).otherwise(F.lit(0))
         ranged = counted.withColumn(_RANGE, value_range(F.col(_VALUE)))
         part = Window.partitionBy(*self.keys, _SLICE)
@@ -66,6 +68,10 @@ class QuantileFrame:
         """Number of rows (weights) of the slice, NULL values included."""
         return F.coalesce(F.sum(F.when(self._in_slice(slice_value), F.col(_N))), F.lit(0)).cast("long")
 
+    def flagged(self) -> Column:
+        """Number of rows (weights) for which ``flag`` holds."""
+        return F.sum(_FLAGGED).cast("long")
+
     def count(self, slice_value=None) -> Column:
         """Number of non-NULL values of the slice."""
         cond = self._in_slice(slice_value) & F.col(_VALUE).isNotNull()
@@ -94,16 +100,6 @@ class QuantileFrame:
         return lo + (hi - lo) * frac
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str | Column,
-                    probs: dict[str, float]) -> DataFrame:
-    """``keys`` + ``n`` + one column per entry of ``probs``: exact continuous
-    quantiles of the non-NULL ``value`` per group."""
-    v = F.col(value) if isinstance(value, str) else value
-    qf = QuantileFrame(df, keys, v)
-    return qf.frame.groupBy(*keys).agg(
-        qf.count().alias("n"), *[qf.quantile(q).alias(name) for name, q in probs.items()])
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (a NULL model name is a
     group of its own).  The result keeps ``left``'s key columns."""

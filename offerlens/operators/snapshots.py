@@ -95,11 +95,6 @@ def gpu_filter(names: str | Iterable[str] | None = None,
     return cond
 
 
-def with_host_tier(offers: DataFrame) -> DataFrame:
-    """Adds ``tier``: verified, deverified, unverified or NULL."""
-    return offers.withColumn("tier", host_tier())
-
-
 def host_tier_split(offers: DataFrame) -> DataFrame:
     """``row_id``, ``offer_id`` and ``tier`` of every row that has a tier."""
     return (offers.select("row_id", "offer_id", host_tier().alias("tier"))

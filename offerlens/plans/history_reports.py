@@ -281,7 +281,7 @@ def run_device_occupancy_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_state_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """The interval of every row."""
-    return intervals.interval_table(_offers(spark, folder))
+    return intervals.state_intervals(_offers(spark, folder))
 
 
 def run_sample_occupancy(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,12 +45,11 @@ class IngestPaths:
     quarantine: str
 
 
-def landed_offers(lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Normalized offers of the accepted polls among deduplicated ``lines``,
-    keyed by file_name, line and position."""
-    accepted = envelope.accepted_lines(lines, rejected)
-    located = envelope.locate_offer_list(accepted)
-    exploded = envelope.explode_offers(located, "file_name", "line", "ts", "source_state")
+def landed_offers(judged: DataFrame) -> DataFrame:
+    """Normalized offers of the accepted polls among judged lines (see
+    ``envelope.judged_lines``), keyed by file_name, line and position."""
+    accepted = judged.where(F.col("failure").isNull())
+    exploded = envelope.explode_offers(accepted, "file_name", "line", "ts", "source_state")
     return normalize_offers(exploded, "offer", "source_state", ts=parse_iso_ts(F.col("ts")),
                             keep=POLL_KEY)
 
@@ -66,15 +65,15 @@ def ingest_landed_polls(responses: DataFrame, paths: IngestPaths) -> None:
 
     A poll is all lines of one file; a repeated (file, line) counts once.
     Polls with a bad line go whole to the quarantine (with the first failing
-    line and reason); every other poll is appended whole.  Verdicts are
-    computed where the bodies are read (a repeated line cannot change the
-    first failing line, so no de-duplication is needed for them) and only
-    the small reject list is shuffled and joined back; bodies are shuffled
-    once, for the de-duplication of the accepted lines.
+    line and reason); every other poll is appended whole.  Both outputs come from
+    the same parsed lines, which are kept until both are written.
     """
-    envelope.rejected_polls(responses).write.mode("append").parquet(paths.quarantine)
-    rejected = read_parquet(responses.sparkSession, paths.quarantine, REJECTED_POLLS)
-    append_offers(landed_offers(envelope.dedupe_lines(responses), rejected), paths.table)
+    judged = envelope.judged_lines(responses).persist()
+    try:
+        envelope.failures(judged).write.mode("append").parquet(paths.quarantine)
+        append_offers(landed_offers(judged), paths.table)
+    finally:
+        judged.unpersist()
 
 
 def read_ingested(spark: SparkSession, table: str, schema: T.StructType = INGESTED_OFFERS) -> DataFrame:
@@ -87,8 +86,7 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _accepted_offers(spark: SparkSession, folder: str) -> DataFrame:
-    lines = envelope.dedupe_lines(_landing(spark, folder))
-    return landed_offers(lines, envelope.rejected_polls(lines))
+    return landed_offers(envelope.judged_lines(_landing(spark, folder)))
 
 
 def run_ingest_landed_polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +149,7 @@ def run_normalize_verification(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dump(spark: SparkSession, folder: str) -> DataFrame:
-    return read_listing_dump(spark, table_path(folder, "listing_dump")).dropDuplicates(DUMP_KEY)
+    return read_listing_dump(spark, table_path(folder, "listing_dump"))
 
 
 def run_tag_market_states(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,19 +58,15 @@ def ingest_handler(table: str, quarantine: str, manifest: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = _earlier(spark, manifest, MANIFEST, batch_id).select("file_name")
-        lines = envelope.dedupe_lines(batch).join(seen, "file_name", "left_anti").persist()
+        judged = envelope.judged_lines(batch.join(seen, "file_name", "left_anti")).persist()
         try:
-            rejected = envelope.rejected_polls(lines).persist()
-            _overwrite_batch(rejected, quarantine, batch_id, [])
-            rows = landed_offers(lines, rejected).withColumn("ts_date", F.to_date("ts"))
+            _overwrite_batch(envelope.failures(judged), quarantine, batch_id, [])
+            rows = landed_offers(judged).withColumn("ts_date", F.to_date("ts"))
             _overwrite_batch(cluster(rows, ["ts_date"], SEGMENT_SORT), table, batch_id, ["ts_date"])
-            polls = lines.select("file_name").distinct().join(
-                rejected.select("file_name", F.lit("rejected").alias("status")), "file_name", "left")
-            _overwrite_batch(polls.select("file_name", F.coalesce("status", F.lit("accepted")).alias("status")),
-                             manifest, batch_id, [])
-            rejected.unpersist()
+            status = F.when(F.col("failure").isNotNull(), "rejected").otherwise("accepted").alias("status")
+            _overwrite_batch(judged.select("file_name", status).distinct(), manifest, batch_id, [])
         finally:
-            lines.unpersist()
+            judged.unpersist()
     return handle
 
 

@@ -53,11 +53,12 @@ def test_matches_sql_statement_on_odd_rows(spark, data_root, odd_con, mod, name)
 
 @pytest.mark.parametrize("chunk", [7, 1000])
 def test_chunked_windows_match_sql_across_chunk_edges(spark, sf001, con, chunk):
-    from offerlens.operators import lifecycle, pricing, quality
+    from offerlens.operators import intervals, lifecycle, pricing, quality
     from offerlens.sources import offers_in
     offers = offers_in(spark, sf001)
     cases = [(quality.late_rows(offers, chunk_rows=chunk), history_reports.LATE_ROWS_SQL),
-             (lifecycle.price_changes(offers, chunk_rows=chunk), history_reports.PRICE_CHANGES_SQL),
+             (intervals.state_intervals(offers, block_rows=chunk), history_reports.STATE_INTERVALS_SQL),
+             (lifecycle.price_changes(offers, block_rows=chunk), history_reports.PRICE_CHANGES_SQL),
              (pricing.market_depth(offers, chunk_rows=chunk), market_reports.MARKET_DEPTH_SQL)]
     for df, sql in cases:
         assert_same_rows(df.toPandas(), con.execute(sql).df())

@@ -134,7 +134,7 @@ def test_rental_sessions(offers):
 
 def test_price_changes_across_chunks(offers):
     for chunk in (1, 2, 3, 1 << 20):
-        got = rows(lifecycle.price_changes(offers, chunk_rows=chunk), "row_id", "old_price", "new_price")
+        got = rows(lifecycle.price_changes(offers, block_rows=chunk), "row_id", "old_price", "new_price")
         assert sorted(got) == [(2, 0.4, 0.5), (3, 0.5, 0.6), (6, 0.3, 0.4)], chunk
 
 
