@@ -112,7 +112,8 @@ def latest_report(offers: DataFrame, gpu_names: str | Iterable[str] | None = Non
     return ranked.select(*REPORT_COLUMNS).orderBy(*default_order())
 
 
-def latest_report_by_verification(offers: DataFrame) -> DataFrame:
+def latest_report_by_verification(offers: DataFrame, gpu_names: str | Iterable[str] | None = None,
+                                  gpu_counts: str | Iterable[int | str] | None = None) -> DataFrame:
     """The latest report computed separately for verified hosts
     (``verified = 1``) and all others, each ranked on its own; the history
     columns are shared and come from the whole table."""
@@ -148,7 +149,8 @@ def sort_spec(spec: str | None, columns: Sequence[str]) -> list[Column]:
 def sort_report(report: DataFrame, spec: str | None,
                 fallback: Sequence[Column] | None = None) -> DataFrame:
     """Orders a report by ``spec`` with ties in the default order, and adds
-    ``position`` (1, 2, ...) for that order."""
+    ``position`` (1, 2, ...) for that order.  Rows are numbered in one task, so this
+    is for reports with one row per model and size, not one per offer."""
     keys = sort_spec(spec, report.columns) + list(fallback or default_order())
     numbered = report.withColumn("position", F.row_number().over(Window.orderBy(*keys)))
     return numbered.select("position", *report.columns).orderBy("position")

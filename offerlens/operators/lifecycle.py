@@ -176,7 +176,9 @@ def state_spells(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFra
     availability state (its last row per ts; NULL is a state of its own).
     A spell ends at the offer's next poll time after it (``ended``: the
     state changed) or one poll after its last sample (still running when
-    observation stops).  ``gpu_name`` is the model at the spell's start.
+    observation stops).  ``gpu_name`` is the model at the spell's start,
+    ``after_null`` tells whether the poll before it had a NULL state, and
+    ``last_ts`` is its last sample.
     Id 0 stands for ids that did not parse and is left out."""
     states = poll_states(offers.where("offer_id != 0"), "availability_state", "gpu_name")
     w = Window.partitionBy("offer_id").orderBy("ts")
@@ -184,21 +186,23 @@ def state_spells(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFra
     marked = (states
               .withColumn("_prev", F.lag(state).over(w))
               .withColumn("_has_prev", F.lag(F.lit(True)).over(w).isNotNull())
-              .withColumn("_next_ts", F.lead("ts").over(w))
+              .withColumn("_next", F.lead(F.struct("ts", "availability_state")).over(w))
+              .withColumn("_after_null", F.col("_has_prev") & F.col("_prev").isNull())
               .withColumn("_start", (~F.col("_has_prev") | ~F.col("_prev").eqNullSafe(state)).cast("int"))
               .withColumn("_spell", F.sum("_start").over(
                   w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     spells = (marked.groupBy("offer_id", "_spell")
               .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("_last_ts"),
                    F.count(F.lit(1)).alias("samples"),
-                   F.min_by(F.struct("availability_state", "gpu_name"), F.col("ts")).alias("_first"),
-                   F.max_by("_next_ts", "ts").alias("_next_ts")))
-    end_ts = F.coalesce(F.col("_next_ts"), add_seconds(F.col("_last_ts"), poll_sec))
+                   F.min_by(F.struct("availability_state", "gpu_name", "_after_null"), F.col("ts")).alias("_first"),
+                   F.max_by("_next", "ts").alias("_next")))
+    end_ts = F.coalesce(F.col("_next.ts"), add_seconds(F.col("_last_ts"), poll_sec))
     return spells.select(
         "offer_id", F.col("_first.availability_state").alias("availability_state"),
         F.col("_first.gpu_name").alias("gpu_name"), "start_ts", end_ts.alias("end_ts"), "samples",
         _hours_between(F.col("start_ts"), end_ts).alias("hours"),
-        F.col("_next_ts").isNotNull().alias("ended"))
+        F.col("_next").isNotNull().alias("ended"), F.col("_last_ts").alias("last_ts"),
+        F.col("_first._after_null").alias("after_null"), F.col("_next.availability_state").alias("next_state"))
 
 
 def state_durations(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:

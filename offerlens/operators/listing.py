@@ -7,7 +7,7 @@ import json
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.barrier import evaluate_once
@@ -133,3 +133,35 @@ def normalize_listing(dump: DataFrame) -> DataFrame:
             .withColumn("rented", F.when(F.col("_tag") == "rented", F.lit(1)).otherwise(F.lit(0)))
             .withColumn("availability_state", F.col("_tag"))
             .drop("_tag"))
+
+
+def reconcile_listings(dump: DataFrame, offers: DataFrame) -> DataFrame:
+    """Offers that a full market listing and the latest poll up to it show differently.
+
+    An offer differs if one side lacks it or if both have states and these are not the
+    same set.  Id 0 is ignored, and so are listings before the first poll."""
+    raw = normalize_offers(parse_listing(dump), "offer", None, keep=["dump_id", "dump_ts"],
+                           columns=["offer_id", "rentable", "rented"])
+    listed = raw.select("dump_id", "dump_ts", "offer_id", market_state(F.col("rented"), F.col("rentable")).alias("listed"))
+    # One row per poll and listing time, few enough for one window.
+    times = (offers.select(F.col("ts").alias("at"), F.col("ts").alias("poll"), F.lit(None).cast("long").alias("dump_id"))
+             .distinct().union(dump.select("dump_ts", F.lit(None).cast("timestamp"), "dump_id").distinct()))
+    until_now = Window.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = (times.withColumn("poll_ts", F.max("poll").over(until_now))
+               .where("dump_id is not null and poll_ts is not null")
+               .select("dump_id", F.col("at").alias("dump_ts"), "poll_ts"))
+    polled = (offers.select("ts", "offer_id", F.col("availability_state").alias("polled"))
+              .join(matched, F.col("ts") == F.col("poll_ts")).drop("ts"))
+    both = (listed.join(matched, ["dump_id", "dump_ts"]).withColumn("in_listing", F.lit(True))
+            .unionByName(polled.withColumn("in_poll", F.lit(True)), allowMissingColumns=True))
+
+    def states(column: str) -> Column:
+        return F.nullif(F.array_join(F.array_sort(F.collect_set(column)), ","), F.lit(""))
+
+    sides = (both.where("offer_id != 0").groupBy("dump_id", "dump_ts", "poll_ts", "offer_id")
+             .agg(F.max("in_listing").alias("_listed"), F.max("in_poll").alias("_polled"),
+                  states("listed").alias("listing_states"), states("polled").alias("poll_states")))
+    difference = (F.when(F.col("_polled").isNull(), "not in poll").when(F.col("_listed").isNull(), "not in listing")
+                  .when(F.col("listing_states") != F.col("poll_states"), "state differs"))
+    return (sides.withColumn("difference", difference).where("difference is not null")
+            .select("dump_id", "dump_ts", "poll_ts", "offer_id", "difference", "listing_states", "poll_states"))

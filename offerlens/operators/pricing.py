@@ -3,6 +3,8 @@ ladder at the newest snapshot."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,32 +54,26 @@ def rollup_from_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
         qf.quantile(0.9, 0).alias("p90_price_avail"))
 
 
-def _side_prices(offers: DataFrame) -> DataFrame:
-    rented = F.col("rented")
-    return (offers.where(F.col("dph_total_usd").isNotNull() & (F.col("num_gpus") > 0)
-                         & rented.isin(0, 1))
-            .select("gpu_name",
-                    F.when(rented == 1, F.lit("rented")).otherwise(F.lit("available")).alias("side"),
-                    price_per_gpu().alias("price_per_gpu")))
+QUANTILES = {"p10": 0.1, "p25": 0.25, "median": 0.5, "p75": 0.75, "p90": 0.9}
 
 
-def price_distribution(offers: DataFrame) -> DataFrame:
-    """Count, mean and exact p10/p25/median/p75/p90 of per-GPU prices per
-    model and side (rented against available)."""
-    qf = QuantileFrame(_side_prices(offers), ["gpu_name", "side"], F.col("price_per_gpu"))
-    return qf.frame.groupBy("gpu_name", "side").agg(
+def price_distribution(offers: DataFrame, by: Sequence[str] = ("gpu_name",),
+                       quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
+    """Count, mean and exact ``quantiles`` (column name to share) of per-GPU prices per
+    group and side (rented against available)."""
+    rented = F.col("rented")
+    side = F.when(rented == 1, F.lit("rented")).otherwise(F.lit("available"))
+    priced = (offers.where(F.col("dph_total_usd").isNotNull() & (F.col("num_gpus") > 0) & rented.isin(0, 1))
+              .withColumn("side", side))
+    qf = QuantileFrame(priced, [*by, "side"], price_per_gpu())
+    return qf.frame.groupBy(*by, "side").agg(
         qf.count().alias("prices"), qf.mean().alias("mean"),
-        qf.quantile(0.1).alias("p10"), qf.quantile(0.25).alias("p25"),
-        qf.quantile(0.5).alias("median"), qf.quantile(0.75).alias("p75"),
-        qf.quantile(0.9).alias("p90"))
+        *[qf.quantile(q).alias(name) for name, q in quantiles.items()])
 
 
 def price_quantiles(offers: DataFrame) -> DataFrame:
     """Count and exact p10/median/p90 of per-GPU prices per model and side."""
-    qf = QuantileFrame(_side_prices(offers), ["gpu_name", "side"], F.col("price_per_gpu"))
-    return qf.frame.groupBy("gpu_name", "side").agg(
-        qf.count().alias("prices"), qf.quantile(0.1).alias("p10"), qf.quantile(0.5).alias("median"),
-        qf.quantile(0.9).alias("p90"))
+    return price_distribution(offers, quantiles={"p10": 0.1, "median": 0.5, "p90": 0.9}).drop("mean")
 
 
 def ordered_prefix(rows: DataFrame, partition: list[str], order_col: str, tiebreak: str,

@@ -9,24 +9,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import gpu_count, host_tier, price_per_gpu, tier_predicate
+from offerlens.functions.labels import DEVERIFIED, UNVERIFIED, VERIFIED
+
+
+PARTITION_DATE = "ts_date"
 
 
 def newest_ts(offers: DataFrame) -> Column:
     """The table's newest ``ts`` as a scalar subquery (stays lazy; Spark
-    evaluates it once and pushes the resulting literal into the scan)."""
+    evaluates it once and pushes the resulting literal into the scan).  On a
+    date-partitioned table only the newest date is read."""
+    if PARTITION_DATE in offers.columns:
+        offers = offers.where(F.col(PARTITION_DATE) == offers.select(F.max(PARTITION_DATE)).scalar())
     return offers.select(F.max("ts")).scalar()
 
 
-PARTITION_DATE = "ts_date"
-
-
 def latest_snapshot(offers: DataFrame) -> DataFrame:
     """All rows whose ``ts`` equals the newest ``ts`` of the whole table.
     On a date-partitioned table the date predicate prunes partitions."""
-    newest = newest_ts(offers)
-    rows = offers.where(F.col("ts") == newest)
+    return at_snapshot(offers, newest_ts(offers))
+
+
+def at_snapshot(offers: DataFrame, ts: Column | str) -> DataFrame:
+    """All rows of the snapshot at ``ts``."""
+    rows = offers.where(F.col("ts") == _ts(ts))
     if PARTITION_DATE in offers.columns:
-        rows = rows.where(F.col(PARTITION_DATE) == F.to_date(newest))
+        rows = rows.where(F.col(PARTITION_DATE) == F.to_date(_ts(ts)))
     return rows
 
 
@@ -95,6 +103,13 @@ def gpu_filter(names: str | Iterable[str] | None = None,
     return cond
 
 
+def create_tier_views(offers: DataFrame) -> None:
+    """Temporary views ``offers_verified``, ``offers_deverified`` and
+    ``offers_unverified`` of the session, for users' own SQL."""
+    for tier in (VERIFIED, DEVERIFIED, UNVERIFIED):
+        offers.where(tier_predicate(tier)).createOrReplaceTempView(f"offers_{tier}")
+
+
 def host_tier_split(offers: DataFrame) -> DataFrame:
     """``row_id``, ``offer_id`` and ``tier`` of every row that has a tier."""
     return (offers.select("row_id", "offer_id", host_tier().alias("tier"))
@@ -110,9 +125,8 @@ def market_snapshot(offers: DataFrame, gpu_name: str, num_gpus: int,
                     tier: str = "all", ts: Column | str | None = None) -> DataFrame:
     """Per-GPU price and state of every offer of one segment and host tier
     at one snapshot (default: the newest).  Repeated rows are kept."""
-    at = newest_ts(offers) if ts is None else _ts(ts)
-    return (offers
-            .where((F.col("ts") == at) & (F.col("gpu_name") == F.lit(gpu_name))
+    return (at_snapshot(offers, newest_ts(offers) if ts is None else ts)
+            .where((F.col("gpu_name") == F.lit(gpu_name))
                    & (F.col("num_gpus") == F.lit(num_gpus)) & tier_predicate(tier))
             .select("row_id", "offer_id", "machine_id",
                     price_per_gpu().alias("price_per_gpu"), "availability_state"))

@@ -131,24 +131,25 @@ def hourly_utilization(offers: DataFrame, gpu_name: str, since=None, until=None,
         .agg(F.count_distinct("ts").alias("snapshots"), *_state_counts()))
 
 
-def rolling_utilization(offers: DataFrame, seconds: int = 3600) -> DataFrame:
-    """Trailing state occupancy and mean price per model at each of its poll
+def rolling_utilization(offers: DataFrame, seconds: int = 3600,
+                        by: Sequence[str] = ("gpu_name",)) -> DataFrame:
+    """Trailing state occupancy and mean price per group at each of its poll
     times, over rows with ts in [ts - seconds, ts].
 
-    Rows are first summed per (model, ts); the range window then runs over
-    one row per poll time of each model, so a dominant model does not put
+    Groups with a NULL key are left out.  Rows are first summed per (group, ts); the range window then runs over
+    one row per poll time of each group, so a dominant one does not put
     its raw rows into one partition."""
     state = F.col("availability_state")
     price = F.nanvl("dph_total_usd", F.lit(None)).cast("decimal(30,10)")
-    per_poll = (offers.where(F.col("gpu_name").isNotNull())
-                .groupBy("gpu_name", "ts")
+    per_poll = (offers.dropna(subset=list(by))
+                .groupBy(*by, "ts")
                 .agg(count_when(state == "rented").alias("_r"),
                      count_when(state == "available").alias("_a"),
                      F.sum(price).alias("_ps"), F.count(price).alias("_pn")))
-    w = (Window.partitionBy("gpu_name").orderBy(F.unix_seconds(F.col("ts")))
+    w = (Window.partitionBy(*by).orderBy(F.unix_seconds(F.col("ts")))
          .rangeBetween(-int(seconds), 0))
     rolled = per_poll.select(
-        "gpu_name", "ts",
+        *by, "ts",
         F.sum("_r").over(w).cast("long").alias("rented_count"),
         F.sum("_a").over(w).cast("long").alias("available_count"),
         F.sum("_ps").over(w).alias("_ps"), F.sum("_pn").over(w).alias("_pn"))

@@ -295,30 +295,22 @@ def run_write_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_snapshot_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's poll times with the previous one."""
-    offers = _offers(spark, folder)
-    since, _ = default_window(offers, 0)
-    return clearing.snapshot_pairs(offers, since).select("gpu_name", "num_gpus", "ts", "prev_ts")
+    return clearing.snapshot_pairs(_offers(spark, folder)).select("gpu_name", "num_gpus", "ts", "prev_ts")
 
 
 def run_clearing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Clearing events of all tiers since the first poll."""
-    offers = _offers(spark, folder)
-    since, _ = default_window(offers, 0)
-    return clearing.clearing_prices(offers, since, "all")
+    return clearing.clearing_prices(_offers(spark, folder), tier="all")
 
 
 def run_clearing_prices_verified(spark: SparkSession, folder: str) -> DataFrame:
     """Clearing events between verified hosts since the first poll."""
-    offers = _offers(spark, folder)
-    since, _ = default_window(offers, 0)
-    return clearing.clearing_prices(offers, since, "verified")
+    return clearing.clearing_prices(_offers(spark, folder), tier="verified")
 
 
 def run_clearing_price_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily clearing-price distribution per segment."""
-    offers = _offers(spark, folder)
-    since, _ = default_window(offers, 0)
-    return clearing.clearing_price_daily(offers, since, "all")
+    return clearing.clearing_price_daily(_offers(spark, folder), tier="all")
 
 
 def run_market_depth(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["offer_snapshots", "poll_responses", "listing_dump", "legacy_export"]
+TABLES = ["offer_snapshots", "poll_responses", "listing_dump", "legacy_export", "offer_history"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,11 +8,11 @@ import re
 
 import pytest
 
-from offerlens.plans import history_reports, ingest_jobs, market_reports, snapshot_reports
+from offerlens.plans import bidding_reports, history_reports, ingest_jobs, market_reports, snapshot_reports
 
 JOBS = sorted(
     ((mod.__name__.split(".")[-1], name, fn)
-     for mod in (snapshot_reports, history_reports, market_reports, ingest_jobs)
+     for mod in (bidding_reports, snapshot_reports, history_reports, market_reports, ingest_jobs)
      for name, fn in inspect.getmembers(mod, inspect.isfunction)
      if name.startswith("run_") and fn.__module__ == mod.__name__),
     key=lambda job: job[1])

@@ -6,9 +6,9 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_rows, duck
-from offerlens.plans import history_reports, market_reports, snapshot_reports
+from offerlens.plans import bidding_reports, history_reports, market_reports, snapshot_reports
 
-MODULES = [snapshot_reports, history_reports, market_reports]
+MODULES = [bidding_reports, snapshot_reports, history_reports, market_reports]
 
 CASES = sorted(
     ((mod, name[:-4].lower())
