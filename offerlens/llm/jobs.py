@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import line_dedup, mixing, page_archives, passages, piece_codec, secret_scan, simhash, top_k, toxicity, vector_groups
+from offerlens.llm import (
+    line_dedup, mixing, page_archives, passages, piece_codec, secret_scan, simhash, top_k, toxicity, vector_groups,
+)
 from offerlens.llm.storage import table_in
 from offerlens.session import new_run_dir
 
@@ -80,9 +82,13 @@ def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Text of every document without lines that repeat an earlier line up to two edits."""
     docs = table_in(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
 def run_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Five best matches, among all vectors, of every vector whose id is divisible by 50."""
     return top_k.exact_top_k(table_in(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def secret_report(docs: DataFrame) -> DataFrame:
     """Number of secrets of each known kind, their digest, and all spans."""
     found = secret_scan.find_secrets(docs)
@@ -99,17 +105,23 @@ def secret_report(docs: DataFrame) -> DataFrame:
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secret_report(table_in(spark, folder, "documents"))
+
+
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that stand earlier."""
     kept = passages.remove_repeated_passages(table_in(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def run_page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to web archives and return what reading them back gives."""
     path = f"{new_run_dir(spark, 'page-archives')}/warc"
     page_archives.write_archives(page_archives.with_revisits(table_in(spark, folder, "pages")), path)
     return page_archives.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def run_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group and number of links of every vector."""
     return vector_groups.near_duplicate_vectors(table_in(spark, folder, "embeddings"))
