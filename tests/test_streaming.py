@@ -83,6 +83,16 @@ def test_replayed_batch_changes_nothing(spark, offers):
     assert_same_rows(after, quality.poll_counts(offers).toPandas())
 
 
+def test_state_does_not_grow_with_the_batches(spark, offers):
+    paths = streams.StreamPaths.under(tempfile.mkdtemp(prefix="offerlens-state-"))
+    handle = streams.poll_counts_handler(paths)
+    for batch in range(5):
+        handle(offers.where(F.col("row_id") % 5 == batch), batch)
+    kept = spark.read.parquet(paths.state).groupBy("date").agg(F.count_distinct("batch_id").alias("n")).collect()
+    assert kept and all(r["n"] <= 2 for r in kept)
+    assert_same_rows(streams.read_poll_counts(spark, paths).toPandas(), quality.poll_counts(offers).toPandas())
+
+
 def test_clearing_stream_replaces_pairs_after_late_poll(spark, offers):
     root = tempfile.mkdtemp(prefix="offerlens-clearing-")
     handle = streams.clearing_handler(root)
