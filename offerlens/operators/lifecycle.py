@@ -154,20 +154,18 @@ def offer_churn_daily(offers: DataFrame) -> DataFrame:
 
 
 def active_machines_daily(offers: DataFrame, approximate: bool = False,
-                          rsd: float = 0.01) -> DataFrame:
+                          log2_buckets: int = 14) -> DataFrame:
     """Distinct machines and offers (id 0 excluded) and samples per UTC date
-    and model.  ``approximate`` uses HyperLogLog++ sketches with relative
-    standard deviation ``rsd``, which merge map-side and keep memory fixed
-    per group."""
-    machine = F.when(F.col("machine_id") != 0, F.col("machine_id"))
-    offer = F.when(F.col("offer_id") != 0, F.col("offer_id"))
-    if approximate:
-        machines = F.approx_count_distinct(machine, rsd)
-        offers_ = F.approx_count_distinct(offer, rsd)
-    else:
-        machines, offers_ = F.count_distinct(machine), F.count_distinct(offer)
+    and model.  ``approximate`` counts with HyperLogLog sketches, which merge
+    map-side and keep memory fixed per group; 2^14 buckets err by about 0.8%."""
+    def distinct(column: str) -> Column:
+        known = F.when(F.col(column) != 0, F.col(column))
+        if not approximate:
+            return F.count_distinct(known)
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(known, F.lit(int(log2_buckets)))), F.lit(0))
+
     return (offers.groupBy(F.to_date("ts").alias("date"), "gpu_name")
-            .agg(machines.alias("machines"), offers_.alias("offers"),
+            .agg(distinct("machine_id").alias("machines"), distinct("offer_id").alias("offers"),
                  F.count(F.lit(1)).alias("samples")))
 
 

@@ -284,12 +284,9 @@ def write_daily_rollup(offers: DataFrame, path: str) -> None:
 
 
 def run_write_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the daily rollup table into a new run folder (twice, to show
-    the rerun leaves the same table) and returns it read back."""
-    offers = _offers(spark, folder)
+    """Writes the daily rollup table into a new run folder and returns it read back."""
     out = new_run_dir(spark, "daily-rollup")
-    write_daily_rollup(offers, out)
-    write_daily_rollup(offers, out)
+    write_daily_rollup(_offers(spark, folder), out)
     return read_parquet(spark, out, ROLLUP).select(*pricing.ROLLUP_COLUMNS)
 
 
