@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions import count_when, gpu_bucket, percent, price_per_gpu, type_or_any
+from offerlens.functions import gpu_bucket, percent, price_per_gpu, type_or_any
 from offerlens.operators.quantiles import QuantileFrame
 from offerlens.operators.snapshots import available_priced, latest_snapshot
 

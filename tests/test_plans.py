@@ -8,7 +8,10 @@ import re
 
 import pytest
 
+from offerlens.operators import bidding, clearing, intervals, snapshots
 from offerlens.plans import bidding_reports, history_reports, ingest_jobs, market_reports, snapshot_reports
+from offerlens.plans.ingest_jobs import append_offers
+from offerlens.sources import offers_in, read_offers
 
 JOBS = sorted(
     ((mod.__name__.split(".")[-1], name, fn)
@@ -33,12 +36,32 @@ def test_plan_is_native_and_pruned(spark, sf0001, module, name, fn):
             assert schema.count(":") < 17, f"{name} reads every column: {schema}"
 
 
-def test_time_window_prunes_partitions(spark, sf0001, tmp_path):
-    from offerlens.operators.snapshots import time_window
-    from offerlens.plans.ingest_jobs import append_offers
-    from offerlens.sources import offers_in, read_offers
-    append_offers(offers_in(spark, sf0001), str(tmp_path / "t"))
-    table = read_offers(spark, str(tmp_path / "t"))
-    plan = time_window(table, "2026-03-05 00:00:00", "2026-03-05 06:00:00")._jdf \
-        .queryExecution().executedPlan().toString()
+@pytest.fixture(scope="module")
+def dated(spark, sf0001, tmp_path_factory):
+    """The offer table partitioned by date."""
+    path = str(tmp_path_factory.mktemp("offers") / "t")
+    append_offers(offers_in(spark, sf0001), path)
+    return read_offers(spark, path)
+
+
+SINCE = "2026-03-05 00:00:00"
+
+
+@pytest.mark.parametrize("report", [
+    lambda t: snapshots.time_window(t, SINCE, "2026-03-05 06:00:00"),
+    lambda t: snapshots.market_snapshot(t, "RTX 4090", 1, ts=SINCE),
+    lambda t: snapshots.latest_snapshot(t),
+    lambda t: clearing.snapshot_pairs(t, SINCE),
+    lambda t: clearing.clearing_prices(t, SINCE)],
+    ids=["time_window", "market_snapshot", "latest_snapshot", "snapshot_pairs", "clearing_prices"])
+def test_only_needed_dates_are_read(dated, report):
+    plan = report(dated)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*ts_date", plan)
+
+
+def test_newest_snapshot_of_a_dated_table(spark, sf0001, dated):
+    expected = sorted(r.row_id for r in snapshots.latest_snapshot(offers_in(spark, sf0001)).collect())
+    assert expected and sorted(r.row_id for r in snapshots.latest_snapshot(dated).collect()) == expected
+    assert bidding.bid_guide(dated).exceptAll(bidding.bid_guide(offers_in(spark, sf0001))).isEmpty()
+    assert intervals.machine_occupancy(dated).exceptAll(
+        intervals.machine_occupancy(offers_in(spark, sf0001))).isEmpty()
