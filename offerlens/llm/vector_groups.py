@@ -7,7 +7,9 @@ links of all trees are joined to groups.  The links of each vector are then coun
 exactly inside its group.
 
 Upper splits are fitted on a bounded sample and applied to every vector; each part is
-split further where it is compared.
+split further where it is compared.  Splits avoid crowds of vectors, which would go to
+both sides.  A part that stays too large for one task is cut into blocks, and every two
+blocks are compared by a task.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ SAMPLE_ROWS = 16_384
 PART_ROWS = 8_192
 LEAF_ROWS = 400
 COUNTED_TOGETHER = 2_048
+SPLIT_AT = sorted(np.linspace(0.1, 0.9, 17), key=lambda share: abs(share - 0.5))
 
 
 @dataclass
@@ -51,22 +54,31 @@ def unit_vectors(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def random_split(units: np.ndarray, threshold: float, rng: np.random.Generator) -> Split:
+def random_split(units: np.ndarray, threshold: float, rng: np.random.Generator) -> Split | None:
+    """Split along a random direction, as near to the median as few vectors go to both sides.
+
+    None if there is no such place because most vectors are crowded together.
+    """
     direction = rng.standard_normal(units.shape[1])
     direction /= np.linalg.norm(direction)
     # Half the usual distance, along one direction, of two vectors at the threshold.
     margin = 0.5 * np.sqrt((2 - 2 * threshold) / units.shape[1])
-    return Split(direction, float(np.median(units @ direction)), margin)
-
-
-def upper_tree(sample: np.ndarray, depth: int, threshold: float, rng: np.random.Generator):
-    """Nested ``(split, left, right)`` down to ``depth``; None marks a part."""
-    if not depth or len(sample) < 64:
+    places = np.sort(units @ direction)
+    for at in np.quantile(places, SPLIT_AT):
+        left, right = np.searchsorted(places, at + margin, "right"), len(places) - np.searchsorted(places, at - margin)
+        if left + right < 1.25 * len(places) and max(left, right) < 0.95 * len(places):
+            return Split(direction, float(at), margin)
+    return None
+
+
+def upper_tree(sample: np.ndarray, part_rows: float, threshold: float, rng: np.random.Generator):
+    """Nested ``(split, left, right)`` down to ``part_rows`` of the sample; None marks a part."""
+    split = random_split(sample, threshold, rng) if len(sample) > max(part_rows, 64) else None
+    if split is None:
         return None
-    split = random_split(sample, threshold, rng)
     left, right = split.sides(sample)
-    return (split, upper_tree(sample[left], depth - 1, threshold, rng),
-            upper_tree(sample[right], depth - 1, threshold, rng))
+    return (split, upper_tree(sample[left], part_rows, threshold, rng),
+            upper_tree(sample[right], part_rows, threshold, rng))
 
 
 def parts_of(tree, units: np.ndarray, rows: np.ndarray, part: int = 1) -> Iterator[tuple[int, np.ndarray]]:
@@ -84,24 +96,36 @@ def links_in_leaf(units: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     while len(left):
         reached, left = [int(left[0])], left[1:]
         while reached and len(left):
-            i = reached.pop()
-            near = units[left] @ units[i] >= threshold
-            links += [(i, int(j)) for j in left[near]]
-            reached += left[near].tolist()
-            left = left[~near]
+            some, reached = np.array(reached[-256:]), reached[:-256]
+            near = units[left] @ units[some].T >= threshold
+            found = near.any(axis=1)
+            links += zip(some[near[found].argmax(axis=1)].tolist(), left[found].tolist())
+            reached += left[found].tolist()
+            left = left[~found]
     return links
 
 
+def links_across(units: np.ndarray, first: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links between two blocks, at most one for every two groups that links inside the blocks make.
+
+    ``first`` tells which rows are in the first block.
+    """
+    group = np.arange(len(units))
+    for block in (np.flatnonzero(first), np.flatnonzero(~first)):
+        for i, j in links_in_leaf(units[block], threshold):
+            group[block[j]] = group[block[i]]
+    across = [(i, j) for i, j in links_in_leaf(units, threshold) if first[i] != first[j]]
+    return list({(min(group[i], group[j]), max(group[i], group[j])): (i, j) for i, j in across}.values())
+
+
 def links_in_part(units: np.ndarray, rows: np.ndarray, threshold: float,
                   rng: np.random.Generator) -> Iterator[tuple[int, int]]:
-    """Split ``rows`` on until they fit a leaf, and link the vectors of each leaf."""
-    if len(rows) > LEAF_ROWS:
-        sides = random_split(units[rows], threshold, rng).sides(units[rows])
-        # Vectors crowded around the split would all go to both sides: compare them here.
-        if max(side.sum() for side in sides) < 0.9 * len(rows):
-            for side in sides:
-                yield from links_in_part(units, rows[side], threshold, rng)
-            return
+    """Split ``rows`` on until they fit a leaf or are crowded together, and link the vectors of each leaf."""
+    split = random_split(units[rows], threshold, rng) if len(rows) > LEAF_ROWS else None
+    if split is not None:
+        for side in split.sides(units[rows]):
+            yield from links_in_part(units, rows[side], threshold, rng)
+        return
     yield from ((int(rows[i]), int(rows[j])) for i, j in links_in_leaf(units[rows], threshold))
 
 
@@ -109,28 +133,48 @@ def _forest_links(distinct: DataFrame, dimension: int, threshold: float, trees:
     rows = distinct.where(F.col("dimension") == dimension)
     sampled = rows.orderBy(F.xxhash64("first_id")).limit(SAMPLE_ROWS).select("embedding").toPandas()
     units = unit_vectors(sampled["embedding"])
-    depth = max(0, int(np.ceil(np.log2(rows.count() / PART_ROWS))))
-    forest = [upper_tree(units, depth, threshold, np.random.default_rng([seed, t])) for t in range(trees)]
+    part_rows = PART_ROWS * len(units) / rows.count()
+    forest = [upper_tree(units, part_rows, threshold, np.random.default_rng([seed, t])) for t in range(trees)]
+
+    def places(frame: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray]]:
+        units = unit_vectors(frame["embedding"]) if len(frame) else None
+        for t, tree in enumerate(forest if len(frame) else ()):
+            for part, inside in parts_of(tree, units, np.arange(len(frame))):
+                yield t, part, inside
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame([(t, part, len(inside)) for t, part, inside in places(frame)], columns=["tree", "part", "n"])
+
+    sizes = (rows.select("embedding").mapInPandas(measure, "tree int, part long, n long")
+             .groupBy("tree", "part").agg(F.sum("n").alias("n")).where(F.col("n") > 2 * PART_ROWS))
+    blocks = {(r.tree, r.part): -(-r.n // PART_ROWS) for r in sizes.collect()}
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            if not len(frame):
-                continue
-            units = unit_vectors(frame["embedding"])
-            for t, tree in enumerate(forest):
-                for part, inside in parts_of(tree, units, np.arange(len(frame))):
-                    yield frame.iloc[inside].assign(tree=t, part=part)
+            mixed = pd.util.hash_array(frame["first_id"].to_numpy())
+            for t, part, inside in places(frame):
+                n = blocks.get((t, part), 1)
+                own = (mixed[inside] % np.uint64(n)).astype(np.int32)
+                for other in range(n):
+                    yield frame.iloc[inside].assign(tree=t, part=part, own=own, low=np.minimum(own, other),
+                                                    high=np.maximum(own, other))
 
     def link(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        ids = frame["first_id"].to_numpy()
-        found = links_in_part(unit_vectors(frame["embedding"]), np.arange(len(ids)), threshold,
-                              np.random.default_rng([seed, *map(int, key)]))
+        tree, part, low, high = map(int, key)
+        ids, units = frame["first_id"].to_numpy(), unit_vectors(frame["embedding"])
+        if low != high:
+            found = links_across(units, frame["own"].to_numpy() == low, threshold)
+        elif (tree, part) in blocks:
+            found = links_in_leaf(units, threshold)
+        else:
+            found = links_in_part(units, np.arange(len(ids)), threshold, np.random.default_rng([seed, tree, part]))
         pairs = np.array(list(found), dtype=np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
     routed = rows.select("first_id", "embedding").mapInPandas(
-        route, "first_id long, embedding array<double>, tree int, part long")
-    return routed.groupBy("tree", "part").applyInPandas(link, "a long, b long")
+        route, "first_id long, embedding array<double>, tree int, part long, own int, low int, high int")
+    return routed.groupBy("tree", "part", "low", "high").applyInPandas(link, "a long, b long")
 
 
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:

@@ -75,5 +75,28 @@ def test_vector_groups_find_the_links(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_a_large_group_of_near_copies_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "PART_ROWS", 100)
+    monkeypatch.setattr(vector_groups, "COUNTED_TOGETHER", 100)
+    rng = np.random.default_rng(5)
+    rows = rng.standard_normal((1_800, 16))
+    rows[::3] = rows[0] + 0.07 * rng.standard_normal((600, 16))
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], SCHEMA)
+    grouped, together = type(frame.groupBy()), []
+    apply = grouped.applyInPandas
+
+    def measured(self, *args):
+        together.append(self.count().agg(F.max("count")).first()[0])
+        return apply(self, *args)
+
+    monkeypatch.setattr(grouped, "applyInPandas", measured)
+    found = {r.vec_id: r for r in near_duplicate_vectors(frame).collect()}
+    assert max(together) <= 300
+    assert {found[i].component_id for i in range(0, 1_800, 3)} == {0}
+    units = rows[::3] / np.linalg.norm(rows[::3], axis=1, keepdims=True)
+    near = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert [found[i].n_links for i in range(0, 1_800, 3)] == near.tolist()
+
+
 def test_vector_groups_of_an_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
