@@ -7,7 +7,8 @@ compared.  Consecutive windows with one anchor form a segment:
 1. Segments are sorted by anchor and content.  A segment that equals an earlier one is
    repeated as a whole; an anchor with one segment only has nothing to compare.
 2. Where an anchor has different segments, the first of each kind is fetched from its
-   text and compared window by window.
+   text and compared window by window.  Where these are too many for one task, their
+   windows are dealt out by hash instead of anchor.
 3. The repeated windows of each text are merged and their bytes removed.
 
 Windows are compared by 64-bit hashes.
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from offerlens.llm.storage import stored
 
 LENGTH = 100
 ANCHOR_BYTES = 32
+WINDOWS_TOGETHER = 1 << 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -117,23 +120,37 @@ def _judge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Bytes of each wanted segment by anchor; of crowded anchors, the windows by their hashes."""
+    names = ["key", "doc_id", "start", "bytes"]
     for batch in batches:
         for row in batch.to_pylist():
-            text = row["text"].encode("utf-8", "replace")
-            yield pa.RecordBatch.from_pylist(
-                [{"anchor": p["anchor"], "doc_id": row["doc_id"], "start": p["start"],
-                  "bytes": text[p["start"]:p["start"] + p["windows"] + length - 1]} for p in row["parts"]],
-                schema=pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())]))
+            text, whole, hashes, starts = row["text"].encode("utf-8", "replace"), [], [], []
+            for p in row["parts"]:
+                part = text[p["start"]:p["start"] + p["windows"] + length - 1]
+                if p["crowded"]:
+                    hashes.append(window_hashes(np.frombuffer(part, np.uint8), length).view(np.int64))
+                    starts.append(np.arange(p["start"], p["start"] + p["windows"]))
+                else:
+                    whole.append((p["anchor"], row["doc_id"], p["start"], part))
+            if whole:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*whole), (*[pa.int64()] * 3, pa.binary()))], names=names)
+            if hashes:
+                keys = np.concatenate(hashes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), pa.array(np.full(len(keys), row["doc_id"], np.int64)),
+                     pa.array(np.concatenate(starts)), pa.nulls(len(keys), pa.binary())], names=names)
 
 
 def _repeated_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Windows that an earlier segment with the same anchor has; rows come sorted by anchor and place."""
-    anchor, seen = None, set()
+    """Windows that also stand earlier; segments and single windows come sorted by key and place."""
+    anchor, seen, first = None, set(), np.empty((3, 0), np.int64)
     for batch in batches:
+        single = batch.column(3).is_null()
         places = []
-        for row in batch.to_pylist():
-            if row["anchor"] != anchor:
-                anchor, seen = row["anchor"], set()
+        for row in batch.filter(pc.invert(single)).to_pylist():
+            if row["key"] != anchor:
+                anchor, seen = row["key"], set()
             hashes = window_hashes(np.frombuffer(row["bytes"], np.uint8), length).tolist()
             for at, h in enumerate(hashes, row["start"]):
                 if h in seen:
@@ -142,8 +159,16 @@ def _repeated_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
                     else:
                         places.append([row["doc_id"], at, 1])
                 seen.add(h)
-        columns = zip(*places) if places else ((),) * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "windows"])
+        found = np.array(places, dtype=np.int64).reshape(-1, 3).T
+        # The first place of the last window goes on to the next batch.
+        rows = np.concatenate([first, [c.to_numpy() for c in batch.filter(single).columns[:3]]], axis=1)
+        if rows.shape[1]:
+            new = np.append(True, rows[0, 1:] != rows[0, :-1])
+            origin = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            later = rows[1:, (rows[1:] != rows[1:, origin]).any(axis=0)]
+            found = np.concatenate([found, [*later, np.ones(later.shape[1], np.int64)]], axis=1)
+            first = rows[:, origin[-1:]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["doc_id", "start", "windows"])
 
 
 def without_repeats(text: bytes, repeats: list[tuple[int, int]], length: int) -> tuple[bytes, int]:
@@ -173,12 +198,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
                            "anchor long, content long, doc_id long, start long, windows long")
     judged = stored(cut.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start").mapInArrow(
         _judge_segments, "doc_id long, start long, windows long, anchor long, repeated boolean"), "segments")
-    wanted = (judged.where("not repeated").groupBy("doc_id")
-              .agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("parts")))
+    compared = judged.where("not repeated")
+    crowded = (compared.groupBy("anchor").agg(F.sum("windows").alias("together"))
+               .where(F.col("together") > WINDOWS_TOGETHER).select("anchor", F.lit(True).alias("many")))
+    wanted = (compared.join(F.broadcast(crowded), "anchor", "left")
+              .withColumn("crowded", F.coalesce("many", F.lit(False))).groupBy("doc_id")
+              .agg(F.collect_set(F.struct("anchor", "start", "windows", "crowded")).alias("parts")))
     fetched = named.join(wanted, "doc_id").select("doc_id", "text", "parts").mapInArrow(
-        lambda it: _fetch(it, length), "anchor long, doc_id long, start long, bytes binary")
-    windows = fetched.repartition("anchor").sortWithinPartitions(
-        "anchor", "doc_id", "start").mapInArrow(
+        lambda it: _fetch(it, length), "key long, doc_id long, start long, bytes binary")
+    windows = fetched.repartition("key").sortWithinPartitions(
+        "key", "doc_id", "start").mapInArrow(
         lambda it: _repeated_windows(it, length), "doc_id long, start long, windows long")
     repeats = (judged.where("repeated").select("doc_id", "start", "windows").union(windows)
                .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats")))
