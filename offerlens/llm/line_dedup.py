@@ -5,7 +5,8 @@ at least one segment unchanged, shifted by no more than the edits before it.  Ea
 is entered under its own segments and under the substrings at which a segment of a
 line of its length or slightly shorter could stand.  Lines that meet under a key are
 verified by their edit distance, computed with bit vectors over the band of diagonals
-that the allowed edits can reach.
+that the allowed edits can reach.  Lines too short for edits to tell them apart are
+removed where they repeat an earlier line exactly.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from offerlens.llm.linking import links_by_key
 from offerlens.llm.storage import stored
 
 MAX_EDITS = 2
-MIN_CHARACTERS = 40
+MIN_CHARACTERS = 20
 
 
 def _common_start(a: str, b: str) -> int:
@@ -91,7 +92,8 @@ def line_keys(line: str, most: int) -> Iterator[int]:
 def _keyed(batches: Iterator[pa.RecordBatch], most: int, least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), 500):
-            lines = {x for t in batch.column(0).slice(first, 500).to_pylist() for x in t.split("\n") if len(x) >= least}
+            lines = {x for t in batch.column(0).slice(first, 500).to_pylist() for x in t.split("\n")
+                     if len(x) >= least and x.strip(" \t\n\v\f\r")}
             keys, owners = [], []
             for line in lines:
                 own = set(line_keys(line, most))
@@ -127,13 +129,14 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_characters:
     """Positions of the lines to remove, as array ``removed`` per ``doc_id`` that has any.
 
     Of all lines that ``max_edits`` or fewer edits connect, the first stays, in the order
-    of ``doc_id`` and position.  Lines shorter than ``min_characters`` stay.  Rows that
+    of ``doc_id`` and position.  Lines shorter than ``min_characters`` are only connected if
+they are equal.  Blank lines, which part paragraphs, stay.  Rows that
     repeat an id must repeat its text and count as one document; rows with a null id or
     text are left out.
     """
     named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     lines = named.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "content")).where(
-        F.length("content") >= min_characters)
+        F.col("content").rlike(r"[^\x20\x09-\x0D]"))
     places = stored(lines.select(F.xxhash64("content").alias("line"), F.struct("doc_id", "at").alias("place")), "line-places")
 
     shared = stored(named.select("text").mapInArrow(lambda it: _keyed(it, max_edits, min_characters), "key long, line long")

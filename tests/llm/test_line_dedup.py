@@ -23,7 +23,7 @@ def plain_distance(a, b):
 
 def edited(rng, line, edits):
     for _ in range(edits):
-        at = rng.randrange(len(line))
+        at = rng.randrange(len(line) or 1)
         line = rng.choice([line[:at] + line[at + 1:], line[:at] + "é" + line[at:], line[:at] + "é" + line[at + 1:]])
     return line
 
@@ -44,15 +44,18 @@ def test_similar_lines_share_a_key():
 
 def test_kept_lines_equal_all_pairs(spark, monkeypatch):
     rng = random.Random(3)
-    base = [sentence(rng, 8) for _ in range(12)] + ["short line"]
+    base = [sentence(rng, 8) for _ in range(12)] + ["short line", "}", "All rights reserved.", "Released under the MIT License."]
     texts = [t if t is None else t[:5_000] for t in odd_texts()]
     texts += ["\n".join(edited(rng, rng.choice(base), rng.choice([0, 0, 1, 2, 3, 5])) for _ in range(rng.randint(0, 5)))
               for _ in range(120)]
-    lines = [(i, at, x) for i, t in enumerate(texts) if t is not None for at, x in enumerate(t.split("\n")) if len(x) >= 40]
+    lines = [(i, at, x) for i, t in enumerate(texts) if t is not None for at, x in enumerate(t.split("\n"))
+             if x.strip(" \t\n\v\f\r")]
     group = list(range(len(lines)))
     for i, (*_, a) in enumerate(lines):
         for j in range(i):
-            if group[i] != group[j] and abs(len(a) - len(lines[j][2])) <= 2 and plain_distance(a, lines[j][2]) <= 2:
+            b = lines[j][2]
+            most = 2 if min(len(a), len(b)) >= 20 else 0
+            if group[i] != group[j] and abs(len(a) - len(b)) <= most and (a == b or most and plain_distance(a, b) <= most):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     gone = {lines[i][:2] for i, g in enumerate(group) if g != i}
