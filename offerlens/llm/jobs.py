@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm import (
-    line_dedup, mixing, page_archives, passages, piece_codec, secret_scan, simhash, top_k, toxicity, vector_groups,
+    line_dedup, merkle_manifest, mixing, packing, page_archives, passages, piece_codec, secret_scan, simhash,
+    source_divergence, top_k, toxicity, vector_groups,
 )
 from offerlens.llm.storage import table_in
 from offerlens.session import new_run_dir
 
 MODEL_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -125,3 +127,35 @@ def run_page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def run_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group and number of links of every vector."""
     return vector_groups.near_duplicate_vectors(table_in(spark, folder, "embeddings"))
+
+
+def run_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source lies from the others of its language, and its typical words."""
+    return source_divergence.source_divergence(table_in(spark, folder, "documents"))
+
+
+def received_copy_report(docs: DataFrame) -> DataFrame:
+    """Check a received copy of the documents against the manifest of the originals.
+
+    ``docs`` has the columns of documents and ``received``, the text that arrived.  Returns per document the
+    digests of its row, of its source and of the dataset, that of its proof, and the root that the
+    received row gives with this proof; a row is ``verified`` if both roots agree.
+    """
+    def digest(text: str) -> Column:
+        return merkle_manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    leaves = docs.select("source", "doc_id", digest("text").alias("leaf"), digest("received").alias("changed"))
+    return merkle_manifest.merkle_manifest(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle_manifest.siblings(), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"), (F.col("version_root") == F.col("root")).alias("verified"))
+
+
+def read_tokenizer(path: str | None = None) -> str:
+    """Content of a byte-level tokenizer file, by default that of ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+        return f.read()
+
+
+def run_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(table_in(spark, folder, "documents"), read_tokenizer())
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
