@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from offerlens.llm.storage import stored
 from offerlens.session import new_run_dir
 
-# Runs of letters, where every character beyond ASCII counts as a letter.
-WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# What stands between words: ASCII other than letters. Every character beyond ASCII is a letter.
+BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SCALE = 1_000_000_000
 MAX_VOCABULARY = 2 ** 31 - 1
@@ -51,8 +51,10 @@ def word_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     have ``lang``, ``source`` and ``vector``; words have ``lang``, ``term`` (position) and ``word``.
     """
     spark = docs.sparkSession
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0))
-    # The empty word stands in every document, so no vocabulary is empty.
+    # Only A to Z change case; in pure ASCII texts no other letter could.
+    is_ascii = F.octet_length("text") == F.length("text")
+    words = F.split(F.when(is_ascii, F.lower("text")).otherwise(F.translate("text", UPPER, LOWER)), BETWEEN_WORDS)
+    # The empty word is put into every document, so no vocabulary is empty, and left out of the result.
     terms = docs.select("lang", "source", F.concat(F.array(F.lit("")), words).alias("words"),
                         F.pmod(F.xxhash64("lang"), F.lit(LANGUAGE_FOLDERS)).cast("int").alias("folder"))
     run = new_run_dir(spark, "word-vectors")
