@@ -12,11 +12,13 @@ def round_half_up(col: Column | str, digits: int) -> Column:
     Written as ``floor(|x| * 10^d + 0.5) / 10^d`` with the sign restored, so
     the result is the same in every engine that evaluates it on doubles
     (Spark's ``round`` works on the decimal text instead and differs on
-    values such as 1.005).
+    values such as 1.005).  Values too large to have such decimals, infinity
+    included, stay as they are.
     """
     c = F.col(col) if isinstance(col, str) else col
     scale = float(10 ** digits)
-    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    rounded = F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.when(F.abs(c) < F.lit(2.0 ** 52 / scale), rounded).otherwise(c)
 
 
 def percent(part: Column, whole: Column, digits: int | None = None) -> Column:
@@ -35,12 +37,32 @@ def occupancy(rented: Column, available: Column) -> Column:
     return ratio(rented, rented + available)
 
 
+# Prices below this are summed as decimals; a sum of 10^11 of them still fits.
+LARGEST_EXACT = 1e9
+
+
+def exact_sum_parts(col: Column | str) -> tuple[Column, Column, Column]:
+    """Sum of the ordinary values of a price column as a decimal, sum of the extreme ones
+    (infinity included) as a double, and the number of both.  NaN counts as missing."""
+    c = F.col(col) if isinstance(col, str) else col
+    known = F.nanvl(c.cast("double"), F.lit(None))
+    ordinary = F.abs(known) < F.lit(LARGEST_EXACT)
+    # The cast sees only ordinary values, so none can overflow.
+    exact = F.when(ordinary, known).otherwise(F.lit(None)).cast("decimal(28,18)")
+    return F.sum(exact), F.sum(F.when(~ordinary, known)), F.count(known)
+
+
+def mean_of_parts(exact: Column, extreme: Column, count: Column) -> Column:
+    """Mean from the results of :func:`exact_sum_parts`; NULL without values."""
+    total = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(extreme, F.lit(0.0))
+    return F.try_divide(total, count.cast("double"))
+
+
 def exact_mean(col: Column | str) -> Column:
     """Mean of a price column, summed as a decimal so the order of
-    summation cannot move a rounding tie.  NaN counts as missing."""
-    c = F.col(col) if isinstance(col, str) else col
-    known = F.nanvl(c.cast("double"), F.lit(None)).cast("decimal(30,10)")
-    return F.sum(known).cast("double") / F.count(known).cast("double")
+    summation cannot move a rounding tie.  NaN counts as missing; one infinite
+    price makes the mean infinite, two of opposite sign make it NaN."""
+    return mean_of_parts(*exact_sum_parts(col))
 
 
 def count_when(cond: Column) -> Column:

@@ -3,7 +3,7 @@ cube, rental revenue, waiting times until a rental, and machines that left."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from offerlens.functions import count_when, gpu_count, host_tier, occupancy, price_per_gpu
 from offerlens.operators import clearing
 from offerlens.operators.intervals import DEFAULT_POLL_SEC, add_seconds, poll_intervals
+from offerlens.operators.least_squares import fit_least_squares
 from offerlens.operators.lifecycle import state_spells
 from offerlens.operators.quantiles import QuantileFrame, join_on_keys
-from offerlens.operators.snapshots import newest_ts
+from offerlens.operators.snapshots import latest_snapshot, newest_ts
 
 GUIDE_HOURS = 168
 AWAY_HOURS = 336
+PRICE_ATTRIBUTES = ("gpu_name", "num_gpus", "gpu_frac", "geolocation", "type")
 CUBE_DIMENSIONS = ("gpu_name", "geolocation", "type", "tier")
 
 
@@ -145,3 +147,21 @@ def host_churn(history: DataFrame, away_hours: int = AWAY_HOURS) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("machines_left"), F.sum("_rented").alias("rented_samples"),
                  F.sum("_available").alias("available_samples"))
             .withColumn("occupancy_before", occupancy(F.col("rented_samples"), F.col("available_samples"))))
+
+
+def fair_price_check(offers: DataFrame, attributes: Sequence[str] = PRICE_ATTRIBUTES) -> DataFrame:
+    """Price of every offer available now against the price expected from its attributes.
+
+    The logarithm of the per-GPU price is fitted by least squares, over all available rows
+    of the table with a price, GPUs and a reliability score, on the score and on one weight per value of
+    each of ``attributes`` (exact, NULL a value).  ``price_ratio`` is below 1 for an offer that
+    is cheap for what it is.  Prices and scores that are not finite take no part.
+    """
+    infinity = F.lit(float("inf"))
+    qualifies = ((F.col("availability_state") == "available") & (F.col("num_gpus") > 0) & (F.col("dph_total_usd") > 0)
+                 & (F.col("dph_total_usd") < infinity) & (F.abs("reliability2") < infinity))
+    fit = fit_least_squares(offers.where(qualifies), F.log(price_per_gpu()), ["reliability2"], attributes)
+    now = latest_snapshot(offers).where(qualifies)
+    fitted = now.withColumn("_fitted", F.lit(None).cast("double")) if fit is None else fit.predict(now, "_fitted")
+    return fitted.select("row_id", "offer_id", price_per_gpu().alias("price_per_gpu"), F.exp("_fitted").alias("expected_price"),
+                         (price_per_gpu() / F.exp("_fitted")).alias("price_ratio"))

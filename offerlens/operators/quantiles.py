@@ -23,8 +23,11 @@ _RANGE, _FLAGGED = "_q_range", "_q_flagged"
 
 
 def value_range(value: Column) -> Column:
-    """Number of the range, 1% wide, that holds a value; rises with the value."""
-    size = F.floor(F.log(F.abs(value)) * 100) + 100_000
+    """Number of the range, 1% wide, that holds a value; rises with the value.
+    Infinities have ranges of their own at both ends, before NaN."""
+    infinite = F.abs(value) == F.lit(float("inf"))
+    size = F.when(infinite, F.lit(1 << 39)).otherwise(
+        F.floor(F.log(F.when(~infinite, F.abs(value))) * 100) + 100_000)
     return F.when(value == 0, F.lit(0)).when(F.isnan(value), F.lit(1 << 40)).otherwise(F.signum(value) * size).cast("long")
 
 
@@ -89,7 +92,8 @@ class QuantileFrame:
         return F.max(F.when(self._in_slice(slice_value), F.col(_VALUE)))
 
     def quantile(self, q: float, slice_value=None) -> Column:
-        """Continuous quantile ``q`` of the slice's non-NULL values."""
+        """Continuous quantile ``q`` of the slice's non-NULL values; between a finite
+        and an infinite value it is infinite."""
         if not 0.0 <= q <= 1.0:
             raise ValueError("quantile must lie in [0, 1]")
         cond = self._in_slice(slice_value) & F.col(_VALUE).isNotNull()
@@ -97,7 +101,9 @@ class QuantileFrame:
         lo = F.min(F.when(cond & (F.col(_CUM) > F.floor(pos)), F.col(_VALUE)))
         hi = F.min(F.when(cond & (F.col(_CUM) > F.ceil(pos)), F.col(_VALUE)))
         frac = F.max(F.when(cond, pos - F.floor(pos)))
-        return lo + (hi - lo) * frac
+        apart = hi - lo
+        return (F.when((hi == lo) | (frac == 0), lo).when(F.abs(apart) == F.lit(float("inf")), lo + hi)
+                .otherwise(lo + apart * frac))
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -22,6 +22,7 @@ from offerlens.functions import (
     band_label, count_when, gpu_count, host_tier, occupancy, percent, price_per_gpu,
     tier_predicate,
 )
+from offerlens.functions.numeric import exact_sum_parts, mean_of_parts
 from offerlens.operators.snapshots import time_window
 
 
@@ -140,23 +141,20 @@ def rolling_utilization(offers: DataFrame, seconds: int = 3600,
     one row per poll time of each group, so a dominant one does not put
     its raw rows into one partition."""
     state = F.col("availability_state")
-    price = F.nanvl("dph_total_usd", F.lit(None)).cast("decimal(30,10)")
+    exact, extreme, priced = exact_sum_parts("dph_total_usd")
     per_poll = (offers.dropna(subset=list(by))
                 .groupBy(*by, "ts")
                 .agg(count_when(state == "rented").alias("_r"),
                      count_when(state == "available").alias("_a"),
-                     F.sum(price).alias("_ps"), F.count(price).alias("_pn")))
+                     exact.alias("_exact"), extreme.alias("_extreme"), priced.alias("_priced")))
     w = (Window.partitionBy(*by).orderBy(F.unix_seconds(F.col("ts")))
          .rangeBetween(-int(seconds), 0))
     rolled = per_poll.select(
         *by, "ts",
         F.sum("_r").over(w).cast("long").alias("rented_count"),
         F.sum("_a").over(w).cast("long").alias("available_count"),
-        F.sum("_ps").over(w).alias("_ps"), F.sum("_pn").over(w).alias("_pn"))
-    return (_with_occupancy(rolled)
-            .withColumn("mean_price", F.try_divide(F.col("_ps").cast("double"),
-                                                   F.col("_pn").cast("double")))
-            .drop("_ps", "_pn"))
+        mean_of_parts(*[F.sum(c).over(w) for c in ("_exact", "_extreme", "_priced")]).alias("mean_price"))
+    return _with_occupancy(rolled).select(*by, "ts", "rented_count", "available_count", "occupancy", "mean_price")
 
 
 def segment_supply_history(offers: DataFrame) -> DataFrame:

@@ -129,3 +129,8 @@ def run_reconcile_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Offers that a full listing and the poll before it show differently."""
     dump = read_listing_dump(spark, table_path(folder, "listing_dump"))
     return listing.reconcile_listings(dump, offers_in(spark, folder))
+
+
+def run_fair_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers available now with the price that their attributes make likely."""
+    return bidding.fair_price_check(offers_in(spark, folder))
