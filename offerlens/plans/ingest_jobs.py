@@ -11,21 +11,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlens.functions.timestamps import parse_iso_ts
 from offerlens.operators import envelope, legacy, listing
-from offerlens.operators.normalize import normalize_offers
+from offerlens.operators.normalize import clean_state_expr, normalize_offers
+from offerlens.operators.rebuild import complete_offers
 from offerlens.schema import (
     DUMP_KEY, INGESTED_OFFERS, LISTING_DUMP, POLL_KEY, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS,
 )
 from offerlens.session import new_run_dir
 from offerlens.sources import (
-    append_partitioned, read_legacy_export, read_listing_dump, read_parquet,
+    append_partitioned, offers_in, read_legacy_export, read_listing_dump, read_parquet,
     read_poll_responses, table_path,
 )
+from offerlens.sources.tables import STATE_LINES
+from offerlens.sources.versions import read_current, replace_table
 
 SEGMENT_SORT = ["gpu_name", "num_gpus", "ts"]
 
@@ -192,6 +195,70 @@ def run_import_legacy_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, paths.table, schema).select(*SNAPSHOT_COLUMNS)
 
 
+@dataclass
+class RebuildPaths:
+    """Tables that a rebuild replaces: the offers, rejected polls and export rows without a valid time."""
+    offers: str
+    rejected_polls: str
+    quarantine: str
+
+    @classmethod
+    def under(cls, root: str) -> RebuildPaths:
+        return cls(f"{root}/offers", f"{root}/rejected-polls", f"{root}/quarantine")
+
+
+def rebuild_offer_table(export: DataFrame, offers: DataFrame, responses: DataFrame, paths: RebuildPaths) -> None:
+    """Replaces the offer table by the rows of an older text export, of the stored snapshots
+    and of the accepted landed polls, completed and without repeats.
+
+    Rejected polls and export rows whose time does not parse are kept with a reason.  Each table is
+    replaced as a whole, so a rerun over the same input leaves the same tables."""
+    dated, undated = legacy.import_history(export)
+    judged = envelope.judged_lines(responses).persist()
+    # Kept as typed rows: completing them looks at every row three times.
+    landed = landed_offers(judged).select(*SNAPSHOT_COLUMNS).persist()
+    try:
+        replace_table(undated, paths.quarantine)
+        replace_table(envelope.failures(judged), paths.rejected_polls)
+        rows = dated.unionByName(offers.select(*SNAPSHOT_COLUMNS)).unionByName(landed)
+        replace_table(complete_offers(rows).withColumn("ts_date", F.to_date("ts")), paths.offers, ["ts_date"], SEGMENT_SORT)
+    finally:
+        landed.unpersist()
+        judged.unpersist()
+
+
+def run_rebuild_offer_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the offer table from all tables of ``folder`` and returns it read back."""
+    paths = RebuildPaths.under(new_run_dir(spark, "rebuild-offers"))
+    rebuild_offer_table(read_legacy_export(spark, table_path(folder, "legacy_export")), offers_in(spark, folder),
+                        _landing(spark, folder), paths)
+    return read_current(spark, paths.offers, T.StructType(SNAPSHOT_FIELDS))
+
+
+def combined_states(judged: DataFrame) -> DataFrame:
+    """The offers of each accepted poll as one batch, numbered (``seq``, from 0) in the order in which the
+    collector writes them: available, rented, unavailable, other states; then by line and position.
+
+    Only a poll's few lines are put in order; an offer's number is its position after
+    the lists before its own."""
+    state = F.expr(clean_state_expr("source_state"))
+    rank = F.coalesce(F.array_position(F.array(*map(F.lit, STATE_LINES)), state), F.lit(0))
+    before = (Window.partitionBy("file_name").orderBy(F.when(rank == 0, len(STATE_LINES) + 1).otherwise(rank), "line")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    lines = (judged.where(F.col("failure").isNull()).withColumn("state", state)
+             .withColumn("first_seq", F.coalesce(F.sum(F.size("offer_list")).over(before), F.lit(0))))
+    exploded = envelope.explode_offers(lines, "file_name", "line", "ts", "source_state", "state", "first_seq")
+    offers = normalize_offers(exploded, "offer", "source_state", ts=parse_iso_ts(F.col("ts")),
+                              keep=[*POLL_KEY, "state", "first_seq"], columns=["ts", "offer_id"])
+    return offers.select("file_name", (F.col("first_seq") + F.col("position")).cast("int").alias("seq"), "line", "position",
+                         "ts", "offer_id", F.col("state").alias("source_state"))
+
+
+def run_combine_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The three responses of every accepted landed poll as one numbered batch."""
+    return combined_states(envelope.judged_lines(_landing(spark, folder)))
+
+
 __all__ = [
     "IngestPaths", "LISTING_DUMP", "append_offers", "import_legacy_history",
     "ingest_landed_polls", "ingest_listing_dumps", "landed_offers", "read_ingested",
