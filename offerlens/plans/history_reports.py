@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.operators import intervals, latest, lifecycle, quality
+from offerlens.operators import intervals, latest, lifecycle, offer_versions, quality
 from offerlens.plans.sql_helpers import half_up_sql, pct_sql
 from offerlens.sources import offers_in
 
@@ -392,3 +392,25 @@ def run_time_to_rent(spark: SparkSession, folder: str) -> DataFrame:
 def run_time_to_rent_by_gpu(spark: SparkSession, folder: str) -> DataFrame:
     """Typical hours to first rent per model."""
     return lifecycle.time_to_rent_by_gpu(_offers(spark, folder))
+
+
+OFFER_VERSIONS_SQL = """
+WITH s AS (SELECT offer_id, ts, arg_max_null(availability_state, row_id) AS st, arg_max_null(dph_total_usd, row_id) AS price
+           FROM offer_snapshots WHERE offer_id <> 0 GROUP BY ALL),
+n AS (SELECT *, CASE WHEN lag(ts) OVER w IS NOT NULL AND st IS NOT DISTINCT FROM lag(st) OVER w
+                      AND price IS NOT DISTINCT FROM lag(price) OVER w THEN 0 ELSE 1 END AS is_new
+      FROM s WINDOW w AS (PARTITION BY offer_id ORDER BY ts)),
+r AS (SELECT *, sum(is_new) OVER (PARTITION BY offer_id ORDER BY ts) AS run FROM n),
+v AS (SELECT offer_id, run, min(ts) AS valid_from, max(ts) AS last_ts, any_value(st) AS availability_state,
+        any_value(price) AS dph_total_usd, count(*) AS samples FROM r GROUP BY ALL)
+SELECT offer_id, valid_from,
+  coalesce(lead(valid_from) OVER (PARTITION BY offer_id ORDER BY valid_from),
+           CASE WHEN last_ts < (SELECT max(ts) FROM offer_snapshots) THEN last_ts + INTERVAL 360 SECOND END) AS valid_to,
+  availability_state, dph_total_usd, samples
+FROM v
+"""
+
+
+def run_offer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which an offer's state and price stayed the same."""
+    return offer_versions.offer_versions(offers_in(spark, folder))

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.operators import clearing, pricing, utilization
+from offerlens.operators import clearing, price_bands, pricing, utilization
 from offerlens.operators.intervals import default_window
 from offerlens.plans.sql_helpers import TIER_SQL, pct_sql
 from offerlens.session import new_run_dir
 from offerlens.schema import ROLLUP
-from offerlens.sources import offers_in, overwrite_partitions, read_parquet
+from offerlens.sources import offers_in, overwrite_partitions, read_offers, read_parquet, table_path
 
 
 def _occ_sql(rented: str = "rented_count", avail: str = "available_count") -> str:
@@ -290,6 +290,20 @@ def run_write_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, out, ROLLUP).select(*pricing.ROLLUP_COLUMNS)
 
 
+def write_price_summaries(offers: DataFrame, path: str) -> None:
+    """Store one price summary per date at ``path``; a rerun replaces the dates it
+    computes and keeps all others."""
+    overwrite_partitions(price_bands.daily_price_summaries(offers), path, ["date"])
+
+
+def run_trailing_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the price summaries of the long-term history and returns the bands over
+    the last four weeks for every date."""
+    out = new_run_dir(spark, "price-summaries")
+    write_price_summaries(read_offers(spark, table_path(folder, "offer_history")), out)
+    return price_bands.trailing_price_bands(read_parquet(spark, out, price_bands.SUMMARIES))
+
+
 def run_snapshot_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's poll times with the previous one."""
     return clearing.snapshot_pairs(_offers(spark, folder)).select("gpu_name", "num_gpus", "ts", "prev_ts")
