@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import bidding, listing
+from offerlens.operators import bidding, listing, relisting, time_tree, turning_points
 from offerlens.plans.sql_helpers import TIER_SQL
 from offerlens.sources import offers_in, read_listing_dump, read_offers, table_path
 
@@ -134,3 +134,36 @@ def run_reconcile_listings(spark: SparkSession, folder: str) -> DataFrame:
 def run_fair_price_check(spark: SparkSession, folder: str) -> DataFrame:
     """Offers available now with the price that their attributes make likely."""
     return bidding.fair_price_check(offers_in(spark, folder))
+
+
+OFFER_VS_MARKET_SQL = """
+WITH o AS (
+  SELECT offer_id, min(ts) AS first_ts, max(ts) AS last_ts, first(gpu_name ORDER BY ts, row_id) AS gpu_name,
+    count(*) FILTER (WHERE availability_state = 'rented') AS rented_samples,
+    count(*) FILTER (WHERE availability_state = 'available') AS available_samples
+  FROM offer_snapshots WHERE offer_id <> 0 GROUP BY offer_id),
+m AS (
+  SELECT o.offer_id, count(*) FILTER (WHERE s.availability_state = 'rented') AS market_rented_samples,
+    count(*) FILTER (WHERE s.availability_state = 'available') AS market_available_samples
+  FROM o LEFT JOIN offer_snapshots s ON s.gpu_name IS NOT DISTINCT FROM o.gpu_name AND s.ts BETWEEN o.first_ts AND o.last_ts
+    AND s.offer_id <> o.offer_id
+  GROUP BY o.offer_id)
+SELECT *, rented_samples / nullif(rented_samples + available_samples, 0) AS occupancy,
+  market_rented_samples / nullif(market_rented_samples + market_available_samples, 0) AS market_occupancy
+FROM o JOIN m USING (offer_id)
+"""
+
+
+def run_offer_vs_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupancy of each offer against that of its model while it was listed."""
+    return time_tree.offer_vs_market(offers_in(spark, folder))
+
+
+def run_relisted_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines that hosts relisted under a new offer id, with the gap and the change in price."""
+    return relisting.relisted_offers(read_offers(spark, table_path(folder, "offer_history")))
+
+
+def run_demand_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady occupancy in the long-term history of each model."""
+    return turning_points.demand_turning_points(read_offers(spark, table_path(folder, "offer_history")))
