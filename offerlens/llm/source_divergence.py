@@ -26,7 +26,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SCALE = 1_000_000_000
 MAX_VOCABULARY = 2 ** 31 - 1
 LANGUAGE_FOLDERS = 64
-CELLS_AT_ONCE = 1 << 20
+CODEC = "lz4"
+CELLS_AT_ONCE = 1 << 17
 # A stored vector, read back as plain columns.
 SPARSE = "lang string, source string, vector struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
 
@@ -44,6 +45,17 @@ def _divergence(p, q):
     return (p - q) ** 2 // (p + q)
 
 
+def _write_folders(terms: DataFrame, path: str) -> None:
+    """Write ``terms`` by ``folder``.  There are few folders, so a task writes to all at once instead of sorting its rows."""
+    conf, writers = terms.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, str(LANGUAGE_FOLDERS))
+    try:
+        terms.write.partitionBy("folder").option("compression", CODEC).parquet(path)
+    finally:
+        conf.set(writers, before)
+
+
 def word_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """Count vectors of all documents, and the words that their positions stand for.
 
@@ -53,19 +65,20 @@ def word_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     spark = docs.sparkSession
     # Only A to Z change case; in pure ASCII texts no other letter could.
     is_ascii = F.octet_length("text") == F.length("text")
-    words = F.split(F.when(is_ascii, F.lower("text")).otherwise(F.translate("text", UPPER, LOWER)), BETWEEN_WORDS)
-    # The empty word is put into every document, so no vocabulary is empty, and left out of the result.
-    terms = docs.select("lang", "source", F.concat(F.array(F.lit("")), words).alias("words"),
+    lowered = F.when(is_ascii, F.lower("text")).otherwise(F.translate("text", UPPER, LOWER))
+    # The blank puts an empty word before every text, so no vocabulary is empty; results leave it out.
+    terms = docs.select("lang", "source", F.split(F.concat(F.lit(" "), lowered), BETWEEN_WORDS).alias("words"),
                         F.pmod(F.xxhash64("lang"), F.lit(LANGUAGE_FOLDERS)).cast("int").alias("folder"))
     run = new_run_dir(spark, "word-vectors")
-    terms.write.partitionBy("folder").parquet(f"{run}/words")
+    _write_folders(terms, f"{run}/words")
     terms = spark.read.schema(terms.schema).parquet(f"{run}/words")
     known = spark.createDataFrame([], "lang string, term int, word string")
     for lang, folder in (docs.groupBy("lang").count().where(F.col("count") >= min_docs)
                          .select("lang", F.pmod(F.xxhash64("lang"), F.lit(LANGUAGE_FOLDERS))).collect()):
         of_lang = terms.where((F.col("folder") == folder) & (F.col("lang") == lang))
         model = CountVectorizer(inputCol="words", outputCol="vector", minDF=min_docs, vocabSize=MAX_VOCABULARY).fit(of_lang)
-        model.transform(of_lang).select("lang", "source", "vector").write.mode("append").parquet(f"{run}/vectors")
+        model.transform(of_lang).select("lang", "source", "vector").write.mode("append").option(
+            "compression", CODEC).parquet(f"{run}/vectors")
         table = pd.DataFrame({"term": np.arange(len(model.vocabulary), dtype=np.int32), "word": model.vocabulary})
         known = known.union(spark.createDataFrame(table, "term int, word string")
                             .select(F.lit(lang).alias("lang"), "term", "word"))
