@@ -27,6 +27,7 @@ from offerlens.sources import (
     append_partitioned, offers_in, read_legacy_export, read_listing_dump, read_parquet,
     read_poll_responses, table_path,
 )
+from offerlens.sources import lookup
 from offerlens.sources.tables import STATE_LINES
 from offerlens.sources.versions import read_current, replace_table
 
@@ -235,6 +236,13 @@ def run_rebuild_offer_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, paths.offers, T.StructType(SNAPSHOT_FIELDS))
 
 
+def run_offer_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the offer table for lookups and returns it read back."""
+    table = f"{new_run_dir(spark, 'offer-lookup')}/offers"
+    lookup.write_lookup_table(offers_in(spark, folder), table)
+    return lookup.lookup_offers(spark, table)
+
+
 def combined_states(judged: DataFrame) -> DataFrame:
     """The offers of each accepted poll as one batch, numbered (``seq``, from 0) in the order in which the
     collector writes them: available, rented, unavailable, other states; then by line and position.
