@@ -59,7 +59,7 @@ def test_windows_around_a_common_passage_are_shared_among_tasks(spark, monkeypat
     deal = type(docs).repartition
 
     def measured(self, *keys):
-        if "bytes" in self.columns:
+        if "bytes" in self.columns and "content" not in self.columns:
             windows = self.groupBy(*keys).agg(F.sum(F.length("bytes") - 99).alias("n"))
             together.append(windows.agg(F.max("n")).first()[0] or 0)
         return deal(self, *keys)
