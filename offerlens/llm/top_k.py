@@ -6,10 +6,15 @@ component, shifted by the digits of its own weight, with bitmap arithmetic; the
 is again a set of slices.  The best rows are then read off from the most significant
 slice downward.  Rows that stay equal to the last slice are ties and are taken in the
 order of their ids, so results are exact.
+
+Vectors with components too large for 64-bit sums stay outside the bitmaps and are
+scored with integers of any size.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -19,17 +24,36 @@ from offerlens.llm.storage import stored
 from offerlens.llm.vectors import is_complete
 
 SCALE = 256
-BLOCK_ROWS = 1 << 16
-QUERIES_AT_ONCE = 64
-LARGEST_SCORE = 1 << 62
+BLOCK_COMPONENTS = 1 << 21
+QUERY_COMPONENTS = 1 << 15
+LARGEST_LONG = (1 << 63) - 1
 
 
 def quantised(vectors: np.ndarray) -> np.ndarray:
     """``floor(256 * x)`` of every component, computed in double precision."""
-    scaled = np.floor(vectors.astype(np.float64) * SCALE)
-    if len(scaled) and np.abs(scaled).max() >= 1 << 31:
-        raise ValueError("components of 2**23 or more are outside the range of the index")
-    return scaled.astype(np.int64)
+    return np.floor(vectors.astype(np.float64) * SCALE).astype(np.int64)
+
+
+def is_wide(vector: np.ndarray) -> bool:
+    """Whether sums of products with such components may exceed 64-bit numbers."""
+    return bool(np.abs(vector).max() >= 2.0 ** ((59 - len(vector).bit_length()) // 2) / SCALE)
+
+
+def exact_integers(vector: np.ndarray) -> np.ndarray:
+    """``floor(256 * x)`` of every component as integers of any size."""
+    whole = [int(x) * SCALE if abs(x) >= 1 << 53 else math.floor(x * SCALE) for x in vector.tolist()]
+    return np.array(whole, dtype=object)
+
+
+def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores, ties to smaller ids."""
+    order = np.lexsort([ids, ~scores])[:k]
+    return ids[order], scores[order]
+
+
+def integer_scores(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Inner products of integers of any size, as the nearest 64-bit numbers."""
+    return np.array([max(~LARGEST_LONG, min(LARGEST_LONG, int(x))) for x in rows @ query], dtype=np.int64)
 
 
 class SlicedBlock:
@@ -41,8 +65,8 @@ class SlicedBlock:
     @classmethod
     def build(cls, ids: np.ndarray, values: np.ndarray) -> SlicedBlock:
         order = np.argsort(ids, kind="stable")
-        lowest = int(values.min())
-        digits = max(1, int(values.max() - lowest).bit_length())
+        lowest = int(values.min(initial=0))
+        digits = max(1, int(values.max(initial=0) - lowest).bit_length())
         words = -(-len(ids) // 64)
         raised = (values[order] - lowest).T
         slices = np.zeros((raised.shape[0], digits, words * 8), dtype=np.uint8)
@@ -51,13 +75,16 @@ class SlicedBlock:
             slices[:, digit, :packed.shape[1]] = packed
         return cls(ids[order], slices.view(np.uint64), lowest)
 
+    def values(self) -> np.ndarray:
+        """The quantised vectors, one row each."""
+        bits = np.unpackbits(self.slices.view(np.uint8), axis=2, count=len(self.ids), bitorder="little")
+        return sum(bits[:, digit].T.astype(np.int64) << digit for digit in range(bits.shape[1])) + self.lowest
+
     def _scores(self, query: np.ndarray) -> tuple[list[np.ndarray], int]:
         """Slices of each row's score, and what to add to the number they spell."""
         digits = self.slices.shape[1]
         top = (1 << digits) - 1
         largest = int(np.abs(query).sum()) * top
-        if largest + abs(int(query.sum()) * self.lowest) >= LARGEST_SCORE:
-            raise ValueError("scores exceed 64-bit numbers")
         width = max(1, largest.bit_length())
         total = np.zeros((width, self.slices.shape[2]), dtype=np.uint64)
         carry, both, sliced = (np.empty(total.shape[1], dtype=np.uint64) for _ in range(3))
@@ -119,32 +146,51 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     compared with all rows of the same dimension.  Returns ``query_id``, ``rank`` (from
     1), ``vec_id`` and ``score``, the inner product of the quantised vectors.  Null ids
     and vectors that are null, empty or hold null or non-finite components take no part.
-    Rows that repeat the query's id are its own.
+    Rows that repeat the query's id are its own.  Scores beyond 64-bit numbers count as the
+    nearest such number.
     """
     usable = (vectors.where(is_complete("embedding") & F.col("vec_id").isNotNull())
               .select("vec_id", "embedding", F.size("embedding").alias("dimension"), is_query.alias("asks")))
-    rows, queries = usable.agg(F.count("*"), F.count_if("asks")).first()
-    blocks, chunks = -(-rows // BLOCK_ROWS) or 1, -(-queries // QUERIES_AT_ONCE) or 1
+    held, asked = usable.agg(F.sum("dimension"), F.sum(F.when(F.col("asks"), F.col("dimension")))).first()
+    blocks, chunks = -(-(held or 1) // BLOCK_COMPONENTS), -(-(asked or 1) // QUERY_COMPONENTS)
 
     def part(n: int, seed: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
 
     def index(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        block = SlicedBlock.build(frame["vec_id"].to_numpy(), quantised(np.stack(frame["embedding"].to_list())))
+        ids, vectors = frame["vec_id"].to_numpy(), np.stack(frame["embedding"].to_list())
+        wide = np.array([is_wide(v) for v in vectors])
+        block = SlicedBlock.build(ids[~wide], quantised(vectors[~wide]))
         return pd.DataFrame({"dimension": [key[0]], "block": [key[1]], "ids": [block.ids.tobytes()],
                              "slices": [block.slices.tobytes()], "digits": [block.slices.shape[1]],
-                             "lowest": [block.lowest]})
+                             "lowest": [block.lowest], "wide_ids": [ids[wide].tolist()],
+                             "wide": [vectors[wide].astype(np.float64).ravel().tolist()]})
 
     indexed = stored(usable.withColumn("block", part(blocks, 0)).groupBy("dimension", "block").applyInPandas(
-        index, "dimension int, block int, ids binary, slices binary, digits int, lowest long"), "bit-slices")
+        index, "dimension int, block int, ids binary, slices binary, digits int, lowest long, "
+               "wide_ids array<long>, wide array<double>"), "bit-slices")
 
     def search(key: tuple, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
         for b in held.itertuples():
             slices = np.frombuffer(b.slices, dtype=np.uint64).reshape(b.dimension, b.digits, -1)
             block = SlicedBlock(np.frombuffer(b.ids, dtype=np.int64), slices, b.lowest)
+            wide_ids = np.asarray(b.wide_ids, dtype=np.int64)
+            wide = [exact_integers(v) for v in np.asarray(b.wide, dtype=np.float64).reshape(-1, b.dimension)]
             for vec_id, vector in zip(asked["vec_id"].tolist(), asked["embedding"]):
-                ids, scores = block.best(quantised(np.asarray(vector)), k, vec_id)
+                vector = np.asarray(vector, dtype=np.float64)
+                if is_wide(vector):
+                    ids = block.ids[block.ids != vec_id]
+                    scores = integer_scores(exact_integers(vector), block.values()[block.ids != vec_id].astype(object))
+                elif len(block.ids):
+                    ids, scores = block.best(quantised(vector), k, vec_id)
+                else:
+                    ids = scores = block.ids
+                if wide:
+                    others = wide_ids != vec_id
+                    ids = np.append(ids, wide_ids[others])
+                    scores = np.append(scores, integer_scores(exact_integers(vector), np.stack(wide)[others]))
+                ids, scores = best_of(ids, scores, k)
                 found.append(pd.DataFrame({"query_id": vec_id, "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 

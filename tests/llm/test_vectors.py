@@ -24,9 +24,10 @@ def made_up(n: int, d: int = 8, copies: int = 0) -> list:
     return [r.tolist() for r in rows.astype(np.float32)] + [rows[0].astype(np.float32).tolist()] * copies + ODD
 
 
-@pytest.mark.parametrize("block_rows", [1 << 16, 100])
-def test_top_k_equals_full_sort(spark, monkeypatch, block_rows):
-    monkeypatch.setattr(top_k, "BLOCK_ROWS", block_rows)
+@pytest.mark.parametrize("components", [1 << 21, 800])
+def test_top_k_equals_full_sort(spark, monkeypatch, components):
+    monkeypatch.setattr(top_k, "BLOCK_COMPONENTS", components)
+    monkeypatch.setattr(top_k, "QUERY_COMPONENTS", components // 20)
     rows = made_up(700, copies=40)
     found = exact_top_k(spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], SCHEMA), F.col("vec_id") % 50 == 0)
     usable = {i: np.floor(256 * np.array(v, dtype=np.float64)).astype(int) for i, v in enumerate(rows)
@@ -38,6 +39,21 @@ def test_top_k_equals_full_sort(spark, monkeypatch, block_rows):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("ordinary", [60, 0])
+def test_top_k_scores_large_components_exactly(spark, ordinary):
+    rng = np.random.default_rng(5)
+    large = [[2.0**23, 1.0], [-3.0e9, 0.5], [2.0**40, -2.0**40], [3.0e38, 1.0], [-3.0e38, 2.0], [1.0e30, 1.0e30]]
+    rows = rng.standard_normal((ordinary, 2)).astype(np.float32).tolist() + large
+    found = exact_top_k(spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], SCHEMA), F.lit(True))
+    whole = [[math.floor(256 * float(np.float32(x))) for x in v] for v in rows]
+    expected = set()
+    for q, asked in enumerate(whole):
+        scores = sorted((-max(-2**63, min(2**63 - 1, sum(a * b for a, b in zip(asked, v)))), i)
+                        for i, v in enumerate(whole) if i != q)[:5]
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_top_k_of_empty_and_single_tables(spark):
     one = spark.createDataFrame([(50, [1.0, 2.0], 1)], SCHEMA)
     assert exact_top_k(one, F.lit(True)).count() == 0
