@@ -22,7 +22,7 @@ from offerlens.llm.storage import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
-SLICES = 1 << 16
+SLICES_PER_LOG = 1 << 13
 
 
 def word_count(text: str) -> Column:
@@ -62,6 +62,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
             .select("source", "source_size", "target"))
 
 
+def key_slice(key: str) -> Column:
+    """Slice of the key range that holds ``key``, in the order of keys.
+
+    Quality only shifts the logarithm of a key, so no slice fills up at any quality.
+    """
+    return F.floor(F.log(F.greatest(F.col(key), F.lit(1e-20))) * SLICES_PER_LOG).cast("int")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: float = MAX_EPOCHS,
                 seed: int = 17) -> DataFrame:
     """How much of every document the mix takes.
@@ -75,8 +83,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs:
     Rows that repeat an id share its key and are taken one after the other.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    keyed = docs.withColumn("key", -F.log(uniform) / F.col("quality")).withColumn(
-        "slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES).cast("int"))
+    keyed = docs.withColumn("key", -F.log(uniform) / F.col("quality")).withColumn("slice", key_slice("key"))
     keyed = stored(keyed, "draw-keys")
     slices = keyed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     sizes = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
@@ -103,16 +110,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs:
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as ``mix`` (see ``mix_sources``) takes them.
 
-    A document taken in part comes once with its first words only.  Columns stay as they
-    are; rows that repeat an id are each taken as often as the first of them.
+    A document of which only a part is left is taken whole if that part is at least half of
+    it, else not at all: texts are never cut.  Columns stay as they are; rows that repeat an
+    id are each taken as often as the one that the mix takes most.
     """
-    taken = mix.dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_of_doc"), F.col("copies").alias("_copies"), F.col("part").alias("_part"))
-    # Cut after each word, so that the white space between words is kept.
-    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    start = F.array_join(F.slice(words, 1, F.greatest(F.col("_part"), F.lit(1)).cast("int")), "")
-    times = (F.col("_copies") + (F.col("_part") > 0).cast("long")).cast("int")
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_of_doc"))).where(times > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
-            .withColumn("text", F.when(F.col("_copy") <= F.col("_copies"), F.col("text")).otherwise(start))
-            .drop("_of_doc", "_copies", "_part", "_copy"))
+    times = F.col("copies") + (F.col("part") * 2 >= F.greatest("size", F.lit(1))).cast("long")
+    taken = mix.groupBy(F.col("doc_id").alias("_of_doc")).agg(F.max(times).cast("int").alias("_times"))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_of_doc"))).where("_times > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).drop("_of_doc", "_times", "_copy"))

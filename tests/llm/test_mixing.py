@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rows import documents, sentence
 
 from offerlens.llm.jobs import sized_documents
+from offerlens.llm import mixing
 from offerlens.llm.mixing import mix_sources, source_targets, word_count
 
 
@@ -63,6 +64,24 @@ def test_better_documents_are_drawn_more_often(spark):
     assert 0.6 < good / len(rows) < 0.9
 
 
+def test_no_slice_fills_up_at_any_quality(spark):
+    keys = spark.range(50_000).crossJoin(spark.createDataFrame([(0.05,), (0.3,), (1.0,)], "quality double")).select(
+        "quality", (-F.log((F.col("id") + 0.5) / 50_000) / F.col("quality")).alias("key"))
+    largest = keys.groupBy("quality", mixing.key_slice("key")).count().agg(F.max("count")).first()[0]
+    assert largest < 50
+
+
+def test_mixed_texts_are_whole(spark):
+    docs = documents(spark, ["a b c d", "e f g h", "i j", None, "k l"])
+    docs = docs.union(docs.where("doc_id = 4"))
+    mix = spark.createDataFrame([(0, 4, 2, 1), (1, 4, 0, 2), (2, 2, 0, 0), (3, 0, 1, 0), (4, 2, 1, 0), (4, 2, 0, 0)],
+                                "doc_id long, size long, copies long, part long")
+    found = mixing.mixed_documents(docs, mix)
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == [
+        (0, "a b c d"), (0, "a b c d"), (1, "e f g h"), (3, None), (4, "k l"), (4, "k l")]
+
+
 def test_word_count(spark):
     texts = [None, "", " \t", "a", " a\nb\x0bc ", "a b c"]
     found = documents(spark, texts).select("doc_id", word_count("text").alias("n")).collect()
