@@ -36,8 +36,9 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert set(named["sentencepiece encoding"].doc_id) <= set(named["simhash near-dedup"].doc_id)
 
 
-def test_mixed_documents_repeat_and_cut(spark):
-    docs = documents(spark, [" a  b\nc d", "x y", "z", None])
-    mix = spark.createDataFrame([(0, 1, 2), (1, 2, 0), (2, 0, 0), (3, 1, 0)], "doc_id long, copies long, part long")
+def test_mixed_documents_repeat_and_stay_whole(spark):
+    docs = documents(spark, [" a  b\nc d", "x y", "z", None, "p q r"])
+    mix = spark.createDataFrame([(0, 4, 1, 2), (1, 2, 2, 0), (2, 1, 0, 0), (3, 0, 1, 0), (4, 3, 1, 1)],
+                                "doc_id long, size long, copies long, part long")
     rows = mixed_documents(docs, mix).collect()
-    assert Counter(r.text for r in rows) == {" a  b\nc d": 1, " a  b": 1, "x y": 2, None: 1}
+    assert Counter(r.text for r in rows) == {" a  b\nc d": 2, "x y": 2, None: 1, "p q r": 1}
