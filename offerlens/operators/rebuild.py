@@ -26,11 +26,11 @@ def nearest_flags(offers: DataFrame, flags: Sequence[str] = TIER_FLAGS) -> DataF
     The windows run over one row per machine and poll, and machine 0, which mixes
     unrelated machines, is left out."""
     polls = offers.where("machine_id != 0").groupBy("machine_id", "ts").agg(*[F.max(c).alias(c) for c in flags])
-    order = Window.partitionBy("machine_id").orderBy("ts")
-    later = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    earlier = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Both frames grow from row to row; one that reaches to the machine's end would be read again for each of its polls.
+    machine, so_far = Window.partitionBy("machine_id"), (Window.unboundedPreceding, Window.currentRow)
+    later, earlier = machine.orderBy(F.desc("ts")).rowsBetween(*so_far), machine.orderBy("ts").rowsBetween(*so_far)
     return polls.select("machine_id", "ts", *[
-        F.coalesce(F.first(c, ignorenulls=True).over(later), F.last(c, ignorenulls=True).over(earlier)).alias(c) for c in flags])
+        F.coalesce(F.last(c, ignorenulls=True).over(later), F.last(c, ignorenulls=True).over(earlier)).alias(c) for c in flags])
 
 
 def complete_offers(offers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import types as T
 
-from offerlens.operators.rebuild import complete_offers
+from offerlens.operators.rebuild import complete_offers, nearest_flags
 from offerlens.plans import ingest_jobs
 from offerlens.schema import SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS
 from offerlens.session import new_run_dir
@@ -102,3 +102,8 @@ def test_combined_polls(spark, data_root, scale):
     ingested = ingest_jobs.run_ingest_landed_polls(spark, folder).select("file_name", "line", "position", "ts", "offer_id")
     got = Counter((r.file_name, r.line, r.position, r.ts, r.offer_id) for rows in polls.values() for r in rows)
     assert got == Counter(map(tuple, ingested.collect())) and got
+
+
+def test_gaps_are_filled_without_rereading_a_machine_per_poll(spark):
+    plan = nearest_flags(spark.createDataFrame([], SNAPSHOTS))._jdf.queryExecution().executedPlan().toString()
+    assert "windowspecdefinition" in plan and "unboundedfollowing" not in plan
