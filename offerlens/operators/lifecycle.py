@@ -40,6 +40,17 @@ def poll_states(offers: DataFrame, *cols: str) -> DataFrame:
             .select("offer_id", "ts", *[F.col(f"_last.{c}").alias(c) for c in cols]))
 
 
+def newest_rows(rows: DataFrame, *by: str) -> DataFrame:
+    """Of an offer's ``rows`` at one ts the one with the largest ``row_id``.
+
+    Each offer's rows are put in order of time once; windows over ``offer_id``, ``by`` and ``ts`` that
+    follow find them so.  Offer 0 mixes unrelated offers and must be left out."""
+    order = Window.partitionBy("offer_id", *by).orderBy("ts", "row_id")
+    follower = F.lead(F.struct("ts")).over(order)
+    return (rows.withColumn("_newest", follower.isNull() | ~follower["ts"].eqNullSafe(F.col("ts")))
+            .where("_newest").drop("_newest"))
+
+
 def rental_sessions(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:
     """Maximal runs of an offer's consecutive poll times in state 'rented'.
 
@@ -178,29 +189,33 @@ def state_spells(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFra
     ``after_null`` tells whether the poll before it had a NULL state, and
     ``last_ts`` is its last sample.
     Id 0 stands for ids that did not parse and is left out."""
-    states = poll_states(offers.where("offer_id != 0"), "availability_state", "gpu_name")
+    states = newest_rows(offers.where("offer_id != 0").select("offer_id", "ts", "row_id", "availability_state", "gpu_name"))
     w = Window.partitionBy("offer_id").orderBy("ts")
     state = F.col("availability_state")
     marked = (states
-              .withColumn("_prev", F.lag(state).over(w))
-              .withColumn("_has_prev", F.lag(F.lit(True)).over(w).isNotNull())
+              .withColumn("_prev", F.lag(F.struct("ts", "availability_state")).over(w))
               .withColumn("_next", F.lead(F.struct("ts", "availability_state")).over(w))
-              .withColumn("_after_null", F.col("_has_prev") & F.col("_prev").isNull())
-              .withColumn("_start", (~F.col("_has_prev") | ~F.col("_prev").eqNullSafe(state)).cast("int"))
-              .withColumn("_spell", F.sum("_start").over(
-                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    spells = (marked.groupBy("offer_id", "_spell")
-              .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("_last_ts"),
-                   F.count(F.lit(1)).alias("samples"),
-                   F.min_by(F.struct("availability_state", "gpu_name", "_after_null"), F.col("ts")).alias("_first"),
-                   F.max_by("_next", "ts").alias("_next")))
-    end_ts = F.coalesce(F.col("_next.ts"), add_seconds(F.col("_last_ts"), poll_sec))
+              .withColumn("_number", F.row_number().over(w)))
+    starts = F.col("_prev").isNull() | ~F.col("_prev.availability_state").eqNullSafe(state)
+    ends = F.col("_next").isNull() | ~F.col("_next.availability_state").eqNullSafe(state)
+    # A poll without a time comes first and starts no spell that others belong to.
+    bounds = (marked.withColumn("_start", starts | F.col("_prev.ts").isNull()).withColumn("_end", ends)
+              .where((F.col("_start") | F.col("_end")) & (F.col("ts").isNotNull() | F.col("_end"))))
+    # A spell's last poll is its first one or the row after it.
+    bound = F.struct("ts", "_number", "_next")
+    spells = (bounds.withColumn("_last", F.when(F.col("_end"), bound).otherwise(F.lead(bound).over(w)))
+              .where("_start"))
+    dated = F.col("ts").isNotNull()
+    following = F.when(dated, F.col("_last._next"))
+    end_ts = F.coalesce(following["ts"], add_seconds(F.col("_last.ts"), poll_sec))
     return spells.select(
-        "offer_id", F.col("_first.availability_state").alias("availability_state"),
-        F.col("_first.gpu_name").alias("gpu_name"), "start_ts", end_ts.alias("end_ts"), "samples",
-        _hours_between(F.col("start_ts"), end_ts).alias("hours"),
-        F.col("_next").isNotNull().alias("ended"), F.col("_last_ts").alias("last_ts"),
-        F.col("_first._after_null").alias("after_null"), F.col("_next.availability_state").alias("next_state"))
+        "offer_id", F.when(dated, state).alias("availability_state"), F.when(dated, F.col("gpu_name")).alias("gpu_name"),
+        F.col("ts").alias("start_ts"), end_ts.alias("end_ts"),
+        (F.col("_last._number") - F.col("_number") + 1).cast("long").alias("samples"),
+        _hours_between(F.col("ts"), end_ts).alias("hours"), following.isNotNull().alias("ended"),
+        F.col("_last.ts").alias("last_ts"),
+        F.when(dated, F.col("_prev").isNotNull() & F.col("_prev.availability_state").isNull()).alias("after_null"),
+        following["availability_state"].alias("next_state"))
 
 
 def state_durations(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from offerlens.operators import bidding, clearing, intervals, snapshots
+from offerlens.operators import bidding, clearing, intervals, lifecycle, snapshots
 from offerlens.plans import bidding_reports, history_reports, ingest_jobs, market_reports, snapshot_reports
 from offerlens.plans.ingest_jobs import append_offers
 from offerlens.sources import offers_in, read_offers
@@ -70,3 +70,13 @@ def test_newest_snapshot_of_a_dated_table(spark, sf0001, dated):
     assert bidding.bid_guide(dated).exceptAll(bidding.bid_guide(offers_in(spark, sf0001))).isEmpty()
     assert intervals.machine_occupancy(dated).exceptAll(
         intervals.machine_occupancy(offers_in(spark, sf0001))).isEmpty()
+
+
+def _steps(df) -> tuple[int, int]:
+    """Sorts and hash shuffles in the plan of ``df``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"\bSort \[", plan)), len(re.findall(r"\bExchange hashpartitioning", plan))
+
+
+def test_spells_sort_the_polls_once(spark, sf0001):
+    assert _steps(lifecycle.state_spells(offers_in(spark, sf0001))) == (1, 1)
