@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.intervals import DEFAULT_POLL_SEC, add_seconds
+from offerlens.operators.lifecycle import newest_rows
 
 CONTENT = ["availability_state", "dph_total_usd"]
 
 
 def offer_samples(offers: DataFrame) -> DataFrame:
-    """State and price of each offer at each poll time, from its last row there.
+    """State and price of each offer in each of its rows, with their ``date``.
 
     Offer 0 mixes unrelated offers.  Of it only the newest time of each date is kept, which
     tells how far the table reaches."""
-    known = offers.where("offer_id != 0").groupBy("offer_id", "ts").agg(
-        F.max("row_id").alias("row_id"), *[F.max_by(c, "row_id").alias(c) for c in CONTENT])
+    known = offers.where("offer_id != 0").select("offer_id", "ts", "row_id", *CONTENT)
     reach = (offers.where("offer_id = 0").groupBy(F.to_date("ts")).agg(F.max("ts").alias("ts"))
              .select(F.lit(0).cast("long").alias("offer_id"), "ts", F.lit(0).cast("long").alias("row_id"),
                      *[F.lit(None).cast(offers.schema[c].dataType).alias(c) for c in CONTENT]))
-    return known.unionByName(reach)
+    return known.unionByName(reach).withColumn("date", F.to_date("ts"))
 
 
 def newest_samples(samples: DataFrame) -> DataFrame:
     """One sample per offer and time, that of the largest ``row_id``."""
-    return samples.groupBy("offer_id", "ts").agg(
-        F.max("row_id").alias("row_id"), *[F.max_by(c, "row_id").alias(c) for c in CONTENT])
+    return newest_rows(samples, "date")
 
 
 def _numbered_runs(rows: DataFrame, first: str, *by: str) -> DataFrame:
@@ -41,10 +40,17 @@ def _numbered_runs(rows: DataFrame, first: str, *by: str) -> DataFrame:
 
 def daily_versions(samples: DataFrame) -> DataFrame:
     """Runs of equal samples within each ``date``: ``offer_id``, ``valid_from``, ``last_ts``, state, price, ``samples``."""
-    return (_numbered_runs(samples, "ts", "offer_id", "date").groupBy("offer_id", "date", "_run").agg(
-        F.min("ts").alias("valid_from"), F.max("ts").alias("last_ts"),
-        *[F.min_by(c, "ts").alias(c) for c in CONTENT], F.count(F.lit(1)).alias("samples"))
-            .select("offer_id", "valid_from", "last_ts", *CONTENT, "samples", "date"))
+    order = Window.partitionBy("offer_id", "date").orderBy("ts")
+    starts, ends = F.lag("ts").over(order).isNull(), F.lead("ts").over(order).isNull()
+    for c in CONTENT:
+        starts = starts | ~F.col(c).eqNullSafe(F.lag(c).over(order))
+        ends = ends | ~F.col(c).eqNullSafe(F.lead(c).over(order))
+    bounds = samples.select("*", starts.alias("_start"), ends.alias("_end"), F.row_number().over(order).alias("_number")).where("_start OR _end")
+    # A run's last sample is its first one or the row after it.
+    bound = F.struct("ts", "_number")
+    return (bounds.withColumn("_last", F.when(F.col("_end"), bound).otherwise(F.lead(bound).over(order))).where("_start")
+            .select("offer_id", F.col("ts").alias("valid_from"), F.col("_last.ts").alias("last_ts"), *CONTENT,
+                    (F.col("_last._number") - F.col("_number") + 1).cast("long").alias("samples"), "date"))
 
 
 def joined_versions(daily: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:
@@ -64,5 +70,4 @@ def joined_versions(daily: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataF
 
 def offer_versions(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFrame:
     """One row per period in which an offer's state and price stayed the same from poll to poll."""
-    samples = offer_samples(offers).withColumn("date", F.to_date("ts"))
-    return joined_versions(daily_versions(samples), poll_sec)
+    return joined_versions(daily_versions(newest_samples(offer_samples(offers))), poll_sec)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows
-from offerlens.operators import clearing, pricing, quality
+from offerlens.operators import clearing, offer_versions, pricing, quality
 from offerlens.schema import OFFERS, POLL_RESPONSES
 from offerlens.streaming import ingest, offer_streams as streams
 
@@ -131,3 +131,18 @@ def test_ingest_stream_skips_a_file_landed_twice(spark):
     assert got == [("a.jsonl", 1, "available"), ("a.jsonl", 2, "rented"), ("c.jsonl", 3, "unavailable")]
     rejects = ingest.read_stream_rejects(spark, root).collect()
     assert [(r["file_name"], r["bad_line"], r["reason"]) for r in rejects] == [("b.jsonl", 3, "no_offer_list")]
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_versions_of_a_batch_take_one_shuffle_of_its_rows(spark, offers):
+    samples = offer_versions.offer_samples(offers)
+    # The other one holds a row per date.
+    assert _shuffles(offer_versions.daily_versions(offer_versions.newest_samples(samples))) == 2
+
+
+def test_clearing_rows_of_a_batch_are_not_summed_before_they_meet_the_state(spark, offers):
+    # Only the poll times are made distinct.
+    assert _shuffles(streams._clearing_delta(offers)) == 1
