@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from offerlens.operators.intervals import DEFAULT_BLOCK_ROWS, DEFAULT_POLL_SEC, add_seconds
 from offerlens.operators.quantiles import QuantileFrame
 
+TASK_ROWS = 500_000  # Rows whose order a task keeps in memory.
+
 
 def _hours_between(start: Column, end: Column) -> Column:
     return (F.unix_seconds(end) - F.unix_seconds(start)).cast("double") / F.lit(3600.0)
@@ -40,6 +42,15 @@ def poll_states(offers: DataFrame, *cols: str) -> DataFrame:
             .select("offer_id", "ts", *[F.col(f"_last.{c}").alias(c) for c in cols]))
 
 
+def dealt_by_offer(offers: DataFrame, *cols: str) -> DataFrame:
+    """The given columns of all rows but those of offer 0, each offer's in one task.
+
+    The number of tasks rises with the rows of the table, which are counted first.  So a task
+    gets about ``TASK_ROWS`` rows at most, whatever the session's number of shuffle partitions."""
+    tasks = max(offers.sparkSession.sparkContext.defaultParallelism, -(-offers.count() // TASK_ROWS))
+    return offers.where("offer_id != 0").select("offer_id", *cols).repartition(tasks, "offer_id")
+
+
 def newest_rows(rows: DataFrame, *by: str) -> DataFrame:
     """Of an offer's ``rows`` at one ts the one with the largest ``row_id``.
 
@@ -189,7 +200,7 @@ def state_spells(offers: DataFrame, poll_sec: int = DEFAULT_POLL_SEC) -> DataFra
     ``after_null`` tells whether the poll before it had a NULL state, and
     ``last_ts`` is its last sample.
     Id 0 stands for ids that did not parse and is left out."""
-    states = newest_rows(offers.where("offer_id != 0").select("offer_id", "ts", "row_id", "availability_state", "gpu_name"))
+    states = newest_rows(dealt_by_offer(offers, "ts", "row_id", "availability_state", "gpu_name"))
     w = Window.partitionBy("offer_id").orderBy("ts")
     state = F.col("availability_state")
     marked = (states

@@ -7,6 +7,7 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.operators import bidding, clearing, intervals, lifecycle, snapshots
 from offerlens.plans import bidding_reports, history_reports, ingest_jobs, market_reports, snapshot_reports
@@ -80,3 +81,12 @@ def _steps(df) -> tuple[int, int]:
 
 def test_spells_sort_the_polls_once(spark, sf0001):
     assert _steps(lifecycle.state_spells(offers_in(spark, sf0001))) == (1, 1)
+
+
+def test_spells_of_a_large_table_take_more_tasks(spark):
+    polls = spark.range(3_000_000).selectExpr(
+        "id AS row_id", "1 + id % 30000 AS offer_id", "timestamp_seconds(360 * (id DIV 30000)) AS ts",
+        "'available' AS availability_state", "'RTX 4090' AS gpu_name")
+    tasks = lifecycle.state_spells(polls).groupBy(F.spark_partition_id()).agg(F.sum("samples").alias("polls")).collect()
+    assert sum(t.polls for t in tasks) == 3_000_000
+    assert max(t.polls for t in tasks) < 1.1 * lifecycle.TASK_ROWS
